@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -57,14 +56,3 @@ def usable_series(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFra
                  F.count_if(~is_missing(price)).alias("priced_bars"),
                  F.count_if(complete_condition(bars)).alias("complete_bars"))
             .withColumn("usable", F.col("complete_bars") > 0))
-
-
-def usable_series_job(spark, data_dir: str, period: str | None = None,
-                      as_of: dt.date | None = None) -> DataFrame:
-    """Usable-series report over current bars, optionally limited to a trailing period."""
-    from seriesflow.sources.bars import bars_by_period, read_current_bars
-
-    bars = read_current_bars(spark, data_dir)
-    if period is not None:
-        bars = bars_by_period(bars, period, as_of)
-    return usable_series(bars)

@@ -26,13 +26,14 @@ from seriesflow.operators.cleaning import (
 from seriesflow.operators.strategies import (
     SIGNAL_COLUMNS, apply_stages, moving_average_columns, moving_average_signals, strategy,
 )
+from seriesflow.plans.bars import EQUITY_FROM_SIGNALS_SQL, MOVING_AVERAGE_SIGNALS_SQL
 from seriesflow.sources.bars import (
-    PERIOD_MONTHS, current_bars, in_period, latest_ts,
+    CURRENT_BARS_SQL, PERIOD_MONTHS, current_bars, in_period, latest_ts,
 )
-from seriesflow.sources.signal_feed import latest_signals
+from seriesflow.sources.signal_feed import LATEST_SIGNALS_SQL, latest_signals
 from seriesflow.sources.store import write_table
 from seriesflow.sources.tables import read_table
-from seriesflow.sources.trades import read_trade_bars
+from seriesflow.sources.trades import TRADES_TO_DAILY_BARS_SQL, read_trade_bars
 
 KEYS = ("symbol",)
 CURVE_COLUMNS = ("symbol", "ts", "close", "signal", "equity")
@@ -315,3 +316,83 @@ def external_signal_backtest(spark: SparkSession, data_dir: str, strategy_name:
     signals = latest_signals(feed.filter(F.col("strategy") == strategy_name))
     prices = drop_missing_price(_current(spark, data_dir)).select("symbol", "ts", "close")
     return align_and_backtest(signals.select("symbol", "ts", "signal"), prices, capital)
+
+
+# Reference SQL (DuckDB), built on the signal and equity queries of the bar jobs.
+_W = "PARTITION BY symbol ORDER BY ts"
+
+_STATS_FROM_CURVE_SQL = """
+SELECT symbol, 10000 AS initial_capital,
+       round_even(arg_max(equity, ts), 2) AS final_equity,
+       round_even(arg_max(equity, ts) - 10000, 2) AS net_profit,
+       round_even((arg_max(equity, ts) - 10000) / 10000 * 100, 2) AS return_pct,
+       round_even(max(equity), 2) AS max_equity,
+       round_even(min(equity), 2) AS min_equity
+FROM curve GROUP BY symbol"""
+
+MA_BACKTEST_STATS_SQL = f"""WITH sig AS ({MOVING_AVERAGE_SIGNALS_SQL}), {EQUITY_FROM_SIGNALS_SQL}
+{_STATS_FROM_CURVE_SQL}"""
+
+# Cleaned rows of the default one-year backtest (ending at the latest ts).
+_CLEANED_1Y_SQL = f"""
+WITH current_bars AS ({CURRENT_BARS_SQL}),
+bounds AS (SELECT max(ts) AS as_of FROM bars),
+cleaned AS (SELECT symbol, ts, close FROM current_bars, bounds
+            WHERE ts > CAST(as_of - INTERVAL 12 MONTH AS DATE) AND ts <= as_of
+              AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+              AND adj_close IS NOT NULL AND volume IS NOT NULL)"""
+
+_MA_ON_CLEANED_SQL = f"""
+ma AS (SELECT symbol, ts, close,
+              avg(close) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s,
+              avg(close) OVER ({_W} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS l
+       FROM cleaned),
+sig AS (SELECT symbol, ts, close,
+               CASE WHEN s > l + 1e-9 THEN 1 WHEN s < l - 1e-9 THEN -1 ELSE 0 END AS signal FROM ma)"""
+
+RUN_STRATEGY_BACKTEST_SQL = f"""{_CLEANED_1Y_SQL}, {_MA_ON_CLEANED_SQL}, {EQUITY_FROM_SIGNALS_SQL}
+SELECT symbol, ts, close, signal, equity FROM curve"""
+
+BACKTEST_STATS_SQL = f"""{_CLEANED_1Y_SQL}, {_MA_ON_CLEANED_SQL}, {EQUITY_FROM_SIGNALS_SQL},
+stats AS ({_STATS_FROM_CURVE_SQL})
+SELECT symbol, 'moving_average' AS strategy, initial_capital, final_equity, net_profit, return_pct,
+       max_equity, min_equity FROM stats"""
+
+CROSS_SYMBOL_EQUITY_SQL = f"""{_CLEANED_1Y_SQL}, {_MA_ON_CLEANED_SQL}, {EQUITY_FROM_SIGNALS_SQL}
+SELECT ts, count(*) AS symbols, avg(equity) AS mean_equity, min(equity) AS min_equity,
+       max(equity) AS max_equity
+FROM curve GROUP BY ts"""
+
+TOP_SYMBOLS_BY_RETURN_SQL = f"""{_CLEANED_1Y_SQL}, {_MA_ON_CLEANED_SQL}, {EQUITY_FROM_SIGNALS_SQL},
+stats AS ({_STATS_FROM_CURVE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY return_pct DESC, symbol) AS INTEGER) AS rank,
+       symbol, return_pct, final_equity
+FROM stats ORDER BY return_pct DESC, symbol LIMIT 10"""
+
+TRADE_BARS_MA_STATS_SQL = f"""
+WITH priced AS ({TRADES_TO_DAILY_BARS_SQL}),
+ma AS (SELECT symbol, ts, close,
+              avg(close) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s,
+              avg(close) OVER ({_W} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS l
+       FROM priced),
+sig AS (SELECT symbol, ts, close,
+               CASE WHEN s > l + 1e-9 THEN 1 WHEN s < l - 1e-9 THEN -1 ELSE 0 END AS signal FROM ma),
+{EQUITY_FROM_SIGNALS_SQL}
+{_STATS_FROM_CURVE_SQL}"""
+
+EXTERNAL_SIGNAL_BACKTEST_SQL = f"""
+WITH current_bars AS ({CURRENT_BARS_SQL}),
+feed AS (SELECT * FROM ({LATEST_SIGNALS_SQL}) l
+         WHERE strategy = (SELECT min(strategy) FROM signal_feed)),
+s AS (SELECT symbol, ts, CAST(coalesce(lag(coalesce(signal, 0)) OVER ({_W}), 0) AS INTEGER) AS position
+      FROM feed),
+p AS (SELECT symbol, ts, coalesce(close / nullif(lag(close) OVER ({_W}), 0) - 1, 0) AS daily_return
+      FROM current_bars WHERE close IS NOT NULL),
+j AS (SELECT coalesce(s.symbol, p.symbol) AS symbol, coalesce(s.ts, p.ts) AS ts, position, daily_return
+      FROM s FULL OUTER JOIN p ON s.symbol = p.symbol AND s.ts = p.ts)
+SELECT symbol, ts, position, daily_return,
+       CASE WHEN position IS NOT NULL AND daily_return IS NOT NULL THEN
+         10000 * product(CASE WHEN position IS NOT NULL AND daily_return IS NOT NULL
+                              THEN 1 + position * daily_return END)
+                 OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS equity
+FROM j"""

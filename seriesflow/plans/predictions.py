@@ -20,6 +20,7 @@ from seriesflow.functions import is_missing
 from seriesflow.operators import boosting
 from seriesflow.operators.cleaning import drop_incomplete_rows
 from seriesflow.operators.windows import ordered, whole
+from seriesflow.sources.bars import CURRENT_BARS_SQL as _CURRENT
 from seriesflow.sources.bars import read_current_bars
 from seriesflow.sources.store import write_table
 
@@ -212,3 +213,22 @@ def global_next_close_model(spark: SparkSession, data_dir: str, start: str = "20
                               f"{folder}/predictions")
     rmse = predictions.agg(F.sqrt(F.avg(F.pow(F.col("target") - F.col("prediction"), 2)))).first()[0]
     return predictions.withColumn("rmse_all", F.lit(rmse).cast(T.DoubleType()))
+
+
+# Reference SQL (DuckDB).
+NEXT_CLOSE_FEATURES_SQL = f"""
+WITH current_bars AS ({_CURRENT}),
+l AS (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS target
+      FROM current_bars WHERE ts >= DATE '2020-01-01'),
+k AS (SELECT * FROM l WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+        AND close IS NOT NULL AND adj_close IS NOT NULL AND volume IS NOT NULL AND target IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+             count(*) OVER (PARTITION BY symbol) AS n FROM k)
+SELECT symbol, ts, open, high, low, close, volume, target,
+       CASE WHEN rn > n - ceil(0.2 * n) THEN 'test' ELSE 'train' END AS role
+FROM r"""
+
+NAIVE_NEXT_CLOSE_RMSE_SQL = f"""
+WITH f AS ({NEXT_CLOSE_FEATURES_SQL})
+SELECT symbol, count(*) AS test_rows, sqrt(avg((target - close) * (target - close))) AS rmse
+FROM f WHERE role = 'test' GROUP BY symbol"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.operators.calendar import future_month_ends
 from seriesflow.operators.sales import channel_daily_sales, monthly_sales, store_monthly_sales
+from seriesflow.sources.orders import SALES_ORDERS_MERGE_SQL as _ORDERS
 from seriesflow.sources.orders import read_current_orders
 from seriesflow.sources.tables import read_table
 
@@ -29,3 +30,29 @@ def store_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_month_ends_job(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
     """Monthly forecast calendar per channel."""
     return future_month_ends(monthly_sales_job(spark, data_dir), ["channel"], n)
+
+
+# Reference SQL (DuckDB) over the current orders.
+_COUNTED = f"""WITH cur AS ({_ORDERS}),
+counted AS (SELECT *, CAST(timezone('UTC', order_ts) AS DATE) AS day FROM cur
+            WHERE status = 'completed' AND amount IS NOT NULL)"""
+
+MONTHLY_SALES_SQL = f"""{_COUNTED}
+SELECT channel, last_day(day) AS ds, sum(amount) AS y, count(*) AS orders
+FROM counted WHERE channel IS NOT NULL GROUP BY channel, last_day(day)"""
+
+CHANNEL_DAILY_SALES_SQL = f"""{_COUNTED}
+SELECT channel, day AS ds, sum(amount) AS y, count(*) AS orders
+FROM counted WHERE channel IS NOT NULL GROUP BY channel, day"""
+
+STORE_MONTHLY_SALES_SQL = f"""{_COUNTED},
+m AS (SELECT store_id, last_day(day) AS ds, sum(amount) AS y, count(*) AS orders
+      FROM counted WHERE store_id IS NOT NULL GROUP BY store_id, last_day(day))
+SELECT m.store_id, ds, s.store_name, y, orders FROM m LEFT JOIN stores s USING (store_id)"""
+
+FUTURE_MONTH_ENDS_SQL = f"""WITH m AS ({MONTHLY_SALES_SQL})
+SELECT channel, ds, 'history' AS segment FROM m
+UNION ALL
+SELECT channel, last_day(CAST(last_ds + INTERVAL 1 DAY + (i - 1) * INTERVAL 1 MONTH AS DATE)) AS ds,
+       'future' AS segment
+FROM (SELECT channel, max(ds) AS last_ds FROM m GROUP BY channel) l, generate_series(1, 12) g(i)"""

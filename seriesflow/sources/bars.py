@@ -121,3 +121,40 @@ def bars_by_period_job(spark: SparkSession, data_dir: str, period: str = "1y",
 def bars_since_job(spark: SparkSession, data_dir: str, start: str = "2020-01-01",
                    symbols: list[str] | None = None) -> DataFrame:
     return bars_since(read_current_bars(spark, data_dir), start, symbols)
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Current bars: per canonical (symbol, ts) the latest load, ties to the
+# greatest (close, volume, open, high, low, adj_close) with NULL lowest.
+CURRENT_BARS_SQL = """
+SELECT symbol, ts, open, high, low, close, adj_close, volume, loaded_at FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY symbol, ts
+      ORDER BY loaded_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST,
+               high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn
+  FROM (SELECT upper(trim(symbol)) AS symbol, ts,
+               CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+               CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+               CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+               CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+               CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+               volume, loaded_at
+        FROM bars) normalised
+) ranked WHERE rn = 1
+"""
+
+VENDOR_BARS_UPSERT_SQL = CURRENT_BARS_SQL
+
+BARS_BY_PERIOD_SQL = f"""
+WITH current_bars AS ({CURRENT_BARS_SQL}),
+     bounds AS (SELECT max(ts) AS as_of FROM bars)
+SELECT symbol, ts, open, high, low, close, adj_close, volume
+FROM current_bars, bounds
+WHERE ts > CAST(as_of - INTERVAL 12 MONTH AS DATE) AND ts <= as_of
+"""
+
+BARS_SINCE_SQL = f"""
+WITH current_bars AS ({CURRENT_BARS_SQL})
+SELECT symbol, ts, open, high, low, close, adj_close, volume
+FROM current_bars WHERE ts >= DATE '2020-01-01'
+"""

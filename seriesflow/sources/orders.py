@@ -25,8 +25,11 @@ def resolve_orders(versions: DataFrame) -> DataFrame:
     distinct version rows (as stored in the current-orders table); the
     distinct rows are unioned so counts stay exact across merges.
     """
-    if "version_rows" not in versions.columns:
-        versions = versions.withColumn("version_rows", F.array(_raw_struct()))
+    own = F.array(_raw_struct())
+    if "version_rows" in versions.columns:
+        versions = versions.withColumn("version_rows", F.coalesce("version_rows", own))
+    else:
+        versions = versions.withColumn("version_rows", own)
     agg = versions.groupBy("order_id").agg(
         F.max(_version_struct()).alias("w"),
         F.array_distinct(F.flatten(F.collect_list("version_rows"))).alias("version_rows"),
@@ -94,3 +97,18 @@ def sales_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = run_folder(spark, "current_orders", output_dir)
     merged = merge_orders(spark, path, read_table(spark, data_dir, "sales_orders"))
     return merged.select(*ORDER_COLUMNS, "versions")
+
+
+# Reference SQL (DuckDB): latest updated_at per order, ties to the status last
+# in alphabetical order, then the largest amount (NULL lowest).
+SALES_ORDERS_MERGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sales_orders),
+v AS (SELECT order_id, count(*) AS versions FROM d GROUP BY order_id),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                          ORDER BY updated_at DESC, status DESC, amount DESC NULLS LAST) AS rn
+                     FROM d) r WHERE rn = 1)
+SELECT order_id, store_id, lower(trim(channel)) AS channel, order_ts, amount, status, updated_at, versions
+FROM w JOIN v USING (order_id)
+"""
+
+ORDER_STATE_STREAM_SQL = SALES_ORDERS_MERGE_SQL

@@ -79,12 +79,12 @@ def merge_into(
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``path`` and return the new version.
 
-    ``resolve`` maps old-plus-new rows to one winner per key.  The union is
-    checkpointed before the write so the new version never reads from the
-    folder it is being written into.
+    ``resolve`` maps old-plus-new rows to one winner per key; columns only
+    the stored rows carry are NULL on the new rows.  The new version is
+    written to its own folder, so it never overwrites what it reads.
     """
     current = read_current(spark, path)
-    combined = updates if current is None else current.unionByName(updates)
+    combined = updates if current is None else current.unionByName(updates, allowMissingColumns=True)
     merged = resolve(combined)
     target = commit(merged, path, version)
     return spark.read.parquet(target)

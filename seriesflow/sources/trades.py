@@ -141,3 +141,49 @@ def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ts", "prints", "late_prints",
                     (F.col("late_prints") / F.col("prints")).alias("late_share"),
                     "max_delay_seconds"))
+
+
+# Reference SQL (DuckDB).  Collapsed prints: first received per trade_id,
+# ties to the smallest price, then size, NULLs last.
+COLLAPSED_PRINTS_SQL = """
+SELECT trade_id, upper(trim(symbol)) AS symbol, venue_id, ts, price, size, condition, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_id
+                                   ORDER BY received_at, price NULLS LAST, size NULLS LAST) AS rn
+      FROM trades) r
+WHERE rn = 1
+"""
+
+CLASSIFIED_PRINTS_SQL = f"""
+SELECT p.*, CASE
+    WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price'
+    WHEN size IS NULL OR size <= 0 THEN 'bad_size'
+    WHEN venue_id IS NULL OR venue_id NOT IN (SELECT venue_id FROM venues) THEN 'unknown_venue'
+    WHEN symbol NOT IN (SELECT upper(trim(symbol)) FROM instruments) THEN 'unknown_symbol'
+  END AS reason
+FROM ({COLLAPSED_PRINTS_SQL}) p
+"""
+
+TRADES_TO_DAILY_BARS_SQL = f"""
+WITH v AS (SELECT * FROM ({CLASSIFIED_PRINTS_SQL}) c
+           WHERE reason IS NULL AND coalesce(condition, '') <> 'cancelled')
+SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS ts,
+       arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, trade_id)) AS close, sum(size) AS volume, count(*) AS trade_count
+FROM v GROUP BY symbol, CAST(timezone('UTC', ts) AS DATE)
+"""
+
+TRADE_PRINT_QUARANTINE_SQL = f"""
+SELECT trade_id, symbol, ts, price, size, venue_id, reason
+FROM ({CLASSIFIED_PRINTS_SQL}) c WHERE reason IS NOT NULL
+"""
+
+LATE_TRADE_REPORT_SQL = f"""
+WITH p AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+                  CAST(timezone('UTC', received_at) AS DATE) AS received_day,
+                  (epoch_us(received_at) - epoch_us(ts)) AS delay_us
+           FROM ({COLLAPSED_PRINTS_SQL}) c)
+SELECT day AS ts, count(*) AS prints, count(*) FILTER (WHERE received_day > day) AS late_prints,
+       count(*) FILTER (WHERE received_day > day) / count(*) AS late_share,
+       max(trunc(delay_us / 1000000))::BIGINT AS max_delay_seconds
+FROM p GROUP BY day
+"""
