@@ -174,7 +174,7 @@ def fit_models(history: DataFrame, keys: Sequence[str], ds: str = "ds", y: str =
         model = fit_series(pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]"),
                            pdf["y"].to_numpy(dtype=float))
         if model is None:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return pd.DataFrame(columns=list(out_cols))
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(model)
         row["ds_start"] = pd.Timestamp(row["ds_start"]).date()

@@ -73,7 +73,7 @@ def fit_next_close_models(labelled: DataFrame) -> DataFrame:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["role"] == "train"].sort_values("ts")
         if train.empty:
-            return pd.DataFrame({"symbol": [], "train_rows": [], "trees": [], "model": []})
+            return pd.DataFrame(columns=["symbol", "train_rows", "trees", "model"])
         X, y = _xy(train)
         model = boosting.fit(X, y)
         return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "train_rows": [len(train)],
@@ -99,7 +99,7 @@ def predict_holdout(labelled: DataFrame) -> DataFrame:
         pdf = pdf.sort_values("ts")
         train, test = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "test"]
         if len(pdf) < 2 or train.empty or test.empty:
-            return pd.DataFrame({c: [] for c in ("symbol", "ts", "close", "target", "prediction")})
+            return pd.DataFrame(columns=list(("symbol", "ts", "close", "target", "prediction")))
         model = boosting.fit(*_xy(train))
         X, _ = _xy(test)
         return pd.DataFrame({"symbol": test["symbol"], "ts": test["ts"], "close": test["close"],
@@ -134,7 +134,7 @@ def round_curve(labelled: DataFrame) -> DataFrame:
         pdf = pdf.sort_values("ts")
         train, test = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "test"]
         if train.empty or test.empty:
-            return pd.DataFrame({c: [] for c in ("symbol", "round", "train_rmse", "test_rmse")})
+            return pd.DataFrame(columns=list(("symbol", "round", "train_rmse", "test_rmse")))
         (Xtr, ytr), (Xte, yte) = _xy(train), _xy(test)
         model = boosting.fit(Xtr, ytr)
         tr = np.sqrt(((model.staged_predict(Xtr) - ytr) ** 2).mean(axis=1))

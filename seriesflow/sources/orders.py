@@ -100,12 +100,15 @@ def sales_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 # Reference SQL (DuckDB): latest updated_at per order, ties to the status last
-# in alphabetical order, then the largest amount (NULL lowest).
+# in alphabetical order, then the largest amount (NULL lowest); any remaining
+# tie is broken by store, raw channel and order time, as in the Spark job.
 SALES_ORDERS_MERGE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM sales_orders),
 v AS (SELECT order_id, count(*) AS versions FROM d GROUP BY order_id),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
-                          ORDER BY updated_at DESC, status DESC, amount DESC NULLS LAST) AS rn
+                          ORDER BY updated_at DESC, status DESC, amount DESC NULLS LAST,
+                                   store_id DESC NULLS LAST, channel DESC NULLS LAST,
+                                   order_ts DESC NULLS LAST) AS rn
                      FROM d) r WHERE rn = 1)
 SELECT order_id, store_id, lower(trim(channel)) AS channel, order_ts, amount, status, updated_at, versions
 FROM w JOIN v USING (order_id)

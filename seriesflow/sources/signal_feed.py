@@ -34,7 +34,7 @@ def latest_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_SIGNALS_SQL = """
 WITH n AS (SELECT DISTINCT strategy, upper(trim(symbol)) AS symbol, ts, signal, published_at FROM signal_feed)
 SELECT strategy, symbol, ts,
-       arg_max(signal, (published_at, coalesce(signal, -2147483648))) AS signal,
+       arg_max_null(signal, (published_at, coalesce(signal, -2147483648))) AS signal,
        max(published_at) AS published_at, count(*) AS revisions
 FROM n GROUP BY strategy, symbol, ts
 """
