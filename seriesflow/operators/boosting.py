@@ -120,59 +120,57 @@ def fit(X: np.ndarray, y: np.ndarray, n_trees: int = N_TREES, depth: int = DEPTH
     leaf = np.ones((n_trees, nodes), dtype=bool)
     value = np.zeros((n_trees, nodes))
     pred = np.full(n, base)
+    nb = max(n_bins) if m else 1
+    # valid[j, k]: splitting feature j after bin k leaves rows on both sides of some cut
+    valid = np.array([[k < n_bins[j] - 1 for k in range(nb - 1)] for j in range(m)]).reshape(m, nb - 1)
+    cut_table = np.zeros((m, max(nb - 1, 1)))
+    for j in range(m):
+        cut_table[j, :len(cuts[j])] = cuts[j]
+    feature_offset = (np.arange(m) * nb)[None, :]
 
     for t in range(n_trees):
         g = pred - y                      # gradient of 1/2 (pred - y)^2; hessian is 1
         node = np.zeros(n, dtype=np.int64)
         active = np.ones(n, dtype=bool)   # rows whose node may still split
         for level in range(depth):
-            first = 2 ** level - 1
-            width = 2 ** level
-            local = node - first
-            rows = active
-            if not rows.any():
+            if not active.any() or nb < 2:
                 break
-            G = np.bincount(local[rows], weights=g[rows], minlength=width)
-            H = np.bincount(local[rows], minlength=width).astype(float)
-            best_gain = np.zeros(width)
-            best_feat = np.full(width, -1)
-            best_bin = np.zeros(width, dtype=np.int64)
-            parent = G * G / (H + l2)
-            for j in range(m):
-                nb = n_bins[j]
-                if nb < 2:
-                    continue
-                idx = local[rows] * nb + bins[rows, j]
-                gh = np.bincount(idx, weights=g[rows], minlength=width * nb).reshape(width, nb)
-                hh = np.bincount(idx, minlength=width * nb).reshape(width, nb).astype(float)
-                gl = np.cumsum(gh, axis=1)[:, :-1]
-                hl = np.cumsum(hh, axis=1)[:, :-1]
-                gr = G[:, None] - gl
-                hr = H[:, None] - hl
-                gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent[:, None]
-                ok = (hl >= MIN_CHILD_WEIGHT) & (hr >= MIN_CHILD_WEIGHT)
-                gain = np.where(ok, gain, -np.inf)
-                k = np.argmax(gain, axis=1)
-                gk = gain[np.arange(width), k]
-                better = gk > best_gain + 1e-12
-                best_gain = np.where(better, gk, best_gain)
-                best_feat = np.where(better, j, best_feat)
-                best_bin = np.where(better, k, best_bin)
-            split = best_feat >= 0
+            first, width = 2 ** level - 1, 2 ** level
+            local = node[active] - first
+            ga = g[active]
+            G = np.bincount(local, weights=ga, minlength=width)
+            H = np.bincount(local, minlength=width).astype(float)
+            # one histogram for all features: index (node, feature, bin)
+            idx = (local[:, None] * (m * nb) + feature_offset + bins[active]).ravel()
+            size = width * m * nb
+            gh = np.bincount(idx, weights=np.repeat(ga, m), minlength=size).reshape(width, m, nb)
+            hh = np.bincount(idx, minlength=size).reshape(width, m, nb).astype(float)
+            gl = np.cumsum(gh, axis=2)[:, :, :-1]
+            hl = np.cumsum(hh, axis=2)[:, :, :-1]
+            gr = G[:, None, None] - gl
+            hr = H[:, None, None] - hl
+            parent = (G * G / (H + l2))[:, None, None]
+            gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent
+            ok = (hl >= MIN_CHILD_WEIGHT) & (hr >= MIN_CHILD_WEIGHT) & valid[None, :, :]
+            gain = np.where(ok, gain, -np.inf).reshape(width, -1)
+            best = np.argmax(gain, axis=1)
+            best_gain = gain[np.arange(width), best]
+            split = best_gain > 1e-12
+            best_feat, best_bin = best // (nb - 1), best % (nb - 1)
             ids = first + np.arange(width)
-            for w in np.nonzero(split)[0]:
-                f = best_feat[w]
-                feature[t, ids[w]] = f
-                threshold[t, ids[w]] = cuts[f][best_bin[w]]
-                leaf[t, ids[w]] = False
+            feature[t, ids[split]] = best_feat[split]
+            threshold[t, ids[split]] = cut_table[best_feat[split], best_bin[split]]
+            leaf[t, ids[split]] = False
             # route rows of split nodes to their children
-            moving = rows & split[local]
-            if moving.any():
-                f = best_feat[local[moving]]
-                b = best_bin[local[moving]]
-                right = bins[moving, f] > b
-                node[moving] = 2 * node[moving] + 1 + right
-            active = moving
+            rows = np.nonzero(active)[0]
+            moving = split[local]
+            mv = rows[moving]
+            if len(mv):
+                f, b = best_feat[local[moving]], best_bin[local[moving]]
+                right = bins[mv, f] > b
+                node[mv] = 2 * node[mv] + 1 + right
+            active = np.zeros(n, dtype=bool)
+            active[mv] = True
         # leaf values for every node that ended as a leaf
         G = np.bincount(node, weights=g, minlength=nodes)
         H = np.bincount(node, minlength=nodes).astype(float)

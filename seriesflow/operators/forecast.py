@@ -181,11 +181,11 @@ def fit_models(history: DataFrame, keys: Sequence[str], ds: str = "ds", y: str =
         row["ds_end"] = pd.Timestamp(row["ds_end"]).date()
         return pd.DataFrame([row], columns=out_cols)
 
-    from seriesflow.session import ship_package
+    from seriesflow.session import ship_package, spread_groups
 
     ship_package(history.sparkSession)
     rows = history.select(*keys, F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
-    return rows.groupBy(*keys).applyInPandas(fit, schema)
+    return spread_groups(rows, keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def _p(i: F.Column | int) -> F.Column:

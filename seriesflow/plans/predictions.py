@@ -59,10 +59,10 @@ def _xy(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grouped(labelled: DataFrame, fn, schema: str) -> DataFrame:
-    from seriesflow.session import ship_package
+    from seriesflow.session import ship_package, spread_groups
 
     ship_package(labelled.sparkSession)
-    return labelled.groupBy("symbol").applyInPandas(fn, schema)
+    return spread_groups(labelled, ["symbol"]).groupBy("symbol").applyInPandas(fn, schema)
 
 
 MODEL_SCHEMA = "symbol string, train_rows long, trees int, model binary"

@@ -79,3 +79,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     sc._seriesflow_shipped = True
+
+
+def spread_groups(df, keys):
+    """Hash-partition rows by the group keys into one partition per core slot (times two).
+
+    Grouped-map steps are compute-heavy per group but move little data, so
+    adaptive execution would coalesce their shuffle into a few partitions and
+    run the groups one after another.  An explicit partition count keeps them
+    spread over all executors, and the grouped map reuses this partitioning
+    without another exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(2 * slots, 1), *keys)
