@@ -28,21 +28,38 @@ JSON_LABELS = ("Initial Capital", "Final Equity", "Net Profit", "Return (%)",
                "Max Equity", "Min Equity")
 
 
-def equity_columns(price: str, signal: str, keys: Sequence[str], ts: str = "ts",
-                   capital: float = CAPITAL, prefix: str = "") -> list[dict[str, F.Column]]:
-    """Stages that add ``position``, ``daily_return`` and ``equity`` columns."""
+def return_columns(price: str, keys: Sequence[str], ts: str = "ts",
+                   out: str = "daily_return") -> list[dict[str, F.Column]]:
+    """Stages that add the gap-filled price's simple return as ``out``."""
     w = ordered(keys, ts)
-    p, pos, ret = f"_{prefix}price", f"{prefix}position", f"{prefix}daily_return"
+    p, prev = f"_{out}_price", f"_{out}_previous"
+    return [
+        {p: fill_forward_back(F.col(price), keys, ts)},
+        {prev: F.lag(p).over(w)},
+        {out: safe_return(F.col(p), F.col(prev))},
+    ]
+
+
+def compounding_columns(signal: str, daily_return: str, keys: Sequence[str], ts: str = "ts",
+                        capital: float = CAPITAL, prefix: str = "") -> list[dict[str, F.Column]]:
+    """Stages that add ``position`` (previous signal) and compounded ``equity``."""
+    w = ordered(keys, ts)
+    pos = f"{prefix}position"
     sig = F.coalesce(nan_to_null(F.col(signal).cast("double")), F.lit(0.0))
     return [
-        {p: fill_forward_back(F.col(price), keys, ts), f"_{prefix}sig": sig},
-        {pos: F.coalesce(F.lag(f"_{prefix}sig").over(w), F.lit(0.0)),
-         ret: safe_return(F.col(p), F.lag(p).over(w))},
+        {pos: F.coalesce(F.lag(sig).over(w), F.lit(0.0))},
         {f"{prefix}equity": F.lit(float(capital))
-         * F.product(F.lit(1.0) + F.col(pos) * F.col(ret)).over(so_far(keys, ts))},
+         * F.product(F.lit(1.0) + F.col(pos) * F.col(daily_return)).over(so_far(keys, ts))},
     ]
 
 
+def equity_columns(price: str, signal: str, keys: Sequence[str], ts: str = "ts",
+                   capital: float = CAPITAL, prefix: str = "") -> list[dict[str, F.Column]]:
+    """Stages that add ``position``, ``daily_return`` and ``equity`` columns."""
+    ret = f"{prefix}daily_return"
+    return return_columns(price, keys, ts, ret) + compounding_columns(signal, ret, keys, ts, capital, prefix)
+
+
 def backtest_equity(df: DataFrame, price: str = "close", signal: str = "signal",
                     capital: float = CAPITAL, keys: Sequence[str] = KEYS,
                     ts: str = "ts") -> DataFrame:

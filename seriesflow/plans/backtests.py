@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import round_money
 from seriesflow.operators.backtest import (
-    CAPITAL, align_and_backtest, backtest_equity, backtest_stats, equity_columns, stats_json,
+    CAPITAL, align_and_backtest, backtest_equity, backtest_stats, compounding_columns, return_columns,
+    stats_json,
 )
 from seriesflow.operators.cleaning import (
     drop_incomplete_rows, drop_missing_price, resolve_close, usable_series,
 )
 from seriesflow.operators.strategies import (
-    SIGNAL_COLUMNS, apply_stages, moving_average_columns, moving_average_signals, strategy,
+    MARGIN, SIGNAL_COLUMNS, apply_stages, moving_average_signals, strategy, threshold_signal,
 )
+from seriesflow.operators.windows import last_n
 from seriesflow.plans.bars import EQUITY_FROM_SIGNALS_SQL, MOVING_AVERAGE_SIGNALS_SQL
 from seriesflow.sources.bars import (
     CURRENT_BARS_SQL, PERIOD_MONTHS, current_bars, in_period, latest_ts,
@@ -203,11 +205,19 @@ def parameter_grid_backtest(spark: SparkSession, data_dir: str,
     """
     cleaned = _cleaned(spark, data_dir, period, as_of)
     pairs = [(s, l) for s in short_windows for l in long_windows]
-    df = cleaned.select("symbol", "ts", "close")
+    df = apply_stages(cleaned.select("symbol", "ts", "close"),
+                      return_columns("close", KEYS, "ts", "shared_return"))
+    # each distinct window length once, then every pair's signal and equity
+    means = {n: F.avg("close").over(last_n(KEYS, n, "ts")) for n in sorted({*short_windows, *long_windows})}
+    df = df.withColumns({f"_sma{n}": c for n, c in means.items()})
+    signals = {}
     for s, l in pairs:
-        pre = f"g{s}_{l}_"
-        df = apply_stages(df, moving_average_columns("close", KEYS, "ts", s, l, prefix=pre))
-        df = apply_stages(df, equity_columns("close", f"{pre}signal", KEYS, "ts", prefix=pre))
+        short, long = F.col(f"_sma{s}"), F.col(f"_sma{l}")
+        signals[f"g{s}_{l}_signal"] = threshold_signal(short > long + MARGIN, short < long - MARGIN)
+    df = df.withColumns(signals)
+    for s, l in pairs:
+        df = apply_stages(df, compounding_columns(f"g{s}_{l}_signal", "shared_return", KEYS, "ts",
+                                                  prefix=f"g{s}_{l}_"))
     aggs = []
     for s, l in pairs:
         pre = f"g{s}_{l}_"
@@ -239,8 +249,9 @@ def strategy_comparison(spark: SparkSession, data_dir: str, period: str = "1y",
                         as_of: dt.date | None = None) -> DataFrame:
     """Per symbol, the return of each strategy on the same cleaned rows and the best one."""
     df = _all_strategy_signals(_cleaned(spark, data_dir, period, as_of))
+    df = apply_stages(df, return_columns("close", KEYS, "ts", "shared_return"))
     for prefix in ("ma_", "bollinger_", "rsi_"):
-        df = apply_stages(df, equity_columns("close", f"{prefix}signal", KEYS, "ts", prefix=prefix))
+        df = apply_stages(df, compounding_columns(f"{prefix}signal", "shared_return", KEYS, "ts", prefix=prefix))
     stats = df.groupBy("symbol").agg(*[
         round_money((F.max_by(f"{p}equity", "ts") - CAPITAL) / CAPITAL * 100).alias(f"{p}return")
         for p in ("ma_", "bollinger_", "rsi_")])
