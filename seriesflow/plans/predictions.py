@@ -187,30 +187,41 @@ def score_next_close(spark: SparkSession, data_dir: str, start: str = "2020-01-0
     return score_latest(models, read_current_bars(spark, data_dir))
 
 
-def global_next_close_model(spark: SparkSession, data_dir: str, start: str = "2020-01-01",
-                            output_dir: str | None = None) -> DataFrame:
-    """One MLlib boosted-tree model over all symbols' train rows, scored on all test rows.
+def fit_global_model(labelled: DataFrame):
+    """One MLlib boosted-tree model over every symbol's train rows.
 
     Spark's squared-error GBT fits trees to twice the residual, so a step size
     of 0.15 matches a learning rate of 0.3.
     """
+    from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    gbt = GBTRegressor(featuresCol="features", labelCol="target", maxIter=100, maxDepth=6,
+                       stepSize=0.15, maxBins=256, subsamplingRate=1.0, seed=7,
+                       checkpointInterval=10, cacheNodeIds=True)
+    train = labelled.filter(F.col("role") == "train").withColumn("volume", F.col("volume").cast("double"))
+    return Pipeline(stages=[assembler, gbt]).fit(train)
+
+
+def score_global(model, labelled: DataFrame) -> DataFrame:
+    test = labelled.filter(F.col("role") == "test").withColumn("volume", F.col("volume").cast("double"))
+    return model.transform(test).select("symbol", "ts", "target", "prediction")
+
+
+def global_next_close_model(spark: SparkSession, data_dir: str, start: str = "2020-01-01",
+                            output_dir: str | None = None) -> DataFrame:
+    """One boosted-tree model over all symbols' train rows, scored on every test row.
+
+    ``rmse_all`` is the error over all test rows, repeated on each row.
+    """
     from seriesflow.session import checkpoint_dir, run_folder
 
     checkpoint_dir(spark)
     folder = run_folder(spark, "global_next_close_model", output_dir)
     labelled = write_table(next_close_features(spark, data_dir, start), f"{folder}/labelled")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = assembler.transform(labelled.withColumn("volume", F.col("volume").cast("double")))
-    gbt = GBTRegressor(featuresCol="features", labelCol="target", maxIter=100, maxDepth=6,
-                       stepSize=0.15, maxBins=256, subsamplingRate=1.0, seed=7,
-                       checkpointInterval=10, cacheNodeIds=True)
-    model = gbt.fit(rows.filter(F.col("role") == "train"))
-    scored = model.transform(rows.filter(F.col("role") == "test"))
-    predictions = write_table(scored.select("symbol", "ts", "target", "prediction"),
-                              f"{folder}/predictions")
+    predictions = write_table(score_global(fit_global_model(labelled), labelled), f"{folder}/predictions")
     rmse = predictions.agg(F.sqrt(F.avg(F.pow(F.col("target") - F.col("prediction"), 2)))).first()[0]
     return predictions.withColumn("rmse_all", F.lit(rmse).cast(T.DoubleType()))
 
