@@ -3,6 +3,7 @@
 from seriesflow.functions.columns import (
     canonical_symbol,
     canonical_channel,
+    checked_broadcast,
     nan_to_null,
     is_missing,
     utc_date,
@@ -14,6 +15,7 @@ from seriesflow.functions.columns import (
 __all__ = [
     "canonical_symbol",
     "canonical_channel",
+    "checked_broadcast",
     "nan_to_null",
     "is_missing",
     "utc_date",

@@ -56,10 +56,16 @@ def clean_for_backtest(bars: DataFrame) -> DataFrame:
     return drop_incomplete_rows(resolve_close(bars))
 
 
-def strategy_curve(cleaned: DataFrame, strategy_name: str, capital: float = CAPITAL,
+def strategy_curve(cleaned: DataFrame, strategy_name, capital: float = CAPITAL,
                    keys: Sequence[str] = KEYS) -> DataFrame:
-    """Default signals of the named strategy and their equity curve."""
-    signals = strategy(strategy_name)(cleaned, keys=keys)
+    """Signals and their equity curve.
+
+    ``strategy_name`` is one of the built-in strategy names (run with its
+    default parameters) or any function from bars to bars that adds an
+    integer or fractional ``signal`` column and takes a ``keys`` argument.
+    """
+    make = strategy_name if callable(strategy_name) else strategy(strategy_name)
+    signals = make(cleaned, keys=keys)
     return backtest_equity(signals, capital=capital, keys=keys)
 
 
@@ -79,7 +85,8 @@ def run_strategy_backtest_on(bars: DataFrame, strategy_name: str = "moving_avera
 def _write_backtest(curve: DataFrame, report: DataFrame, folder: str,
                     strategy_name: str) -> DataFrame:
     stored = write_table(curve, f"{folder}/equity_curve")
-    stats = backtest_stats(stored).withColumn("strategy", F.lit(strategy_name))
+    label = strategy_name if isinstance(strategy_name, str) else getattr(strategy_name, "__name__", "custom")
+    stats = backtest_stats(stored).withColumn("strategy", F.lit(label))
     stats = write_table(stats, f"{folder}/statistics")
     _write_stats_json(stats, f"{folder}/statistics_json")
     write_table(report, f"{folder}/usable_series")
