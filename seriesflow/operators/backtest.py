@@ -112,15 +112,24 @@ def align_and_backtest(signals: DataFrame, prices: DataFrame, capital: float = C
     Each side is lagged on its own rows: ``position`` is the previous signal
     row's signal (0 first, NULL signal as 0) and ``daily_return`` the return
     between consecutive price rows.  The sides are then matched on the keys
-    and ``ts`` with a full outer join; equity compounds over matched rows only
-    and is NULL on unmatched rows, where the missing side's column is NULL.
+    and ``ts``, keeping rows of either side; equity compounds over matched
+    rows only and is NULL on unmatched rows, where the missing side's column
+    is NULL.
+
+    The match is a union followed by a grouping on (keys, ts) rather than a
+    full outer join: both sides are unique per (keys, ts), and the grouping
+    reuses the partitioning by the keys that the lag windows already paid
+    for, as does the final compounding window.
     """
     w = ordered(keys, ts)
     sig = F.coalesce(F.col("signal"), F.lit(0))
-    s = signals.select(*keys, ts, F.coalesce(F.lag(sig).over(w), F.lit(0)).cast("int").alias("position"))
-    p = prices.select(*keys, ts, safe_return(F.col("close"), F.lag("close").over(w)).alias("daily_return"))
-    joined = s.join(p, on=[*keys, ts], how="full")
+    s = signals.select(*keys, ts, F.coalesce(F.lag(sig).over(w), F.lit(0)).cast("int").alias("position"),
+                       F.lit(None).cast("double").alias("daily_return"))
+    p = prices.select(*keys, ts, F.lit(None).cast("int").alias("position"),
+                      safe_return(F.col("close"), F.lag("close").over(w)).alias("daily_return"))
+    matched_rows = (s.unionByName(p).groupBy(*keys, ts)
+                    .agg(F.max("position").alias("position"), F.max("daily_return").alias("daily_return")))
     matched = F.col("position").isNotNull() & F.col("daily_return").isNotNull()
     growth = F.when(matched, F.lit(1.0) + F.col("position") * F.col("daily_return"))
     equity = F.when(matched, F.lit(float(capital)) * F.product(growth).over(so_far(keys, ts)))
-    return joined.select(*keys, ts, "position", "daily_return", equity.alias("equity"))
+    return matched_rows.select(*keys, ts, "position", "daily_return", equity.alias("equity"))

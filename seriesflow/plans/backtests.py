@@ -32,7 +32,7 @@ from seriesflow.plans.bars import EQUITY_FROM_SIGNALS_SQL, MOVING_AVERAGE_SIGNAL
 from seriesflow.sources.bars import (
     CURRENT_BARS_SQL, PERIOD_MONTHS, current_bars, in_period, latest_ts,
 )
-from seriesflow.sources.signal_feed import LATEST_SIGNALS_SQL, latest_signals
+from seriesflow.sources.signal_feed import LATEST_SIGNALS_SQL, current_signals
 from seriesflow.sources.store import write_table
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.trades import TRADES_TO_DAILY_BARS_SQL, read_trade_bars
@@ -331,9 +331,9 @@ def external_signal_backtest(spark: SparkSession, data_dir: str, strategy_name:
     feed = read_table(spark, data_dir, "signal_feed")
     if strategy_name is None:
         strategy_name = feed.agg(F.min("strategy")).first()[0]
-    signals = latest_signals(feed.filter(F.col("strategy") == strategy_name))
+    signals = current_signals(feed.filter(F.col("strategy") == strategy_name))
     prices = drop_missing_price(_current(spark, data_dir)).select("symbol", "ts", "close")
-    return align_and_backtest(signals.select("symbol", "ts", "signal"), prices, capital)
+    return align_and_backtest(signals, prices, capital)
 
 
 # Reference SQL (DuckDB), built on the signal and equity queries of the bar jobs.

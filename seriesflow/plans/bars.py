@@ -104,7 +104,9 @@ def symbol_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_vs_vendor_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return close_reconciliation(read_trade_bars(spark, data_dir), _bars(spark, data_dir))
+    # Both sides come out of aggregations on (symbol, day), so the join reuses them.
+    vendor = read_current_bars(spark, data_dir, by_symbol=False)
+    return close_reconciliation(read_trade_bars(spark, data_dir), vendor)
 
 
 def usable_series_job(spark: SparkSession, data_dir: str, period: str | None = None,

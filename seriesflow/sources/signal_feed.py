@@ -26,6 +26,19 @@ def latest_signals(feed: DataFrame) -> DataFrame:
                     F.col("revisions").cast("long").alias("revisions")))
 
 
+def current_signals(feed: DataFrame) -> DataFrame:
+    """The winning signal per (strategy, symbol, ts), without the revision count.
+
+    Rows are hash-partitioned by symbol first, so the grouping and any
+    per-symbol window that follows share one exchange.
+    """
+    rows = feed.select("strategy", canonical_symbol("symbol").alias("symbol"), "ts",
+                       "signal", "published_at").repartition("symbol")
+    return (rows.groupBy("strategy", "symbol", "ts")
+            .agg(F.max(F.struct("published_at", "signal")).alias("w"))
+            .select("symbol", "ts", F.col("w.signal").alias("signal")))
+
+
 def latest_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_signals(read_table(spark, data_dir, "signal_feed"))
 
