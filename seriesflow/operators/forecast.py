@@ -263,6 +263,13 @@ def forecast_rows(history: DataFrame, models: DataFrame, keys: Sequence[str], ho
 
 
 def forecast(history: DataFrame, keys: Sequence[str], horizon: int, freq: str = "D") -> DataFrame:
-    """Fit every series and predict its history and the next ``horizon`` steps."""
-    models = fit_models(history, keys)
+    """Fit every series and predict its history and the next ``horizon`` steps.
+
+    The model table feeds both the future calendar and the scoring, so it is
+    checkpointed once instead of being fitted twice.
+    """
+    from seriesflow.session import checkpoint_dir
+
+    checkpoint_dir(history.sparkSession)
+    models = fit_models(history, keys).checkpoint()
     return forecast_rows(history, models, keys, horizon, freq)

@@ -26,7 +26,22 @@ def close_history(spark: SparkSession, data_dir: str, period: str = "1y",
     if as_of is None:
         as_of = latest_ts(raw)
     bars = period_bars(current_bars(raw), period, as_of)
-    return drop_missing_price(bars).select("symbol", F.col("ts").alias("ds"), F.col("close").alias("y"))
+    history = drop_missing_price(bars).select("symbol", F.col("ts").alias("ds"), F.col("close").alias("y"))
+    return reusable(history)
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that feeds more than one later step.
+
+    Histories feed both the fit and the forecast rows, and model tables feed
+    both the future calendar and the scoring.  Writing them once to the
+    shared checkpoint folder means the merge, filters and fits upstream run
+    once, and a lost executor recomputes nothing before this point.
+    """
+    from seriesflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _write_models(spark: SparkSession, models: DataFrame, job: str, output_dir: str | None) -> tuple[str, DataFrame]:
@@ -74,7 +89,7 @@ def forecast_report(spark: SparkSession, data_dir: str, period: str = "1y", hori
                     as_of: dt.date | None = None) -> DataFrame:
     """Actuals, in-sample fit, future prediction, and a band on future rows only."""
     history = close_history(spark, data_dir, period, as_of)
-    f = forecast_rows(history, fit_models(history, ["symbol"]), ["symbol"], horizon, "D")
+    f = forecast_rows(history, reusable(fit_models(history, ["symbol"])), ["symbol"], horizon, "D")
     fut = F.col("segment") == "future"
     return f.select(
         "symbol", "ds", "segment", F.col("y").alias("actual"),
@@ -117,8 +132,8 @@ def forecast_holdout_evaluation(spark: SparkSession, data_dir: str, period: str
 
 
 def _sales_forecast(history: DataFrame, key: str, horizon: int, freq: str) -> DataFrame:
-    hist = history.select(key, "ds", F.col("y").cast("double").alias("y"))
-    f = forecast_rows(hist, fit_models(hist, [key]), [key], horizon, freq)
+    hist = reusable(history.select(key, "ds", F.col("y").cast("double").alias("y")))
+    f = forecast_rows(hist, reusable(fit_models(hist, [key])), [key], horizon, freq)
     return f.select(key, *FORECAST_COLUMNS)
 
 

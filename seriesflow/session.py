@@ -82,7 +82,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread_groups(df, keys):
-    """Hash-partition rows by the group keys into one partition per core slot (times two).
+    """Hash-partition rows by the group keys into four partitions per core slot.
 
     Grouped-map steps are compute-heavy per group but move little data, so
     adaptive execution would coalesce their shuffle into a few partitions and
@@ -91,4 +91,4 @@ def spread_groups(df, keys):
     without another exchange.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(2 * slots, 1), *keys)
+    return df.repartition(max(4 * slots, 1), *keys)
