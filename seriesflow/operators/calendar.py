@@ -27,6 +27,7 @@ def with_future(history: DataFrame, keys: Sequence[str], n: int, step,
 
 
 def next_day(last: F.Column, i: F.Column) -> F.Column:
+    """The i-th calendar day after ``last``."""
     return F.date_add(last, i)
 
 

@@ -30,10 +30,12 @@ def sales_by(orders: DataFrame, keys: Sequence[str], monthly: bool) -> DataFrame
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
+    """Monthly sales and order counts per channel at month ends."""
     return sales_by(orders, ["channel"], monthly=True)
 
 
 def channel_daily_sales(orders: DataFrame) -> DataFrame:
+    """Daily sales and order counts per channel."""
     return sales_by(orders, ["channel"], monthly=False)
 
 

@@ -33,6 +33,7 @@ Stages = list[dict[str, F.Column]]
 def moving_average_columns(close: str, keys: Sequence[str], ts: str = "ts",
                            short_window: int = 20, long_window: int = 50,
                            margin: float = MARGIN, prefix: str = "") -> Stages:
+    """Stages adding ``sma_short``, ``sma_long`` and the crossover-state ``signal``."""
     c = F.col(close)
     short, long = f"{prefix}sma_short", f"{prefix}sma_long"
     return [
@@ -46,6 +47,7 @@ def moving_average_columns(close: str, keys: Sequence[str], ts: str = "ts",
 def bollinger_columns(close: str, keys: Sequence[str], ts: str = "ts",
                       window: int = 20, num_std: float = 2, margin: float = MARGIN,
                       prefix: str = "") -> Stages:
+    """Stages adding both Bollinger bands and the band-breakout ``signal``."""
     c = F.col(close)
     w = last_n(keys, window, ts)
     upper, lower = f"{prefix}bollinger_upper", f"{prefix}bollinger_lower"
@@ -58,6 +60,7 @@ def bollinger_columns(close: str, keys: Sequence[str], ts: str = "ts",
 
 def rsi_columns(close: str, keys: Sequence[str], ts: str = "ts",
                 window: int = 14, margin: float = MARGIN, prefix: str = "") -> Stages:
+    """Stages adding ``rsi`` and its threshold ``signal``."""
     c = F.col(close)
     change = f"_{prefix}change"
     d = F.col(change)
@@ -119,6 +122,7 @@ SIGNAL_COLUMNS: dict[str, Callable[..., dict[str, F.Column]]] = {
 
 
 def strategy(name: str) -> Callable[..., DataFrame]:
+    """The signal function registered under ``name``."""
     try:
         return STRATEGIES[name]
     except KeyError:

@@ -36,30 +36,37 @@ def resolve_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_missing_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars without the rows whose close is NULL or NaN (the forecast cleaning rule); zero closes and other gaps stay."""
     return _priced(spark, data_dir).select(*BAR_COLUMNS)
 
 
 def drop_incomplete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars with no gap in open, high, low, close, adj_close or volume (the backtest cleaning rule)."""
     return drop_incomplete_rows(_bars(spark, data_dir)).select(*BAR_COLUMNS)
 
 
 def rolling_mean_job(spark: SparkSession, data_dir: str, column: str = "close", n: int = 20) -> DataFrame:
+    """Trailing mean of a bar column over the last ``n`` bars per symbol; NaN counts as missing."""
     return indicators.rolling_mean(_bars(spark, data_dir), column, n).select("symbol", "ts", "value")
 
 
 def rolling_std_job(spark: SparkSession, data_dir: str, column: str = "close", n: int = 20) -> DataFrame:
+    """Trailing sample standard deviation of a bar column over the last ``n`` bars per symbol."""
     return indicators.rolling_std(_bars(spark, data_dir), column, n).select("symbol", "ts", "value")
 
 
 def price_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in close from the previous bar per symbol; NULL next to a missing close."""
     return indicators.price_diff(_bars(spark, data_dir)).select("symbol", "ts", "diff")
 
 
 def simple_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple return between consecutive priced bars per symbol; 0 on the first bar and after a zero close."""
     return indicators.simple_return(_bars(spark, data_dir)).select("symbol", "ts", "daily_return")
 
 
 def fill_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close filled forward from the last known price and, for leading gaps, backward from the first one."""
     return indicators.fill_prices(_bars(spark, data_dir)).select("symbol", "ts", "close", "close_filled")
 
 
@@ -70,17 +77,20 @@ def future_days_job(spark: SparkSession, data_dir: str, n: int = 90) -> DataFram
 
 def moving_average_signals_job(spark: SparkSession, data_dir: str, short_window: int = 20,
                                long_window: int = 50) -> DataFrame:
+    """Short and long moving averages of the close and the long/flat/short state on every priced bar."""
     return moving_average_signals(_priced(spark, data_dir), short_window, long_window).select(
         "symbol", "ts", "close", "sma_short", "sma_long", "signal")
 
 
 def bollinger_signals_job(spark: SparkSession, data_dir: str, window: int = 20,
                           num_std: float = 2) -> DataFrame:
+    """Bollinger bands around the rolling mean of the close, buying below the lower band and selling above the upper."""
     return bollinger_signals(_priced(spark, data_dir), window, num_std).select(
         "symbol", "ts", "close", "bollinger_upper", "bollinger_lower", "signal")
 
 
 def rsi_signals_job(spark: SparkSession, data_dir: str, window: int = 14) -> DataFrame:
+    """Relative strength index from simple rolling means of gains and losses, buying below 30 and selling above 70."""
     return rsi_signals(_priced(spark, data_dir), window).select("symbol", "ts", "close", "rsi", "signal")
 
 
@@ -91,19 +101,23 @@ def backtest_equity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_bars_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars with impossible prices and the first check they fail, for exclusion or inspection."""
     return invalid_bars(_bars(spark, data_dir))
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how dirty the vendor bar feed is: repeats, restatements, missing closes and missing weekdays."""
     return bar_quality(normalise_bars(read_table(spark, data_dir, "bars")))
 
 
 def symbol_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw symbol spellings that differ from the canonical ticker, per source table, and whether the ticker is listed."""
     sources = {name: read_table(spark, data_dir, name) for name in ("trades", "bars", "signal_feed")}
     return symbol_spellings(sources, read_table(spark, data_dir, "instruments"))
 
 
 def trade_vs_vendor_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes rolled up from trade prints against vendor closes, for days present on both sides."""
     # Both sides come out of aggregations on (symbol, day), so the join reuses them.
     vendor = read_current_bars(spark, data_dir, by_symbol=False)
     return close_reconciliation(read_trade_bars(spark, data_dir), vendor)

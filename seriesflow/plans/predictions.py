@@ -43,6 +43,7 @@ def label_next_close(bars: DataFrame, start: str = "2020-01-01") -> DataFrame:
 
 
 def next_close_features(spark: SparkSession, data_dir: str, start: str = "2020-01-01") -> DataFrame:
+    """Labelled next-close training table: OHLCV features, the next bar's close and the train/test role."""
     return label_next_close(read_current_bars(spark, data_dir), start)
 
 
@@ -108,6 +109,7 @@ def predict_holdout(labelled: DataFrame) -> DataFrame:
 
 
 def holdout_rmse(predictions: DataFrame) -> DataFrame:
+    """Root mean squared error of the predictions per symbol."""
     err = F.col("target") - F.col("prediction")
     return predictions.groupBy("symbol").agg(F.count(F.lit(1)).alias("test_rows"),
                                              F.sqrt(F.avg(err * err)).alias("rmse"))
@@ -146,6 +148,7 @@ def round_curve(labelled: DataFrame) -> DataFrame:
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str, start: str = "2020-01-01") -> DataFrame:
+    """Train and holdout error of each symbol's booster after every round, to choose the number of trees."""
     return round_curve(next_close_features(spark, data_dir, start))
 
 
@@ -206,6 +209,7 @@ def fit_global_model(labelled: DataFrame):
 
 
 def score_global(model, labelled: DataFrame) -> DataFrame:
+    """Predictions of a global model for every test row."""
     test = labelled.filter(F.col("role") == "test").withColumn("volume", F.col("volume").cast("double"))
     return model.transform(test).select("symbol", "ts", "target", "prediction")
 

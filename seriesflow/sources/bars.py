@@ -64,6 +64,7 @@ def current_bars(raw: DataFrame, by_symbol: bool = True) -> DataFrame:
 
 
 def read_current_bars(spark: SparkSession, data_dir: str, by_symbol: bool = True) -> DataFrame:
+    """Current bars of the vendor feed stored in ``data_dir``."""
     return current_bars(read_table(spark, data_dir, "bars"), by_symbol)
 
 
@@ -95,10 +96,12 @@ def period_start(as_of: dt.date, period: str):
 
 
 def in_period(as_of: dt.date, period: str, ts: str = "ts"):
+    """True for dates after the period start and at most ``as_of``."""
     return (F.col(ts) > period_start(as_of, period)) & (F.col(ts) <= F.lit(as_of))
 
 
 def select_symbols(df: DataFrame, symbols: list[str] | None) -> DataFrame:
+    """Rows of the given symbols (compared trimmed and upper-cased), or all rows."""
     if symbols is None:
         return df
     wanted = sorted({s.strip().upper() for s in symbols})
@@ -123,6 +126,7 @@ def bars_since(bars: DataFrame, start: str | dt.date = "2020-01-01",
 
 def bars_by_period_job(spark: SparkSession, data_dir: str, period: str = "1y",
                        as_of: dt.date | None = None, symbols: list[str] | None = None) -> DataFrame:
+    """Current bars of the chosen symbols over a trailing period ending at ``as_of``."""
     raw = read_table(spark, data_dir, "bars")
     if as_of is None:
         as_of = latest_ts(raw)
@@ -131,6 +135,7 @@ def bars_by_period_job(spark: SparkSession, data_dir: str, period: str = "1y",
 
 def bars_since_job(spark: SparkSession, data_dir: str, start: str = "2020-01-01",
                    symbols: list[str] | None = None) -> DataFrame:
+    """Current bars of the chosen symbols from ``start`` onward."""
     return bars_since(read_current_bars(spark, data_dir), start, symbols)
 
 

@@ -75,6 +75,7 @@ def current_orders(log: DataFrame) -> DataFrame:
 
 
 def read_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders from the change log stored in ``data_dir``."""
     return current_orders(read_table(spark, data_dir, "sales_orders"))
 
 

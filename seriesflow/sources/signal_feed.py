@@ -40,6 +40,7 @@ def current_signals(feed: DataFrame) -> DataFrame:
 
 
 def latest_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current signal per strategy, symbol and day from the feed in ``data_dir``, with its revision count."""
     return latest_signals(read_table(spark, data_dir, "signal_feed"))
 
 

@@ -83,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a raw table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

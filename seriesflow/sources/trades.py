@@ -69,6 +69,7 @@ def valid_prints(classified: DataFrame) -> DataFrame:
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
+    """Invalid prints with the first rule they break."""
     return classified.filter(F.col("reason").isNotNull()).select(
         "trade_id", "symbol", "ts", "price", "size", "venue_id", "reason")
 
@@ -95,6 +96,7 @@ def daily_bars(prints: DataFrame) -> DataFrame:
 
 
 def read_classified_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapsed trade prints of ``data_dir`` with their quarantine reason (NULL when valid)."""
     trades = read_table(spark, data_dir, "trades")
     return classify_prints(collapse_replays(trades),
                            read_table(spark, data_dir, "venues"),
@@ -102,6 +104,7 @@ def read_classified_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars rolled up from the valid, non-cancelled prints of ``data_dir``."""
     return daily_bars(valid_prints(read_classified_prints(spark, data_dir)))
 
 

@@ -47,10 +47,12 @@ def resolve_downloads(long: DataFrame) -> DataFrame:
 
 
 def long_bars(wide: DataFrame) -> DataFrame:
+    """Long bars from wide downloads: one current row per symbol and date."""
     return resolve_downloads(unpivot_downloads(wide)).select(*LONG_COLUMNS)
 
 
 def read_long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long bars from the wide downloads stored in ``data_dir``."""
     return long_bars(read_wide_bars(spark, data_dir))
 
 

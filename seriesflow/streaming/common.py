@@ -55,5 +55,6 @@ def merge_derived(spark: SparkSession, path: str, rows: DataFrame, keys: Sequenc
 
 
 def read_derived(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of a derived table without its version column, or None before the first commit."""
     current = store.read_current(spark, path)
     return None if current is None else current.drop(VERSION)

@@ -54,9 +54,10 @@ def sales_monthly_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Keep monthly sales per channel current, retracting superseded order versions.
 
     After each batch is merged into the order table, every (channel, month)
-    that any version of a touched order ever belonged to is recomputed from
-    the current orders; a month whose sales were all retracted keeps a row
-    with zero sales and zero orders.
+    to which any counted version (completed, with an amount) of a touched
+    order ever belonged is recomputed from the current orders.  A month
+    whose sales were all retracted keeps a row with zero sales and zero
+    orders; the result does not depend on how the log is batched.
     """
     spark = stream.sparkSession
     orders_path, monthly_path = f"{folder}/current_orders", f"{folder}/monthly_sales"
@@ -68,6 +69,7 @@ def sales_monthly_stream(stream: DataFrame, folder: str) -> DataFrame:
         version = store.current_version(s, orders_path)
         keys = (orders.join(touched, "order_id", "left_semi")
                 .select(F.explode("version_rows").alias("v"))
+                .filter((F.col("v.status") == "completed") & F.col("v.amount").isNotNull())
                 .select(canonical_channel("v.channel").alias("channel"),
                         month_end(utc_date("v.order_ts")).alias("ds"))
                 .filter(F.col("channel").isNotNull())
