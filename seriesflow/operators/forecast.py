@@ -13,13 +13,15 @@ spans at least 730 days, weekly terms (P = 7, order 3) when it spans at least
 Parameters are the posterior mode under priors k, m ~ N(0, 5), seasonal
 terms ~ N(0, 10), delta ~ Laplace(0, 0.05) and sigma ~ half-N(0, 0.5).
 
-Execution: the fit is the only Python step.  Each series' (ds, y) rows go to
-one ``applyInPandas`` group (daily or monthly series, so a group is bounded
-by the number of days in the history), where a small penalised
-least-squares problem (at most 53 coefficients) is solved with NumPy.  The
-result is a model table with one row per series; scoring is pure Spark SQL
-over that table (``aggregate`` over the parameter array), so stored models
-score any horizon without refitting.
+Execution: the model is linear in at most 53 coefficients, so the data
+enters the fit only through X'X, X'y, y'y and n.  Window expressions compute
+each row's scaled time and value and each series' layout (extent, scale,
+changepoint times); ``mapInPandas`` turns every Arrow batch into partial
+sums per series; a ``groupBy`` on the series key adds up its few partial
+rows and solves the small penalised problem with NumPy.  No task or Python
+group ever holds a whole series.  The result is a model table with one row
+per series; scoring is pure Spark SQL over that table (``aggregate`` over
+the parameter array), so stored models score any horizon without refitting.
 
 The 80% band is a closed-form normal approximation of the usual simulation
 of future trend changes: ``yhat +- 1.2816 * y_scale * sqrt(sigma^2 +
@@ -40,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.operators.calendar import next_day, next_month_end
+from seriesflow.operators.windows import ordered, whole
 
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -54,7 +57,6 @@ Z_80 = 1.2815515655446004
 # Fixed header of the parameter array; the variable parts follow in order:
 # changepoints, deltas, yearly (sin, cos) pairs, weekly (sin, cos) pairs.
 HEADER = ("sigma", "k", "m", "n_changepoints", "yearly_order", "weekly_order", "mean_abs_delta")
-_EPOCH = np.datetime64("1970-01-01", "D")
 
 
 def _model_schema(key_fields: list[T.StructField]) -> T.StructType:
@@ -77,115 +79,166 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.empty((len(days), 0))
 
 
-def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
-    """Fit one series; ``ds`` are dates (datetime64[D]), ``y`` floats, both sorted by ds.
-
-    Returns the model row without keys, or None when fewer than two distinct
-    dates are available.
-    """
-    days = (ds.astype("datetime64[D]") - _EPOCH).astype(np.int64).astype(float)
-    n = len(days)
-    if n < 2 or days[-1] <= days[0]:
-        return None
-    span = days[-1] - days[0]
-    t = (days - days[0]) / span
-    y_scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / y_scale
-
-    hist = int(math.floor(n * CHANGEPOINT_RANGE))
-    n_cp = min(N_CHANGEPOINTS, hist - 1) if hist > 0 else 0
-    n_cp = max(n_cp, 0)
-    if n_cp > 0:
-        idx = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
-        s = t[idx]
-    else:
-        s = np.empty(0)
-    yearly = span >= 730
-    weekly = span >= 14 and float(np.min(np.diff(days))) < 7
-    yo = YEARLY[1] if yearly else 0
-    wo = WEEKLY[1] if weekly else 0
-
-    X = np.column_stack([
+def design(t: np.ndarray, days: np.ndarray, changepoints: np.ndarray, yearly_order: int,
+           weekly_order: int) -> np.ndarray:
+    """Design matrix rows: intercept, slope, changepoint hinges, yearly and weekly terms."""
+    n = len(t)
+    cps = np.asarray(changepoints, dtype=float)
+    return np.column_stack([
         np.ones(n), t,
-        np.maximum(t[:, None] - s[None, :], 0.0) if n_cp else np.empty((n, 0)),
-        _fourier(days, YEARLY[0], yo),
-        _fourier(days, WEEKLY[0], wo),
+        np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.empty((n, 0)),
+        _fourier(days, YEARLY[0], yearly_order),
+        _fourier(days, WEEKLY[0], weekly_order),
     ])
-    p = X.shape[1]
+
+
+def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int) -> tuple[np.ndarray, float]:
+    """Posterior mode from the sufficient statistics X'X, X'y, y'y and n.
+
+    Alternates a penalised linear solve with the closed-form sigma update
+    under its half-normal prior; the Laplace prior on changepoint deltas is
+    handled by iteratively reweighted ridge (|d| ~ d^2 / |d_prev|).
+    """
+    p = len(xty)
     gauss = np.full(p, 1.0 / SEASONAL_PRIOR_SD ** 2)
     gauss[:2] = 1.0 / TREND_PRIOR_SD ** 2
     is_delta = np.zeros(p, dtype=bool)
     is_delta[2:2 + n_cp] = True
     gauss[is_delta] = 0.0
     lam = 1.0 / CHANGEPOINT_PRIOR_SCALE
-
-    beta, sigma = _map_fit(X, ys, gauss, is_delta, lam)
-    delta = beta[2:2 + n_cp]
-    params = [sigma, beta[1], beta[0], float(n_cp), float(yo), float(wo),
-              float(np.mean(np.abs(delta))) if n_cp else 0.0]
-    params += list(s) + list(delta) + list(beta[2 + n_cp:])
-    return {
-        "n_obs": n,
-        "ds_start": ds[0], "ds_end": ds[-1],
-        "y_scale": y_scale,
-        "has_yearly": bool(yearly), "has_weekly": bool(weekly),
-        "params": [float(v) for v in params],
-    }
-
-
-def _map_fit(X: np.ndarray, y: np.ndarray, gauss: np.ndarray, is_delta: np.ndarray,
-             lam: float, iterations: int = 200) -> tuple[np.ndarray, float]:
-    """Posterior mode by alternating a penalised solve and the sigma update.
-
-    The Laplace penalty on changepoint deltas is handled by iteratively
-    reweighted ridge (|d| ~ d^2 / |d_prev|), and sigma has a closed-form
-    update under its half-normal prior.
-    """
-    n = len(y)
-    xtx, xty, yty = X.T @ X, X.T @ y, float(y @ y)
-    sigma2 = max(float(np.var(y)), SIGMA_FLOOR ** 2)
-    beta = np.linalg.lstsq(X.T @ X + np.eye(X.shape[1]) * 1e-6, xty, rcond=None)[0]
-    for _ in range(iterations):
+    mean = xty[0] / n
+    sigma2 = max(yty / n - mean * mean, SIGMA_FLOOR ** 2)
+    beta = np.linalg.lstsq(xtx + np.eye(p) * 1e-6, xty, rcond=None)[0]
+    v = SIGMA_PRIOR_SD ** 2
+    for _ in range(200):
         weights = gauss.copy()
         weights[is_delta] = lam / np.maximum(np.abs(beta[is_delta]), 1e-8)
-        a = xtx / sigma2 + np.diag(weights)
-        new_beta = np.linalg.solve(a, xty / sigma2)
+        new_beta = np.linalg.solve(xtx / sigma2 + np.diag(weights), xty / sigma2)
         rss = max(yty - 2 * new_beta @ xty + new_beta @ xtx @ new_beta, 0.0)
         # Stationary point of rss/(2 s^2) + n log s + s^2/(2 v) in u = s^2,
         # written in a cancellation-free form.
-        v = SIGMA_PRIOR_SD ** 2
-        u = 2.0 * rss / (n + math.sqrt(n * n + 4.0 * rss / v))
-        new_sigma2 = max(u, SIGMA_FLOOR ** 2)
-        done = (np.max(np.abs(new_beta - beta)) < 1e-10 and abs(new_sigma2 - sigma2) < 1e-14)
+        new_sigma2 = max(2.0 * rss / (n + math.sqrt(n * n + 4.0 * rss / v)), SIGMA_FLOOR ** 2)
+        done = np.max(np.abs(new_beta - beta)) < 1e-10 and abs(new_sigma2 - sigma2) < 1e-14
         beta, sigma2 = new_beta, new_sigma2
         if done:
             break
     return beta, math.sqrt(sigma2)
 
 
+def parameters(beta: np.ndarray, sigma: float, changepoints, yearly_order: int,
+               weekly_order: int) -> list[float]:
+    """The stored parameter array (layout in ``HEADER`` and the module notes)."""
+    n_cp = len(changepoints)
+    delta = beta[2:2 + n_cp]
+    head = [sigma, beta[1], beta[0], float(n_cp), float(yearly_order), float(weekly_order),
+            float(np.mean(np.abs(delta))) if n_cp else 0.0]
+    return [float(v) for v in head + list(changepoints) + list(delta) + list(beta[2 + n_cp:])]
+
+
+def _series_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-row scaled time, scaled value and the series-level layout, from windows only.
+
+    Every value here is a window expression over one series ordering, so the
+    series never has to be gathered anywhere: row position, extent, scale,
+    smallest gap and the changepoint times (rows evenly spaced over the first
+    80% of the series, at most 25) are all computed in the window stream.
+    """
+    w, all_rows = ordered(keys, "ds"), whole(keys, "ds")
+    df = rows.withColumns({
+        "_i": F.row_number().over(w) - 1,
+        "_gap": F.datediff("ds", F.lag("ds").over(w)),
+    })
+    df = df.withColumns({
+        "n_obs": F.count(F.lit(1)).over(all_rows),
+        "ds_start": F.min("ds").over(all_rows),
+        "ds_end": F.max("ds").over(all_rows),
+        "_absmax": F.max(F.abs("y")).over(all_rows),
+        "_mingap": F.min("_gap").over(all_rows),
+    })
+    span = F.datediff("ds_end", "ds_start").cast("double")
+    hist = F.floor(F.col("n_obs") * CHANGEPOINT_RANGE)
+    n_cp = F.greatest(F.least(F.lit(N_CHANGEPOINTS), hist - 1), F.lit(0))
+    df = df.filter(span > 0).withColumns({
+        "_t": F.datediff("ds", "ds_start").cast("double") / span,
+        "_days": F.unix_date("ds").cast("double"),
+        "y_scale": F.when(F.col("_absmax") > 0, F.col("_absmax")).otherwise(F.lit(1.0)),
+        "has_yearly": span >= 730,
+        "has_weekly": (span >= 14) & (F.col("_mingap") < 7),
+        "_ncp": n_cp.cast("int"),
+        "_step": F.when(n_cp > 0, (hist - 1).cast("double") / n_cp),
+    })
+    # Row i is a changepoint when some k in 1..n_cp rounds (half to even) to i.
+    def hits(k: F.Column) -> F.Column:
+        return (k >= 1) & (k <= F.col("_ncp")) & (F.bround(k * F.col("_step"), 0) == F.col("_i"))
+    guess = F.col("_i") / F.col("_step")
+    is_cp = F.col("_step").isNotNull() & (hits(F.floor(guess)) | hits(F.ceil(guess)))
+    df = df.withColumn("_cp_t", F.when(is_cp, F.col("_t")))
+    return df.withColumn("_cps", F.collect_list("_cp_t").over(all_rows))
+
+
 def fit_models(history: DataFrame, keys: Sequence[str], ds: str = "ds", y: str = "y") -> DataFrame:
-    """One model row per series with at least two observations."""
-    key_fields = [history.schema[k] for k in keys]
-    schema = _model_schema(key_fields)
-    out_cols = [f.name for f in schema.fields]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        model = fit_series(pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]"),
-                           pdf["y"].to_numpy(dtype=float))
-        if model is None:
-            return pd.DataFrame(columns=list(out_cols))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(model)
-        row["ds_start"] = pd.Timestamp(row["ds_start"]).date()
-        row["ds_end"] = pd.Timestamp(row["ds_end"]).date()
-        return pd.DataFrame([row], columns=out_cols)
-
-    from seriesflow.session import ship_package, spread_groups
+    """One model row per series with at least two distinct dates.
+
+    Three steps, none of which holds a whole series in Python:
+
+    1. window expressions add scaled time, scaled value and the series
+       layout (extent, scale, seasonality flags, changepoint times);
+    2. ``mapInPandas`` turns each Arrow batch into partial sufficient
+       statistics (X'X, X'y, y'y, count) per series in the batch;
+    3. ``groupBy(series).applyInPandas`` adds up a series' partial sums
+       (a few rows) and solves for the posterior mode.
+    """
+    from seriesflow.session import ship_package
 
     ship_package(history.sparkSession)
     rows = history.select(*keys, F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
-    return spread_groups(rows, keys).groupBy(*keys).applyInPandas(fit, schema)
+    layout = _series_columns(rows, keys)
+    meta = ["n_obs", "ds_start", "ds_end", "y_scale", "has_yearly", "has_weekly"]
+    prepared = layout.select(*keys, *meta, "_t", "_days", (F.col("y") / F.col("y_scale")).alias("_ys"), "_cps")
+    key_fields = [history.schema[k] for k in keys]
+    partial_schema = T.StructType(
+        key_fields + [prepared.schema[c] for c in meta] + [
+            T.StructField("_cps", T.ArrayType(T.DoubleType())),
+            T.StructField("xtx", T.ArrayType(T.DoubleType())),
+            T.StructField("xty", T.ArrayType(T.DoubleType())),
+            T.StructField("yty", T.DoubleType()),
+            T.StructField("cnt", T.LongType()),
+        ])
+
+    def partial_sums(batches):
+        for pdf in batches:
+            out = []
+            for _, g in pdf.groupby(list(keys), sort=False, dropna=False):
+                first = g.iloc[0]
+                cps = np.asarray(first["_cps"], dtype=float)
+                X = design(g["_t"].to_numpy(float), g["_days"].to_numpy(float), cps,
+                           YEARLY[1] if first["has_yearly"] else 0, WEEKLY[1] if first["has_weekly"] else 0)
+                ys = g["_ys"].to_numpy(float)
+                row = {k: first[k] for k in keys}
+                row.update({c: first[c] for c in meta})
+                row.update({"_cps": cps.tolist(), "xtx": (X.T @ X).ravel().tolist(),
+                            "xty": (X.T @ ys).tolist(), "yty": float(ys @ ys), "cnt": len(g)})
+                out.append(row)
+            yield pd.DataFrame(out, columns=partial_schema.fieldNames())
+
+    model_schema = _model_schema(key_fields)
+
+    def solve_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        xty = np.sum(np.stack([np.asarray(v, dtype=float) for v in pdf["xty"]]), axis=0)
+        p = len(xty)
+        xtx = np.sum(np.stack([np.asarray(v, dtype=float) for v in pdf["xtx"]]), axis=0).reshape(p, p)
+        cps = list(np.asarray(first["_cps"], dtype=float))
+        yo = YEARLY[1] if first["has_yearly"] else 0
+        wo = WEEKLY[1] if first["has_weekly"] else 0
+        beta, sigma = solve(xtx, xty, float(pdf["yty"].sum()), int(pdf["cnt"].sum()), len(cps))
+        row = {k: first[k] for k in keys}
+        row.update({c: first[c] for c in meta})
+        row["params"] = parameters(beta, sigma, cps, yo, wo)
+        return pd.DataFrame([row], columns=model_schema.fieldNames())
+
+    partials = prepared.mapInPandas(partial_sums, partial_schema)
+    return partials.groupBy(*keys).applyInPandas(solve_series, model_schema)
 
 
 def _p(i: F.Column | int) -> F.Column:

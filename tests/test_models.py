@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.operators import boosting
-from seriesflow.operators.forecast import fit_models, fit_series, forecast, forecast_rows
+from seriesflow.operators.forecast import design, fit_models, forecast, forecast_rows, parameters, solve
 
 DAY0 = dt.date(2020, 1, 1)
 
@@ -19,15 +19,48 @@ def history(spark, values, key="A", step_days=1):
     return spark.createDataFrame(rows, "symbol string, ds date, y double")
 
 
-def test_planted_trend_and_weekly_wave():
-    i = np.arange(200)
-    ds = np.datetime64("2020-01-01") + i
-    model = fit_series(ds, 100 + 0.5 * i + 5 * np.sin(2 * np.pi * i / 7))
-    assert model["has_weekly"] and not model["has_yearly"]
-    slope_per_day = model["params"][1] * model["y_scale"] / 199
+def brute_force_fit(days, y):
+    """The same model fitted from the whole series at once, for comparison."""
+    days = np.asarray(days, dtype=float)
+    n, span = len(days), days[-1] - days[0]
+    t = (days - days[0]) / span
+    scale = float(np.max(np.abs(y))) or 1.0
+    hist = int(math.floor(n * 0.8))
+    n_cp = max(min(25, hist - 1), 0)
+    cps = t[np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]] if n_cp else np.empty(0)
+    yo = 10 if span >= 730 else 0
+    wo = 3 if span >= 14 and np.min(np.diff(days)) < 7 else 0
+    X = design(t, days, cps, yo, wo)
+    ys = np.asarray(y, dtype=float) / scale
+    beta, sigma = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, n_cp)
+    return scale, parameters(beta, sigma, list(cps), yo, wo)
+
+
+def test_planted_trend_and_weekly_wave(spark):
+    values = [100 + 0.5 * i + 5 * math.sin(2 * math.pi * i / 7) for i in range(200)]
+    m = fit_models(history(spark, values), ["symbol"]).first()
+    assert m.has_weekly and not m.has_yearly and m.n_obs == 200
+    slope_per_day = m.params[1] * m.y_scale / 199
     assert slope_per_day == pytest.approx(0.5, rel=0.02)
 
 
+def test_batched_sums_equal_the_whole_series_fit(spark):
+    rng = random.Random(11)
+    days = [i + (i // 5) * 2 for i in range(400)]  # weekdays only, like trading days
+    values = [50 + 0.1 * d + 3 * math.sin(2 * math.pi * d / 365.25) + rng.gauss(0, 1) for d in days]
+    rows = [("A", DAY0 + dt.timedelta(days=d), v) for d, v in zip(days, values)]
+    df = spark.createDataFrame(rows, "symbol string, ds date, y double").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        m = fit_models(df, ["symbol"]).first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    epoch_days = [(DAY0 - dt.date(1970, 1, 1)).days + d for d in days]
+    scale, params = brute_force_fit(epoch_days, values)
+    assert m.y_scale == scale
+    assert np.allclose(m.params, params, rtol=1e-6, atol=1e-9)
+
+
 def test_forecast_continues_changed_slope(spark):
     values = [i if i < 150 else 300 - i for i in range(300)]
     f = forecast(history(spark, values), ["symbol"], 30).filter("segment = 'future'").orderBy("ds").collect()
