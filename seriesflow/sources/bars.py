@@ -30,26 +30,19 @@ def normalise_bars(raw: DataFrame) -> DataFrame:
     )
 
 
-def resolve_current(rows: DataFrame, by_symbol: bool = True) -> DataFrame:
+def resolve_current(rows: DataFrame) -> DataFrame:
     """One winner per (symbol, ts) among normalised rows.
 
     The winner is the maximum of a struct whose first field is ``loaded_at``
     and whose later fields break ties; NULL sorts lowest in struct order.
     Because ``max`` is associative, the result does not depend on the order
-    or batching of the feed.
-
-    With ``by_symbol`` the rows are hash-partitioned by symbol before the
-    merge.  Every per-symbol window downstream then reuses that exchange,
-    and the sorted merge output already has the (symbol, ts) order the
-    windows need, so a strategy plus its backtest costs one exchange and one
-    sort.  Repeats are about 1% of the feed, so merging map-side first would
-    save little.  A symbol's rows are bounded by its trading days.  Without
-    ``by_symbol`` the merge shuffles on (symbol, ts), which suits joins on
-    that pair.
+    or batching of the feed, and it is combined map-side before the shuffle
+    on (symbol, ts): a symbol whose raw rows are mostly reloads of the same
+    days is collapsed before any exchange, and the shuffle spreads its days
+    over many tasks.  Per-symbol windows downstream shuffle the merged bars
+    (at most one row per symbol and trading day) once more, by symbol.
     """
     win = F.max(F.struct(*[F.col(c) for c in _WINNER_ORDER])).alias("w")
-    if by_symbol:
-        rows = rows.repartition("symbol")
     return rows.groupBy("symbol", "ts").agg(win).select(
         "symbol", "ts",
         *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS],
@@ -58,14 +51,14 @@ def resolve_current(rows: DataFrame, by_symbol: bool = True) -> DataFrame:
     )
 
 
-def current_bars(raw: DataFrame, by_symbol: bool = True) -> DataFrame:
+def current_bars(raw: DataFrame) -> DataFrame:
     """Current bars: the latest load per symbol and trading day, nothing repaired."""
-    return resolve_current(normalise_bars(raw), by_symbol)
+    return resolve_current(normalise_bars(raw))
 
 
-def read_current_bars(spark: SparkSession, data_dir: str, by_symbol: bool = True) -> DataFrame:
+def read_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars of the vendor feed stored in ``data_dir``."""
-    return current_bars(read_table(spark, data_dir, "bars"), by_symbol)
+    return current_bars(read_table(spark, data_dir, "bars"))
 
 
 def merge_bars(spark: SparkSession, store_path: str, raw_rows: DataFrame,

@@ -29,11 +29,10 @@ def latest_signals(feed: DataFrame) -> DataFrame:
 def current_signals(feed: DataFrame) -> DataFrame:
     """The winning signal per (strategy, symbol, ts), without the revision count.
 
-    Rows are hash-partitioned by symbol first, so the grouping and any
-    per-symbol window that follows share one exchange.
+    Revisions and repeats are combined map-side before the shuffle.
     """
     rows = feed.select("strategy", canonical_symbol("symbol").alias("symbol"), "ts",
-                       "signal", "published_at").repartition("symbol")
+                       "signal", "published_at")
     return (rows.groupBy("strategy", "symbol", "ts")
             .agg(F.max(F.struct("published_at", "signal")).alias("w"))
             .select("symbol", "ts", F.col("w.signal").alias("signal")))
