@@ -21,9 +21,10 @@ def _version_struct() -> F.Column:
 def resolve_orders(versions: DataFrame) -> DataFrame:
     """One current row per order from (possibly repeated) versions.
 
-    ``versions`` may already carry a ``versions`` column holding a set of
-    distinct version rows (as stored in the current-orders table); the
-    distinct rows are unioned so counts stay exact across merges.
+    Rows read back from the current-orders table carry ``version_rows``, the
+    distinct raw versions seen so far for the order (a few per order); new
+    log rows get their own.  Uniting the sets keeps ``versions`` exact
+    however the log is batched or replayed.
     """
     own = F.array(_raw_struct())
     if "version_rows" in versions.columns:

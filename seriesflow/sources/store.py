@@ -37,12 +37,6 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the table's file system."""
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def current_version(spark: SparkSession, path: str) -> int | None:
     """Number of the latest committed version, or None."""
     done = [v for v, ok in _versions(spark, path) if ok]
