@@ -61,11 +61,20 @@ def read_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "bars"))
 
 
+def bar_month(df: DataFrame) -> F.Column:
+    """Partition of the bar store: the calendar month of the trading day."""
+    return F.date_format(df["ts"], "yyyy-MM")
+
+
 def merge_bars(spark: SparkSession, store_path: str, raw_rows: DataFrame,
                version: int | None = None) -> DataFrame:
-    """Merge raw vendor rows into the bar store at ``store_path``."""
+    """Merge raw vendor rows into the bar store at ``store_path``.
+
+    The store is partitioned by month of ``ts``; a merge rewrites only the
+    months its rows fall in.
+    """
     return store.merge_into(spark, store_path, normalise_bars(raw_rows),
-                            resolve_current, version)
+                            resolve_current, version, partition_by=bar_month)
 
 
 def vendor_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,10 +48,10 @@ def latest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 
 
 def merge_derived(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
-                  version: int) -> DataFrame:
+                  version: int, partition_by=None) -> DataFrame:
     """Replace the rows of the given keys in a derived table with freshly computed ones."""
     tagged = rows.withColumn(VERSION, F.lit(version).cast("long"))
-    return store.merge_into(spark, path, tagged, latest_per_key(keys))
+    return store.merge_into(spark, path, tagged, latest_per_key(keys), partition_by=partition_by)
 
 
 def read_derived(spark: SparkSession, path: str) -> DataFrame | None:

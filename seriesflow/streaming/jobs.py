@@ -15,7 +15,7 @@ from seriesflow.functions import canonical_channel, month_end, utc_date
 from seriesflow.operators.sales import monthly_sales
 from seriesflow.plans.backtests import ma_history_stats
 from seriesflow.sources import store
-from seriesflow.sources.bars import merge_bars
+from seriesflow.sources.bars import bar_month, merge_bars
 from seriesflow.sources.orders import ORDER_COLUMNS, merge_orders
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.trades import (
@@ -26,6 +26,11 @@ from seriesflow.streaming.common import merge_derived, read_derived, run_until_c
 MICROS_PER_DAY = 86_400_000_000
 
 
+def print_month(df: DataFrame) -> F.Column:
+    """Partition of the print tables: the UTC month of the print (replays share it)."""
+    return F.date_format(utc_date(df["ts"]), "yyyy-MM")
+
+
 def bars_upsert_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Merge arriving vendor bars into the bar store; latest load wins per (symbol, ts)."""
     spark = stream.sparkSession
@@ -100,6 +105,8 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
     applied.  The rest are merged into a collapsed-print table (first
     received per trade_id); the touched trade_ids are re-validated into the
     quarantine table and the touched (symbol, day) bars are recomputed.
+    Print and bar tables are partitioned by month, so a batch reads and
+    rewrites only the months its prints fall in.
     ``reference_dir`` holds the venues and instruments reference tables.
     """
     spark = stream.sparkSession
@@ -118,16 +125,20 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
         marked = batch.withColumn("_late", late)
         too_late = marked.filter("_late").drop("_late")
         on_time = marked.filter(~F.col("_late")).drop("_late")
-        store.merge_into(s, late_path, too_late, collapse_replays)
-        prints = store.merge_into(s, prints_path, on_time, collapse_replays)
+        store.merge_into(s, late_path, too_late, collapse_replays, partition_by=print_month)
+        months = [r[0] for r in on_time.select(print_month(on_time)).distinct().collect()]
+        if not months:
+            return
+        store.merge_into(s, prints_path, on_time, collapse_replays, partition_by=print_month)
         version = store.current_version(s, prints_path)
+        in_months = store.read_partitions(s, prints_path, months)
         touched = on_time.select("trade_id").distinct()
-        current = classify_prints(prints.join(touched, "trade_id", "left_semi"), venues, instruments)
+        current = classify_prints(in_months.join(touched, "trade_id", "left_semi"), venues, instruments)
         flagged = current.select("trade_id", F.struct(*quarantine(current).columns).alias("q"), "reason")
         merge_derived(s, quarantine_path, flagged, ["trade_id"], version)
         keys = current.select("symbol", utc_date("ts").alias("ts")).distinct()
         day_keys = keys.select(F.col("symbol").alias("_symbol"), F.col("ts").alias("_day"))
-        valid = (valid_prints(classify_prints(prints, venues, instruments))
+        valid = (valid_prints(classify_prints(in_months, venues, instruments))
                  .withColumn("_d", utc_date("ts"))
                  .join(day_keys, (F.col("symbol") == F.col("_symbol")) & (F.col("_d") == F.col("_day")),
                        "left_semi")
@@ -135,7 +146,7 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
         bars = daily_bars(valid)
         rows = (keys.join(bars, ["symbol", "ts"], "left")
                 .withColumn("trade_count", F.coalesce("trade_count", F.lit(0).cast("long"))))
-        merge_derived(s, bars_path, rows, ["symbol", "ts"], version)
+        merge_derived(s, bars_path, rows, ["symbol", "ts"], version, partition_by=bar_month)
 
     run_until_caught_up(stream, process, f"{folder}/_checkpoint")
     bars = read_derived(spark, bars_path)

@@ -53,3 +53,18 @@ def test_order_versions_count_distinct_rows_across_batches(spark):
     merge_orders(spark, path, spark.createDataFrame(log[:1], schema))
     r = store.read_current(spark, path).first()
     assert (r.status, r.channel, int(r.amount), r.versions) == ("completed", "online", 12, 2)
+
+
+def test_merge_rewrites_only_the_touched_months(spark):
+    import os
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    merge_bars(spark, path, spark.createDataFrame(ROWS, SCHEMA))
+    late = [("AAA", dt.date(2023, 12, 29), 1.0, 2.0, 0.5, 1.4, 1.4, 7, dt.datetime(2024, 1, 4, 22))]
+    merge_bars(spark, path, spark.createDataFrame(late, SCHEMA))
+    def parts(version):
+        return sorted(n for n in os.listdir(f"{path}/{version}") if n.startswith("part="))
+    assert parts("v=000000000") == ["part=2024-01"]
+    assert parts("v=000000001") == ["part=2023-12"]
+    rows = store.read_current(spark, path).collect()
+    assert sorted(r.ts for r in rows) == [dt.date(2023, 12, 29), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
