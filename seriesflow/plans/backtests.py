@@ -286,14 +286,15 @@ def top_symbols_by_return(spark: SparkSession, data_dir: str, strategy_name: str
     """The ``k`` symbols with the highest return, ties broken by symbol.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a
-    merge of k rows per partition, so the ranking window runs over k rows.
+    merge of at most k rows per partition; the k winners (the report itself,
+    bounded by ``k``) are then numbered on the driver instead of through a
+    window without a partition key.
     """
-    from pyspark.sql import Window
-
     stats = backtest_stats_job(spark, data_dir, strategy_name, period, as_of)
-    top = stats.orderBy(F.col("return_pct").desc(), F.col("symbol").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("return_pct").desc(), F.col("symbol").asc()))
-    return top.select(rank.cast("int").alias("rank"), "symbol", "return_pct", "final_equity")
+    top = (stats.orderBy(F.col("return_pct").desc(), F.col("symbol").asc()).limit(k)
+           .select("symbol", "return_pct", "final_equity").collect())
+    rows = [(i + 1, r.symbol, r.return_pct, r.final_equity) for i, r in enumerate(top)]
+    return spark.createDataFrame(rows, "rank int, symbol string, return_pct double, final_equity double")
 
 
 def cross_symbol_equity(spark: SparkSession, data_dir: str, strategy_name: str = "moving_average",
