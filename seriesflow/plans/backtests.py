@@ -71,14 +71,20 @@ def strategy_curve(cleaned: DataFrame, strategy_name, capital: float = CAPITAL,
 
 def run_strategy_backtest_on(bars: DataFrame, strategy_name: str = "moving_average",
                              period: str = "1y", as_of: dt.date | None = None,
-                             capital: float = CAPITAL) -> tuple[DataFrame, DataFrame]:
+                             capital: float = CAPITAL,
+                             fail_if_empty: bool = False) -> tuple[DataFrame, DataFrame]:
     """Equity curves and the usable-series report for bars of any source.
 
     Returns ``(curve, report)``; the curve has one row per remaining symbol
-    and ts with close, signal and equity.
+    and ts with close, signal and equity.  Symbols emptied by cleaning simply
+    have no curve rows (the report flags them); ``fail_if_empty`` instead
+    raises when cleaning leaves no rows at all, which costs one extra job.
     """
     in_p = period_bars(resolve_close(bars), period, as_of)
-    curve = strategy_curve(clean_for_backtest(in_p), strategy_name, capital)
+    cleaned = clean_for_backtest(in_p)
+    if fail_if_empty and cleaned.isEmpty():
+        raise ValueError("no bars are left after cleaning; try another symbol set or period")
+    curve = strategy_curve(cleaned, strategy_name, capital)
     return curve.select(*CURVE_COLUMNS), usable_series(in_p)
 
 

@@ -77,3 +77,14 @@ def test_ma_stats_ignore_other_symbols_and_order(spark, sf001):
         bars.filter(F.col("symbol") == one).filter("close IS NOT NULL")))), ["symbol"])
     everything = rows(backtests.ma_backtest_stats(spark, sf001), ["symbol"])
     assert everything[(one,)] == alone[(one,)]
+
+
+def test_empty_input_is_reported_or_refused(spark, sf001):
+    from seriesflow.sources.bars import read_current_bars
+
+    bars = read_current_bars(spark, sf001).filter("close < 0")
+    curve, report = backtests.run_strategy_backtest_on(bars)
+    assert curve.count() == 0
+    with pytest.raises(ValueError, match="no bars"):
+        backtests.run_strategy_backtest_on(bars, fail_if_empty=True)
+    assert report.filter("usable").count() == 0
