@@ -421,3 +421,108 @@ SELECT symbol, ts, position, daily_return,
                               THEN 1 + position * daily_return END)
                  OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS equity
 FROM j"""
+
+
+# Building blocks for the side-by-side jobs' reference SQL.  Each takes a
+# source CTE with (keys, ts, close) and names a CTE with (keys, ts, close, signal)
+# or, for equity, (keys, ts, close, signal, equity).
+def _over(key: str, frame: str = "") -> str:
+    return f"OVER (PARTITION BY {key} ORDER BY ts {frame})"
+
+
+def moving_average_sql(src: str, name: str, key: str = "symbol", short: int = 20, long: int = 50) -> str:
+    s_frame = f"ROWS BETWEEN {short - 1} PRECEDING AND CURRENT ROW"
+    l_frame = f"ROWS BETWEEN {long - 1} PRECEDING AND CURRENT ROW"
+    return f"""{name} AS (
+  SELECT {key}, ts, close, CASE WHEN s > l + 1e-9 THEN 1 WHEN s < l - 1e-9 THEN -1 ELSE 0 END AS signal
+  FROM (SELECT {key}, ts, close, avg(close) {_over(key, s_frame)} AS s,
+               avg(close) {_over(key, l_frame)} AS l FROM {src}) x)"""
+
+
+def _bollinger_sql(src: str, name: str, key: str = "symbol") -> str:
+    frame = "ROWS BETWEEN 19 PRECEDING AND CURRENT ROW"
+    return f"""{name} AS (
+  SELECT {key}, ts, close, CASE WHEN close > u + 1e-9 THEN -1 WHEN close < lo - 1e-9 THEN 1 ELSE 0 END AS signal
+  FROM (SELECT {key}, ts, close,
+               avg(close) {_over(key, frame)} + 2 * stddev_samp(close) {_over(key, frame)} AS u,
+               avg(close) {_over(key, frame)} - 2 * stddev_samp(close) {_over(key, frame)} AS lo
+        FROM {src}) x)"""
+
+
+def _rsi_sql(src: str, name: str, key: str = "symbol") -> str:
+    frame = "ROWS BETWEEN 13 PRECEDING AND CURRENT ROW"
+    return f"""{name} AS (
+  SELECT {key}, ts, close, CASE WHEN rsi > 70 + 1e-9 THEN -1 WHEN rsi < 30 - 1e-9 THEN 1 ELSE 0 END AS signal
+  FROM (SELECT {key}, ts, close, 100 - 100 / (1 + ag / (al + 1e-10)) AS rsi
+        FROM (SELECT {key}, ts, close,
+                     avg(CASE WHEN d > 0 THEN d ELSE 0 END) {_over(key, frame)} AS ag,
+                     avg(CASE WHEN d < 0 THEN -d ELSE 0 END) {_over(key, frame)} AS al
+              FROM (SELECT {key}, ts, close, close - lag(close) {_over(key)} AS d FROM {src}) a) b) c)"""
+
+
+def _equity_sql(sig: str, name: str, key: str = "symbol") -> str:
+    return f"""{name} AS (
+  SELECT {key}, ts, close, signal,
+         10000 * product(1 + position * r) {_over(key, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")}
+           AS equity
+  FROM (SELECT {key}, ts, close, signal, CAST(coalesce(lag(signal) {_over(key)}, 0) AS DOUBLE) AS position,
+               coalesce(close / nullif(lag(close) {_over(key)}, 0) - 1, 0) AS r FROM {sig}) x)"""
+
+
+def cleaned_sql(name: str, months: int, price: str = "close") -> str:
+    checks = " AND ".join(f"{c} IS NOT NULL" for c in ("open", "high", "low", price, "volume")
+                          + (("adj_close",) if price == "close" else ()))
+    return f"""{name} AS (
+  SELECT symbol, ts, {price} AS close FROM current_bars, bounds
+  WHERE ts > CAST(as_of - INTERVAL {months} MONTH AS DATE) AND ts <= as_of AND {checks})"""
+
+
+BARS_AND_BOUNDS_SQL = f"""current_bars AS ({CURRENT_BARS_SQL}),
+bounds AS (SELECT max(ts) AS as_of FROM bars)"""
+
+SIGNAL_AGREEMENT_SQL = f"""
+WITH {BARS_AND_BOUNDS_SQL}, {cleaned_sql("cleaned", 12)},
+{moving_average_sql("cleaned", "ma")}, {_bollinger_sql("cleaned", "bb")}, {_rsi_sql("cleaned", "rs")}
+SELECT m.symbol, m.ts, m.signal AS ma_signal, b.signal AS bollinger_signal, r.signal AS rsi_signal,
+       CASE WHEN m.signal = b.signal AND b.signal = r.signal THEN 3
+            WHEN m.signal = b.signal OR b.signal = r.signal OR m.signal = r.signal THEN 2
+            ELSE 1 END AS agree
+FROM ma m JOIN bb b ON m.symbol = b.symbol AND m.ts = b.ts JOIN rs r ON m.symbol = r.symbol AND m.ts = r.ts"""
+
+_RETURN_SQL = "round_even((arg_max(equity, ts) - 10000) / 10000 * 100, 2)"
+
+STRATEGY_COMPARISON_SQL = f"""
+WITH {BARS_AND_BOUNDS_SQL}, {cleaned_sql("cleaned", 12)},
+{moving_average_sql("cleaned", "ma")}, {_bollinger_sql("cleaned", "bb")}, {_rsi_sql("cleaned", "rs")},
+{_equity_sql("ma", "ma_eq")}, {_equity_sql("bb", "bb_eq")}, {_equity_sql("rs", "rs_eq")},
+ret AS (SELECT m.symbol, m.ma_return, b.bollinger_return, r.rsi_return
+        FROM (SELECT symbol, {_RETURN_SQL} AS ma_return FROM ma_eq GROUP BY symbol) m
+        JOIN (SELECT symbol, {_RETURN_SQL} AS bollinger_return FROM bb_eq GROUP BY symbol) b USING (symbol)
+        JOIN (SELECT symbol, {_RETURN_SQL} AS rsi_return FROM rs_eq GROUP BY symbol) r USING (symbol))
+SELECT symbol, ma_return, bollinger_return, rsi_return,
+       CASE WHEN ma_return >= greatest(bollinger_return, rsi_return) THEN 'moving_average'
+            WHEN bollinger_return >= rsi_return THEN 'bollinger' ELSE 'rsi' END AS best
+FROM ret"""
+
+MULTI_PERIOD_BACKTEST_SQL = f"""
+WITH {BARS_AND_BOUNDS_SQL},
+{", ".join(cleaned_sql("c_" + p, m) for p, m in PERIOD_MONTHS.items())},
+tagged AS ({" UNION ALL ".join(f"SELECT symbol, '{p}' AS period, ts, close FROM c_{p}" for p in PERIOD_MONTHS)}),
+{moving_average_sql("tagged", "ma", "symbol, period")}, {_equity_sql("ma", "curve", "symbol, period")}
+SELECT symbol, period,
+       round_even(arg_max(equity, ts), 2) AS final_equity,
+       round_even(arg_max(equity, ts) - 10000, 2) AS net_profit,
+       {_RETURN_SQL} AS return_pct,
+       round_even(max(equity), 2) AS max_equity,
+       round_even(min(equity), 2) AS min_equity
+FROM curve GROUP BY symbol, period"""
+
+PARAMETER_GRID_BACKTEST_SQL = f"""
+WITH {BARS_AND_BOUNDS_SQL}, {cleaned_sql("cleaned", 60)},
+{", ".join(moving_average_sql("cleaned", f"ma_{s}_{l}", short=s, long=l) + ", " + _equity_sql(f"ma_{s}_{l}", f"eq_{s}_{l}")
+           for s in (5, 10, 20) for l in (50, 100, 200))}
+{" UNION ALL ".join(
+    f"SELECT symbol, {s} AS short_window, {l} AS long_window, arg_max(equity, ts) AS final_equity, "
+    f"(arg_max(equity, ts) - 10000) / 10000 * 100 AS return_pct, max(equity) AS max_equity, "
+    f"min(equity) AS min_equity FROM eq_{s}_{l} GROUP BY symbol"
+    for s in (5, 10, 20) for l in (50, 100, 200))}"""

@@ -48,11 +48,18 @@ CASES = {
     "trade_bars_ma_stats": (backtests.trade_bars_ma_stats, backtests.TRADE_BARS_MA_STATS_SQL, ["symbol"]),
     "external_signal_backtest": (backtests.external_signal_backtest, backtests.EXTERNAL_SIGNAL_BACKTEST_SQL,
                                  ["symbol", "ts"]),
+    "signal_agreement": (backtests.signal_agreement, backtests.SIGNAL_AGREEMENT_SQL, ["symbol", "ts"]),
+    "strategy_comparison": (backtests.strategy_comparison, backtests.STRATEGY_COMPARISON_SQL, ["symbol"]),
+    "multi_period_backtest": (backtests.multi_period_backtest, backtests.MULTI_PERIOD_BACKTEST_SQL,
+                              ["symbol", "period"]),
+    "parameter_grid_backtest": (backtests.parameter_grid_backtest, backtests.PARAMETER_GRID_BACKTEST_SQL,
+                                ["symbol", "short_window", "long_window"]),
     "next_close_features": (predictions.next_close_features, predictions.NEXT_CLOSE_FEATURES_SQL, ["symbol", "ts"]),
     "naive_next_close_rmse": (predictions.naive_next_close_rmse, predictions.NAIVE_NEXT_CLOSE_RMSE_SQL, ["symbol"]),
 }
 # Rounded money may differ by one cent on an exact half.
-CENT = {"ma_backtest_stats", "backtest_stats", "top_symbols_by_return", "trade_bars_ma_stats"}
+CENT = {"ma_backtest_stats", "backtest_stats", "top_symbols_by_return", "trade_bars_ma_stats",
+        "strategy_comparison", "multi_period_backtest"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
