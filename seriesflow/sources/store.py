@@ -86,6 +86,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(*[current[p] for p in sorted(current)])
 
 
+def partitions(spark: SparkSession, path: str) -> list[str]:
+    """Partition values of a partitioned table, in sorted order."""
+    current = _current_paths(spark, path)
+    return sorted(current) if isinstance(current, dict) else []
+
+
 def read_partitions(spark: SparkSession, path: str, parts) -> DataFrame | None:
     """Current rows of the given partitions of a partitioned table only."""
     current = _current_paths(spark, path)

@@ -1,4 +1,4 @@
-"""The streaming jobs: bar store, order state, monthly sales, trade bars, equity.
+"""The streaming jobs: bar store, order state, monthly sales and trade bars.
 
 Each ``*_stream`` function takes a streaming DataFrame of raw feed rows and a
 folder for its tables and checkpoint, runs until the available input is
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import canonical_channel, month_end, utc_date
 from seriesflow.operators.sales import monthly_sales
-from seriesflow.plans.backtests import ma_history_stats
 from seriesflow.sources import store
 from seriesflow.sources.bars import bar_month, merge_bars
 from seriesflow.sources.orders import ORDER_COLUMNS, merge_orders
@@ -169,21 +168,11 @@ def stream_quarantine(spark, folder: str) -> DataFrame:
 def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Keep each symbol's 20/50 moving-average backtest current as bars arrive.
 
-    Bars are merged into the bar store; every symbol touched by the batch
-    (including late and restated bars) has its signals, equity and statistics
-    recomputed from its stored history, and its rows in the statistics table
-    are replaced.
+    See :mod:`seriesflow.streaming.equity`: a batch recomputes signals and
+    equity only from each symbol's earliest touched day, compounding from the
+    stored curve, so late and restated bars are applied without replaying the
+    whole history.
     """
-    spark = stream.sparkSession
-    bars_path, stats_path = f"{folder}/bar_store", f"{folder}/statistics"
+    from seriesflow.streaming.equity import equity_stream as run
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        bars = merge_bars(s, bars_path, batch)
-        version = store.current_version(s, bars_path)
-        touched = batch.select(F.upper(F.trim("symbol")).alias("symbol")).distinct()
-        stats = ma_history_stats(bars.join(touched, "symbol", "left_semi"))
-        merge_derived(s, stats_path, stats, ["symbol"], version)
-
-    run_until_caught_up(stream, process, f"{folder}/_checkpoint")
-    return read_derived(spark, stats_path)
+    return run(stream, folder)
