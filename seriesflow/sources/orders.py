@@ -80,16 +80,30 @@ def read_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_orders(read_table(spark, data_dir, "sales_orders"))
 
 
+# Orders per partition of the current-orders table, by order id.
+ORDER_BLOCK = 1_000_000
+
+
+def order_block(df: DataFrame) -> F.Column:
+    """Partition of the current-orders table: a block of consecutive order ids.
+
+    Every version of an order shares its id, so an order never moves between
+    partitions; when ids grow with time, a batch of recent changes falls into
+    a few blocks and the merge rewrites only those.
+    """
+    return F.floor(df["order_id"] / F.lit(ORDER_BLOCK)).cast("long").cast("string")
+
+
 def merge_orders(spark: SparkSession, store_path: str, log_rows: DataFrame,
                  version: int | None = None) -> DataFrame:
     """Merge change-log rows into the current-orders table at ``store_path``.
 
     The stored table keeps each order's distinct version rows (one small
     array per order) so that ``versions`` stays exact however the log is
-    batched.
+    batched.  Only the order-id blocks the new rows fall in are rewritten.
     """
     return store.merge_into(spark, store_path, log_rows.select(*ORDER_COLUMNS),
-                            resolve_orders, version)
+                            resolve_orders, version, partition_by=order_block)
 
 
 def sales_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
