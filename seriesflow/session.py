@@ -57,14 +57,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``seriesflow`` importable in Python workers (once per SparkContext).
 
     Grouped-map steps (forecast fits, boosted trees) run library functions in
-    Python workers.  When the package is not installed on the executors, a
-    zip of it is added with ``addPyFile``; Spark then distributes it with the
-    tasks.
+    Python workers.  A zip of the package is built once on the driver and
+    added with ``addPyFile``; Spark then distributes it with the tasks.  On a
+    cluster where the package is installed on every executor (or passed with
+    ``--py-files``), set ``seriesflow.ship_package`` to ``false`` to skip this.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
+    if spark.conf.get("seriesflow.ship_package", "true").lower() == "false":
+        return
     if getattr(sc, "_seriesflow_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
