@@ -60,9 +60,12 @@ def _parts(spark: SparkSession, version_path: str) -> list[str]:
     return [m.group(1) for m in map(_PART.match, names) if m]
 
 
-def _current_paths(spark: SparkSession, path: str) -> dict[str, str] | str | None:
-    """Folders holding the current rows: per partition, or one whole-table folder."""
-    committed = [v for v, ok in _versions(spark, path) if ok]
+def _current_paths(spark: SparkSession, path: str, upto: int | None = None) -> dict[str, str] | str | None:
+    """Folders holding the current rows: per partition, or one whole-table folder.
+
+    With ``upto`` the table is read as it was after that version's commit.
+    """
+    committed = [v for v, ok in _versions(spark, path) if ok and (upto is None or v <= upto)]
     if not committed:
         return None
     newest = f"{path}/v={committed[-1]:09d}"
@@ -92,9 +95,9 @@ def partitions(spark: SparkSession, path: str) -> list[str]:
     return sorted(current) if isinstance(current, dict) else []
 
 
-def read_partitions(spark: SparkSession, path: str, parts) -> DataFrame | None:
-    """Current rows of the given partitions of a partitioned table only."""
-    current = _current_paths(spark, path)
+def read_partitions(spark: SparkSession, path: str, parts, upto: int | None = None) -> DataFrame | None:
+    """Rows of the given partitions of a partitioned table only (as of ``upto``, if given)."""
+    current = _current_paths(spark, path, upto)
     if not isinstance(current, dict):
         return None
     paths = [current[str(p)] for p in sorted(parts) if str(p) in current]

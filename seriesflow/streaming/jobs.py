@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions import canonical_channel, month_end, utc_date
-from seriesflow.operators.sales import monthly_sales
 from seriesflow.sources import store
 from seriesflow.sources.bars import bar_month, merge_bars
-from seriesflow.sources.orders import ORDER_COLUMNS, merge_orders
+from seriesflow.sources.orders import ORDER_COLUMNS, merge_orders, order_block
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.trades import (
     classify_prints, collapse_replays, daily_bars, quarantine, valid_prints,
 )
-from seriesflow.streaming.common import merge_derived, read_derived, run_until_caught_up
+from seriesflow.streaming.common import VERSION, merge_derived, read_derived, run_until_caught_up
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -54,43 +53,69 @@ def order_state_stream(stream: DataFrame, folder: str) -> DataFrame:
     return store.read_current(spark, path).select(*ORDER_COLUMNS, "versions")
 
 
-def sales_monthly_stream(stream: DataFrame, folder: str) -> DataFrame:
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
+    """Signed contributions of counted orders to (channel, month) sales."""
+    counted = orders.filter((F.col("status") == "completed") & F.col("amount").isNotNull()
+                            & F.col("channel").isNotNull())
+    amount = F.col("amount") if sign > 0 else F.negate("amount")
+    return counted.select("channel", month_end(utc_date("order_ts")).alias("ds"),
+                          amount.alias("amount"), F.lit(sign).cast("long").alias("n"))
+
+
+def sales_monthly_stream(stream: DataFrame, folder: str, checkpoint: str | None = None) -> DataFrame:
     """Keep monthly sales per channel current, retracting superseded order versions.
 
-    After each batch is merged into the order table, every (channel, month)
-    to which any counted version (completed, with an amount) of a touched
-    order ever belonged is recomputed from the current orders.  A month
-    whose sales were all retracted keeps a row with zero sales and zero
-    orders; the result does not depend on how the log is batched.
+    Each batch is merged into the order table (partitioned by order-id
+    block).  For the orders it touches, their counted contribution before the
+    batch is subtracted and their contribution after it added, as a delta per
+    (channel, month).  "Before" is the order table as of the version the
+    monthly table last reflected, so a batch replayed after a crash adds
+    nothing twice.  Only the touched blocks and the small monthly table are
+    read.  A month whose sales were all retracted keeps a row with zero sales
+    and zero orders, as does any month a counted version of a touched order
+    ever fell in.
     """
     spark = stream.sparkSession
     orders_path, monthly_path = f"{folder}/current_orders", f"{folder}/monthly_sales"
+    keys = ["channel", "ds"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        touched = batch.select("order_id").distinct()
-        orders = merge_orders(s, orders_path, batch)
+        blocks = [r[0] for r in batch.select(order_block(batch)).distinct().collect()]
+        if not blocks:
+            return
+        monthly = store.read_current(s, monthly_path)
+        reflected = None if monthly is None else monthly.agg(F.max(VERSION)).first()[0]
+        merge_orders(s, orders_path, batch)
         version = store.current_version(s, orders_path)
-        keys = (orders.join(touched, "order_id", "left_semi")
-                .select(F.explode("version_rows").alias("v"))
+        touched = batch.select("order_id").distinct()
+        after = store.read_partitions(s, orders_path, blocks).join(touched, "order_id", "left_semi")
+        contributions = _counted(after, 1)
+        if reflected is not None:
+            before = store.read_partitions(s, orders_path, blocks, upto=reflected)
+            if before is not None:
+                contributions = contributions.unionByName(
+                    _counted(before.join(touched, "order_id", "left_semi"), -1))
+        deltas = contributions.groupBy(*keys).agg(F.sum("amount").alias("dy"), F.sum("n").alias("dn"))
+        ever = (after.select(F.explode("version_rows").alias("v"))
                 .filter((F.col("v.status") == "completed") & F.col("v.amount").isNotNull())
                 .select(canonical_channel("v.channel").alias("channel"),
                         month_end(utc_date("v.order_ts")).alias("ds"))
-                .filter(F.col("channel").isNotNull())
-                .distinct())
-        month_keys = keys.select(F.col("channel").alias("_channel"), F.col("ds").alias("_ds"))
-        affected = (orders.withColumn("_month", month_end(utc_date("order_ts")))
-                    .join(month_keys, (F.col("channel") == F.col("_channel"))
-                          & (F.col("_month") == F.col("_ds")), "left_semi")
-                    .drop("_month"))
-        sums = monthly_sales(affected)
-        rows = (keys.join(sums, ["channel", "ds"], "left")
-                .select("channel", "ds",
-                        F.coalesce("y", F.lit(0).cast("decimal(22,2)")).alias("y"),
-                        F.coalesce("orders", F.lit(0).cast("long")).alias("orders")))
-        merge_derived(s, monthly_path, rows, ["channel", "ds"], version)
-
-    run_until_caught_up(stream, process, f"{folder}/_checkpoint")
+                .filter(F.col("channel").isNotNull()))
+        rows = ever.unionByName(deltas.select(*keys)).distinct().join(deltas, keys, "left")
+        zero = F.lit(0).cast("decimal(22,2)")
+        if monthly is not None:
+            rows = rows.join(monthly.select(*keys, F.col("y").alias("y0"), F.col("orders").alias("n0")),
+                             keys, "left")
+        else:
+            rows = rows.withColumns({"y0": zero, "n0": F.lit(0).cast("long")})
+        rows = rows.select(
+            *keys,
+            (F.coalesce("y0", zero) + F.coalesce("dy", zero)).cast("decimal(22,2)").alias("y"),
+            (F.coalesce("n0", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("orders"))
+        merge_derived(s, monthly_path, rows, keys, version)
+
+    run_until_caught_up(stream, process, checkpoint or f"{folder}/_checkpoint")
     return read_derived(spark, monthly_path)
 
 
