@@ -29,6 +29,10 @@ def print_month(df: DataFrame) -> F.Column:
     return F.date_format(utc_date(df["ts"]), "yyyy-MM")
 
 
+def _quarantine_month(df: DataFrame) -> F.Column:
+    return F.date_format(utc_date(df["q"]["ts"]), "yyyy-MM")
+
+
 def bars_upsert_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Merge arriving vendor bars into the bar store; latest load wins per (symbol, ts)."""
     spark = stream.sparkSession
@@ -129,8 +133,8 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
     applied.  The rest are merged into a collapsed-print table (first
     received per trade_id); the touched trade_ids are re-validated into the
     quarantine table and the touched (symbol, day) bars are recomputed.
-    Print and bar tables are partitioned by month, so a batch reads and
-    rewrites only the months its prints fall in.
+    Print, quarantine and bar tables are partitioned by month, so a batch
+    reads and rewrites only the months its prints fall in.
     ``reference_dir`` holds the venues and instruments reference tables.
     """
     spark = stream.sparkSession
@@ -159,7 +163,7 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
         touched = on_time.select("trade_id").distinct()
         current = classify_prints(in_months.join(touched, "trade_id", "left_semi"), venues, instruments)
         flagged = current.select("trade_id", F.struct(*quarantine(current).columns).alias("q"), "reason")
-        merge_derived(s, quarantine_path, flagged, ["trade_id"], version)
+        merge_derived(s, quarantine_path, flagged, ["trade_id"], version, partition_by=_quarantine_month)
         keys = current.select("symbol", utc_date("ts").alias("ts")).distinct()
         day_keys = keys.select(F.col("symbol").alias("_symbol"), F.col("ts").alias("_day"))
         valid = (valid_prints(classify_prints(in_months, venues, instruments))
