@@ -68,3 +68,33 @@ def test_merge_rewrites_only_the_touched_months(spark):
     assert parts("v=000000001") == ["part=2023-12"]
     rows = store.read_current(spark, path).collect()
     assert sorted(r.ts for r in rows) == [dt.date(2023, 12, 29), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+
+
+def test_reading_a_partitioned_table_as_of_an_older_version(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    merge_bars(spark, path, spark.createDataFrame(ROWS[:2], SCHEMA))
+    merge_bars(spark, path, spark.createDataFrame(ROWS[2:3], SCHEMA))
+    then = store.read_partitions(spark, path, ["2024-01"], upto=0).collect()
+    now = store.read_partitions(spark, path, ["2024-01"]).collect()
+    assert [r.close for r in then] == [1.5]
+    assert [r.close for r in now] == [1.6]
+    assert store.partitions(spark, path) == ["2024-01"]
+
+
+def test_lookup_tables_are_broadcast_only_under_the_bound(spark):
+    from seriesflow.functions import checked_broadcast
+
+    keys = spark.range(10).withColumnRenamed("id", "k")
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    with_hint = facts.join(checked_broadcast(keys, max_rows=100), "k")
+    without = facts.join(checked_broadcast(keys, max_rows=5), "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(with_hint)
+        assert "BroadcastHashJoin" not in plan(without)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
