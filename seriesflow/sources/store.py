@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 _VERSION = re.compile(r"^v=(\d+)$")
 _PART = re.compile(r"^part=(.+)$")
 PART = "part"
+_COMPLETE = "_COMPLETE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,11 +72,16 @@ def _current_paths(spark: SparkSession, path: str, upto: int | None = None) -> d
     newest = f"{path}/v={committed[-1]:09d}"
     if not _parts(spark, newest):
         return newest
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
     latest: dict[str, str] = {}
-    for v in committed:
+    for v in reversed(committed):
         folder = f"{path}/v={v:09d}"
         for part in _parts(spark, folder):
-            latest[part] = f"{folder}/{PART}={part}"
+            latest.setdefault(part, f"{folder}/{PART}={part}")
+        # A compacted version holds every partition: older versions are not needed.
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{_COMPLETE}")):
+            break
     return latest
 
 
@@ -128,6 +134,20 @@ def commit(df: DataFrame, path: str, version: int | None = None,
     return target
 
 
+def compact(spark: SparkSession, path: str, partition_by: Callable[[DataFrame], Column]) -> str:
+    """Write every current partition of a partitioned table as one new, complete version.
+
+    Readers stop at the newest complete version, so listing cost no longer
+    grows with the number of merges since then.  Nothing is deleted; older
+    versions simply stop being read.
+    """
+    current = read_current(spark, path)
+    target = commit(current.withColumn(PART, partition_by(current)), path, partition_column=PART)
+    fs, _ = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{_COMPLETE}")).close()
+    return target
+
+
 def merge_into(
     spark: SparkSession,
     path: str,

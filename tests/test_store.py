@@ -98,3 +98,18 @@ def test_lookup_tables_are_broadcast_only_under_the_bound(spark):
         assert "BroadcastHashJoin" not in plan(without)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_compaction_keeps_rows_and_bounds_listing(spark):
+    from seriesflow.sources.bars import bar_month
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    for row in ROWS:
+        merge_bars(spark, path, spark.createDataFrame([row], SCHEMA))
+    before = current(store.read_current(spark, path))
+    target = store.compact(spark, path, bar_month)
+    assert current(store.read_current(spark, path)) == before
+    assert set(store._current_paths(spark, path).values()) == {f"{target}/part=2024-01"}
+    late = [("AAA", dt.date(2023, 12, 29), 1.0, 2.0, 0.5, 1.4, 1.4, 7, dt.datetime(2024, 1, 4, 22))]
+    merge_bars(spark, path, spark.createDataFrame(late, SCHEMA))
+    assert len(store.read_current(spark, path).collect()) == len(before) + 1
