@@ -58,3 +58,14 @@ def read_derived(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest version of a derived table without its version column, or None before the first commit."""
     current = store.read_current(spark, path)
     return None if current is None else current.drop(VERSION)
+
+
+# Micro-batches between compactions of a stream's partitioned tables.
+COMPACT_EVERY = 100
+
+
+def maybe_compact(spark: SparkSession, path: str, partition_by, batch_id: int,
+                  every: int = COMPACT_EVERY) -> None:
+    """Compact a partitioned table every ``every`` batches, bounding what readers list."""
+    if every > 0 and batch_id > 0 and batch_id % every == 0:
+        store.compact(spark, path, partition_by)

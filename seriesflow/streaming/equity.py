@@ -33,7 +33,7 @@ from seriesflow.operators.strategies import apply_stages, moving_average_columns
 from seriesflow.operators.windows import so_far
 from seriesflow.sources import store
 from seriesflow.sources.bars import bar_month, merge_bars, normalise_bars
-from seriesflow.streaming.common import merge_derived, read_derived, run_until_caught_up
+from seriesflow.streaming.common import maybe_compact, merge_derived, read_derived, run_until_caught_up
 
 SHORT, LONG = 20, 50
 WARMUP_MONTHS = 4
@@ -120,6 +120,7 @@ def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
         if earliest is None:
             return
         merge_bars(s, bars_path, batch)
+        maybe_compact(s, bars_path, bar_month, batch_id)
         version = store.current_version(s, bars_path)
         slice_start = _month_start(earliest, WARMUP_MONTHS)
         months = [m for m in store.partitions(s, bars_path) if m >= slice_start.strftime("%Y-%m")]

@@ -19,7 +19,9 @@ from seriesflow.sources.tables import read_table
 from seriesflow.sources.trades import (
     classify_prints, collapse_replays, daily_bars, quarantine, valid_prints,
 )
-from seriesflow.streaming.common import VERSION, merge_derived, read_derived, run_until_caught_up
+from seriesflow.streaming.common import (
+    VERSION, maybe_compact, merge_derived, read_derived, run_until_caught_up,
+)
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -40,6 +42,7 @@ def bars_upsert_stream(stream: DataFrame, folder: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         merge_bars(batch.sparkSession, path, batch)
+        maybe_compact(batch.sparkSession, path, bar_month, batch_id)
 
     run_until_caught_up(stream, process, f"{folder}/_checkpoint")
     return store.read_current(spark, path)
@@ -158,6 +161,7 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
         if not months:
             return
         store.merge_into(s, prints_path, on_time, collapse_replays, partition_by=print_month)
+        maybe_compact(s, prints_path, print_month, batch_id)
         version = store.current_version(s, prints_path)
         in_months = store.read_partitions(s, prints_path, months)
         touched = on_time.select("trade_id").distinct()
