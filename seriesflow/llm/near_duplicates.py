@@ -30,7 +30,7 @@ OVER, UNDER = 75, 100
 
 #: Counters that shingles share to estimate how common they are; a fixed size,
 #: whatever the corpus.
-COUNTERS_LOG2 = 18
+COUNTERS_LOG2 = 22
 
 LIST_ENTRY = "key long, set_id long, hub long, size int, place int"
 
@@ -66,7 +66,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents' shingles fall on each counter, over the whole corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTERS_LOG2, dtype=np.int64)
+        counts = np.zeros(1 << COUNTERS_LOG2, dtype=np.int32)
         for batch in batches:
             for own in _sets(batch, words):
                 counts[_slots(own)] += 1
@@ -76,7 +76,9 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
             )
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zstandard.decompress(c), dtype=np.int64) for c in table["counts"].to_pylist())
+        total = np.zeros((1 << COUNTERS_LOG2) // 64, dtype=np.int64)
+        for counts in table["counts"].to_pylist():
+            total += np.frombuffer(zstandard.decompress(counts), dtype=np.int32)
         return pa.table({"part": table["part"][:1], "counts": [total.tobytes()]})
 
     rows = docs.select("text").mapInArrow(run, "part long, counts binary")
