@@ -168,25 +168,34 @@ class Levels:
         return np.unique(np.concatenate(found))
 
 
-def _marks(repeated: np.ndarray, still_open: np.ndarray) -> pa.Table:
-    both = np.concatenate([repeated, still_open])
-    opened = np.arange(len(both)) >= len(repeated)
-    return pa.table({"row": both["row"], "span": both["span"].view(np.int64), "open": opened})
+def _marked(repeated: np.ndarray, still_open: np.ndarray) -> np.ndarray:
+    """Both kinds of marks together; ``many`` now says which are open."""
+    marks = np.concatenate([repeated, still_open])
+    marks["many"] = np.arange(len(marks)) >= len(repeated)
+    return marks
 
 
 def match_part(table: pa.Table) -> pa.Table:
-    """Merge the arrays of one part and mark what is repeated or still open."""
-    levels = Levels()
-    for blob in table["entries"].to_pylist():
-        levels.add(np.frombuffer(blob, dtype=ENTRY))
-    entries = levels.shared()
-    head = _heads(entries["key"], entries["span"])
-    group, key = np.cumsum(head) - 1, np.cumsum(_heads(entries["key"])) - 1
-    if not len(entries):
-        return _marks(entries, entries)
-    repeated = np.bincount(group, 1.0 + entries["many"])[group] > 1
-    several = np.bincount(key[head])[key] > 1
-    return _marks(entries[repeated & ~entries["many"]], entries[head & several])
+    """Merge the arrays of one part and mark what is repeated or still open.
+
+    Marks that the tasks made themselves are passed on.
+    """
+    levels, marks = Levels(), [np.empty(0, dtype=ENTRY)]
+    for blob, settled in zip(table["entries"].to_pylist(), table["settled"].to_pylist(), strict=True):
+        entries = np.frombuffer(zstandard.decompress(blob), dtype=ENTRY)
+        if settled:
+            marks.append(entries)
+        else:
+            levels.add(entries)
+    entries = levels.shared() if levels.levels else marks[0]
+    if len(entries):
+        head = _heads(entries["key"], entries["span"])
+        group, key = np.cumsum(head) - 1, np.cumsum(_heads(entries["key"])) - 1
+        repeated = np.bincount(group, 1.0 + entries["many"])[group] > 1
+        several = np.bincount(key[head])[key] > 1
+        marks.append(_marked(entries[repeated & ~entries["many"]], entries[head & several]))
+    found = np.concatenate(marks)
+    return pa.table({"row": found["row"], "span": found["span"].view(np.int64), "open": found["many"]})
 
 
 def find_matches(texts: DataFrame, source: Callable, parts: int) -> DataFrame:
@@ -199,23 +208,24 @@ def find_matches(texts: DataFrame, source: Callable, parts: int) -> DataFrame:
         held: list[np.ndarray] = []
 
         def deal() -> Iterator[pa.RecordBatch]:
-            exchanged, repeated, still_open = settle_locally(np.concatenate(held)) if held else [np.empty(0, ENTRY)] * 3
+            if not held:
+                return
+            exchanged, repeated, still_open = settle_locally(np.concatenate(held))
             held.clear()
-            part = (exchanged["key"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            blobs = [(p, exchanged[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            local = _marks(repeated, still_open)
-            nothing = pa.nulls(len(blobs))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p for p, _ in blobs], pa.int32()), pa.array([b for _, b in blobs], pa.binary()),
-                 nothing.cast(pa.int64()), nothing.cast(pa.int64()), nothing.cast(pa.bool_())],
-                ["part", "entries", "row", "span", "open"],
-            )
-            nothing = pa.nulls(local.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [nothing.cast(pa.int32()), nothing.cast(pa.binary()), *(c.combine_chunks() for c in local.columns)],
-                ["part", "entries", "row", "span", "open"],
-            )
+            for entries, settled in ((exchanged, False), (_marked(repeated, still_open), True)):
+                part = (entries["key"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                if settled:  # their keys no longer matter, so the most common ones are spread
+                    part = mix(entries["row"].view(np.uint64)) % np.uint64(parts)
+                    order = np.argsort(part, kind="stable")
+                    entries, part = entries[order], part[order]
+                cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64)).tolist()
+                blobs = [
+                    {"part": p, "settled": settled, "entries": zstandard.compress(entries[a:b].tobytes(), 1)}
+                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a
+                ]
+                yield pa.RecordBatch.from_pylist(
+                    blobs, pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("entries", pa.binary())])
+                )
 
         size = 0
         for batch in batches:
@@ -228,9 +238,8 @@ def find_matches(texts: DataFrame, source: Callable, parts: int) -> DataFrame:
                     size = 0
         yield from deal()
 
-    found = texts.select("row", "packed", "marks").mapInArrow(build, "part int, entries binary, " + MARKS).checkpoint()
-    merged = found.where("part is not null").select("part", "entries").groupBy("part").applyInArrow(match_part, MARKS)
-    return merged.union(found.where("part is null").select("row", "span", "open"))
+    arrays = texts.select("row", "packed", "marks").mapInArrow(build, "part int, settled boolean, entries binary")
+    return arrays.groupBy("part").applyInArrow(match_part, MARKS)
 
 
 def unpack(packed: bytes) -> bytes:
