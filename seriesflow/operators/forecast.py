@@ -161,7 +161,7 @@ def _series_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     df = df.filter(span > 0).withColumns({
         "_t": F.datediff("ds", "ds_start").cast("double") / span,
         "_days": F.unix_date("ds").cast("double"),
-        "y_scale": F.when(F.col("_absmax") > 0, F.col("_absmax")).otherwise(F.lit(1.0)),
+        "y_scale": F.col("_absmax"),
         "has_yearly": span >= 730,
         "has_weekly": (span >= 14) & (F.col("_mingap") < 7),
         "_ncp": n_cp.cast("int"),
@@ -194,7 +194,8 @@ def fit_models(history: DataFrame, keys: Sequence[str], ds: str = "ds", y: str =
     rows = history.select(*keys, F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
     layout = _series_columns(rows, keys)
     meta = ["n_obs", "ds_start", "ds_end", "y_scale", "has_yearly", "has_weekly"]
-    prepared = layout.select(*keys, *meta, "_t", "_days", (F.col("y") / F.col("y_scale")).alias("_ys"), "_cps")
+    prepared = layout.select(*keys, *meta, "_t", "_days",
+                              F.when(F.col("y_scale") > 0, F.col("y") / F.col("y_scale")).otherwise(0.0).alias("_ys"), "_cps")
     key_fields = [history.schema[k] for k in keys]
     partial_schema = T.StructType(
         key_fields + [prepared.schema[c] for c in meta] + [

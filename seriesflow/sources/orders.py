@@ -15,7 +15,9 @@ ORDER_COLUMNS = ("order_id", "store_id", "channel", "order_ts", "amount", "statu
 def _version_struct() -> F.Column:
     # Winner order: latest update, then status last alphabetically, then the
     # largest amount (NULL lowest); the rest only makes the order total.
-    return F.struct("updated_at", "status", "amount", "store_id", "channel", "order_ts")
+    # Stored rows have canonical channels, so raw spellings must not decide.
+    return F.struct("updated_at", "status", "amount", "store_id",
+                    canonical_channel("channel").alias("channel"), "order_ts")
 
 
 def resolve_orders(versions: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def resolve_orders(versions: DataFrame) -> DataFrame:
     return agg.select(
         "order_id",
         F.col("w.store_id").alias("store_id"),
-        canonical_channel("w.channel").alias("channel"),
+        F.col("w.channel").alias("channel"),
         F.col("w.order_ts").alias("order_ts"),
         F.col("w.amount").alias("amount"),
         F.col("w.status").alias("status"),
@@ -56,8 +58,7 @@ def current_orders(log: DataFrame) -> DataFrame:
     """Current orders from the change log: latest ``updated_at`` per order wins.
 
     ``versions`` counts the distinct rows of the order in the log, so exact
-    repeats count once.  The distinct count is planned as a single exchange on
-    ``order_id`` with map-side de-duplication.
+    repeats count once.
     """
     agg = log.groupBy("order_id").agg(
         F.max(_version_struct()).alias("w"),
@@ -66,7 +67,7 @@ def current_orders(log: DataFrame) -> DataFrame:
     return agg.select(
         "order_id",
         F.col("w.store_id").alias("store_id"),
-        canonical_channel("w.channel").alias("channel"),
+        F.col("w.channel").alias("channel"),
         F.col("w.order_ts").alias("order_ts"),
         F.col("w.amount").alias("amount"),
         F.col("w.status").alias("status"),
@@ -117,13 +118,13 @@ def sales_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 # Reference SQL (DuckDB): latest updated_at per order, ties to the status last
 # in alphabetical order, then the largest amount (NULL lowest); any remaining
-# tie is broken by store, raw channel and order time, as in the Spark job.
+# tie is broken by store, canonical channel and order time, as in the Spark job.
 SALES_ORDERS_MERGE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM sales_orders),
 v AS (SELECT order_id, count(*) AS versions FROM d GROUP BY order_id),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
                           ORDER BY updated_at DESC, status DESC, amount DESC NULLS LAST,
-                                   store_id DESC NULLS LAST, channel DESC NULLS LAST,
+                                   store_id DESC NULLS LAST, lower(trim(channel)) DESC NULLS LAST,
                                    order_ts DESC NULLS LAST) AS rn
                      FROM d) r WHERE rn = 1)
 SELECT order_id, store_id, lower(trim(channel)) AS channel, order_ts, amount, status, updated_at, versions

@@ -31,6 +31,7 @@ from seriesflow.functions import round_money
 from seriesflow.operators.backtest import CAPITAL, compounding_columns, return_columns
 from seriesflow.operators.strategies import apply_stages, moving_average_columns
 from seriesflow.operators.windows import so_far
+from seriesflow.session import checkpoint_dir
 from seriesflow.sources import store
 from seriesflow.sources.bars import bar_month, merge_bars, normalise_bars
 from seriesflow.streaming.common import maybe_compact, merge_derived, read_derived, run_until_caught_up
@@ -110,6 +111,7 @@ def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
     Returns the statistics per symbol once the available input is consumed.
     """
     spark = stream.sparkSession
+    checkpoint_dir(spark)
     bars_path, curve_path, stats_path = (f"{folder}/bar_store", f"{folder}/equity_curve",
                                          f"{folder}/statistics")
 
@@ -129,16 +131,15 @@ def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
         curve = store.read_partitions(s, curve_path, months)
         curve = None if curve is None else curve.drop("_version")
 
-        starts, full = _incremental_starts(bars, touched, stats, curve, slice_start)
-        if full:
-            bars = store.read_current(s, bars_path).join(touched.select("symbol"), "symbol")
-            starts = touched.select("symbol", F.lit("0001-01-01").cast("date").alias("t0"),
-                                    *[F.lit(None).cast("double").alias(c) for c in ("e0", "max0", "min0")])
-        rows = _curve_rows(bars, starts)
+        starts = _starts(bars, touched, stats, curve, slice_start).checkpoint()
+        redone = starts.filter("full").select("symbol")
+        whole = store.read_current(s, bars_path).join(redone, "symbol", "left_semi")
+        bars = bars.select(whole.columns).join(redone, "symbol", "left_anti").union(whole)
+        rows = _curve_rows(bars, starts.drop("full")).checkpoint()
         merge_derived(s, curve_path, rows, ["symbol", "ts"], version, partition_by=bar_month)
-        current = read_derived(s, curve_path)
-        if not full:
-            current = store.read_partitions(s, curve_path, months).drop("_version")
+        current = store.read_partitions(s, curve_path, months)
+        current = current.select(rows.columns).join(redone, "symbol", "left_anti").union(
+            rows.join(redone, "symbol", "left_semi").select(rows.columns))
         merge_derived(s, stats_path, _statistics(current, touched.select("symbol"), stats), ["symbol"], version)
 
     run_until_caught_up(stream, process, f"{folder}/_checkpoint")
@@ -146,28 +147,28 @@ def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
     return stats.filter(F.col("final_equity").isNotNull()).select(*STAT_COLUMNS)
 
 
-def _incremental_starts(bars: DataFrame, touched: DataFrame, stats: DataFrame | None,
-                        curve: DataFrame | None, slice_start: dt.date):
-    """Per touched symbol, ``t0`` and the stored state before it; or ``full=True``.
+def _starts(bars: DataFrame, touched: DataFrame, stats: DataFrame | None,
+            curve: DataFrame | None, slice_start: dt.date) -> DataFrame:
+    """Per touched symbol, ``t0`` and the stored state before it.
 
-    ``curve`` holds the stored curve rows of the slice's months.  The slice is
-    enough for a symbol when it holds the 49 priced bars before ``t0`` or the
-    symbol's first priced bar; then its last curve row before ``t0`` lies in
-    the slice too.
+    ``curve`` holds the stored curve rows of the slice's months.  The row at
+    ``t0`` takes its position from the signal before it, which needs the ``LONG``
+    priced bars before ``t0``.  A symbol whose slice holds neither these nor its
+    first priced bar is marked ``full`` and starts at its first bar instead.
     """
     if stats is None or curve is None:
-        return None, True
+        curve_state = [F.lit(None).cast("double").alias(c) for c in ("e0", "max0", "min0")]
+        return touched.select("symbol", F.lit("0001-01-01").cast("date").alias("t0"), *curve_state,
+                              F.lit(True).alias("full"))
     before = (bars.join(touched, "symbol").filter(F.col("close").isNotNull() & (F.col("ts") < F.col("t0")))
               .groupBy("symbol").agg(F.count(F.lit(1)).alias("warm")))
-    first = stats.select("symbol", "first_ts")
-    check = (touched.join(before, "symbol", "left").join(first, "symbol", "left")
-             .withColumn("ok", (F.coalesce("warm", F.lit(0)) >= LONG - 1)
-                         | F.col("first_ts").isNull() | (F.col("first_ts") >= F.lit(slice_start))))
-    if not check.filter(~F.col("ok")).isEmpty():
-        return None, True
     prior = (curve.filter("priced").join(touched, "symbol").filter(F.col("ts") < F.col("t0"))
              .groupBy("symbol").agg(F.max_by(F.struct("equity", "run_max", "run_min"), "ts").alias("p")))
-    starts = touched.join(prior, "symbol", "left").select(
-        "symbol", "t0", F.col("p.equity").alias("e0"), F.col("p.run_max").alias("max0"),
-        F.col("p.run_min").alias("min0"))
-    return starts, False
+    enough = ((F.coalesce("warm", F.lit(0)) >= LONG)
+              | F.col("first_ts").isNull() | (F.col("first_ts") >= F.lit(slice_start)))
+    checked = (touched.join(before, "symbol", "left").join(stats.select("symbol", "first_ts"), "symbol", "left")
+               .join(prior, "symbol", "left").withColumn("full", ~enough))
+    kept = lambda name: F.when(~F.col("full"), F.col(f"p.{name}"))
+    return checked.select(
+        "symbol", F.when(F.col("full"), F.lit("0001-01-01").cast("date")).otherwise(F.col("t0")).alias("t0"),
+        kept("equity").alias("e0"), kept("run_max").alias("max0"), kept("run_min").alias("min0"), "full")

@@ -97,8 +97,9 @@ def test_stats_json_labels(spark):
 
 
 def test_money_rounds_half_to_even(spark):
-    df = spark.createDataFrame([("A", DAY0, 10002.675)], "symbol string, ts date, equity double")
-    assert backtest_stats(df).first().net_profit in (2.67, 2.68)
+    df = spark.createDataFrame([("A", DAY0, 10000.125), ("B", DAY0, 10000.375)],
+                               "symbol string, ts date, equity double")
+    assert {r.symbol: r.net_profit for r in backtest_stats(df).collect()} == {"A": 0.12, "B": 0.38}
 
 
 def test_resolve_close_by_schema(spark):
