@@ -63,7 +63,10 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents' shingles fall on each counter, over the whole corpus."""
+    """How many documents' shingles fall on each counter, over the whole corpus.
+
+    Counts from 65,535 on rank alike.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTERS_LOG2, dtype=np.int32)
@@ -79,11 +82,11 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
         total = np.zeros((1 << COUNTERS_LOG2) // 64, dtype=np.int64)
         for counts in table["counts"].to_pylist():
             total += np.frombuffer(zstandard.decompress(counts), dtype=np.int32)
-        return pa.table({"part": table["part"][:1], "counts": [total.tobytes()]})
+        return pa.table({"part": table["part"][:1], "counts": [np.minimum(total, 65_535).astype(np.uint16).tobytes()]})
 
     rows = docs.select("text").mapInArrow(run, "part long, counts binary")
     parts = {r.part: r["counts"] for r in rows.groupBy("part").applyInArrow(add, "part long, counts binary").collect()}
-    return np.frombuffer(b"".join(bytes(parts[i]) for i in sorted(parts)), dtype=np.int64)
+    return np.frombuffer(b"".join(bytes(parts[i]) for i in sorted(parts)), dtype=np.uint16)
 
 
 def _packed(keys: np.ndarray, *others: np.ndarray) -> bytes:
