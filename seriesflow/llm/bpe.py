@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import regex
@@ -39,7 +41,7 @@ ODD = re.compile(
 NEVER = 1 << 60
 
 #: Words whose encodings a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 #: Characters of text encoded between two visits to the trie.
 PIECE = 1 << 20
@@ -191,7 +193,16 @@ def read_definition(tokenizer_file: str) -> str:
         return file.read().decode()
 
 
-def _replaced(df: DataFrame, source: str, target: str, kind: str, arrow: pa.DataType, apply) -> DataFrame:
+def token_lists(encoded: Iterator[list[int]]) -> pa.Array:
+    """Token ids as an Arrow column, without keeping a Python list per text."""
+    values, ends = array("i"), [0]
+    for tokens in encoded:
+        values.extend(tokens)
+        ends.append(len(values))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, dtype=np.int32)))
+
+
+def _replaced(df: DataFrame, source: str, target: str, kind: str, apply: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``df`` with column ``target`` computed from ``source`` in Arrow batches."""
     kept = df.drop(target) if target != source else df
     result = kept.withColumn(target, F.lit(None).cast(kind)) if target != source else kept
@@ -200,7 +211,7 @@ def _replaced(df: DataFrame, source: str, target: str, kind: str, arrow: pa.Data
         for batch in batches:
             place = batch.schema.get_field_index(source)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(apply(batch.column(place)), arrow)], [*batch.schema.names, target]
+                [*batch.columns, apply(batch.column(place))], [*batch.schema.names, target]
             )
 
     return kept.mapInArrow(run, result.schema)
@@ -216,8 +227,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", tokens:
     ship_package(df.sparkSession)
     held = df.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
     return _replaced(
-        df, text, tokens, "array<int>", pa.list_(pa.int32()),
-        lambda column: list(vocabulary(held.value).encode(column.to_pylist())),
+        df, text, tokens, "array<int>", lambda column: token_lists(vocabulary(held.value).encode(column.to_pylist()))
     )
 
 
@@ -226,8 +236,11 @@ def decode_tokens(df: DataFrame, tokenizer_file: str, tokens: str = "token_ids",
     ship_package(df.sparkSession)
     held = df.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
     return _replaced(
-        df, tokens, text, "string", pa.string(),
-        lambda column: [vocabulary(held.value).decode(ids or []) for ids in column.to_pylist()],
+        df, tokens, text, "string",
+        lambda column: pa.array(
+            (vocabulary(held.value).decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in column),
+            pa.string(),
+        ),
     )
 
 
