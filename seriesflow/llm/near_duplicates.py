@@ -7,9 +7,11 @@ order puts shingles that many documents share last, where they rarely matter.
 
 Sets that are alike have nearly the same answers, so these are not computed
 twice.  Every set is first compared with one set that its index lists suggest,
-and takes over the group of that set if they link.  Only lists that still hold
-several groups are joined, and entries too far apart in position or size are
-skipped there.
+and takes over the group of that set if they link.  Sets that are at least half
+like the same set are versions of one text; they are compared in blocks, so a
+text with thousands of versions makes no rows of pairs.  Only lists that still
+hold several groups and several texts are joined, and entries too far apart in
+position or size are skipped there.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from seriesflow.session import checkpoint_dir, ship_package
 #: Similarity as a fraction, to compare whole numbers.
 OVER, UNDER = 75, 100
 
+#: Shingles in one block of versions of a text; a task holds two blocks.
+BLOCK = 200_000
+
 #: Counters that shingles share to estimate how common they are; a fixed size,
 #: whatever the corpus.
 COUNTERS_LOG2 = 22
@@ -187,8 +192,8 @@ def set_texts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return packed.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("packed").alias("packed"))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Those pairs (a, b) of set ids whose sets link."""
+def compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Pairs (a, b) of set ids with the size of a, and the sizes of overlap and union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,16 +203,71 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 distinct = list(dict.fromkeys(packed))
                 sets = dict(zip(distinct, shingle_sets([zstandard.decompress(p) for p in distinct], words), strict=True))
                 sides.append([sets[p] for p in packed])
-            links = []
+            sizes, shared, total = [], [], []
             for x, y in zip(*sides, strict=True):
                 both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                links.append(UNDER * shared >= OVER * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(links, pa.bool_()))
+                sizes.append(len(x))
+                shared.append(int((both[1:] == both[:-1]).sum()))
+                total.append(len(both) - shared[-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], *(pa.array(c, pa.int64()) for c in (sizes, shared, total))],
+                ["a", "b", "size", "shared", "total"],
+            )
 
     side = lambda name: texts.select(F.col("set_id").alias(name), F.col("packed").alias(f"packed_{name}"))
     joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", "packed_a", "packed_b").mapInArrow(run, "a long, b long")
+    return joined.select("a", "b", "packed_a", "packed_b").mapInArrow(
+        run, "a long, b long, size long, shared long, total long"
+    )
+
+
+LINKED = f"{UNDER} * shared >= {OVER} * total"
+
+
+def version_links(versions: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Links (a, b) that connect all versions of a text that are connected.
+
+    ``versions`` has set_id, size, the text it belongs to, and a label that sets
+    share if they are known to be connected.  Versions are dealt into blocks of
+    bounded size, and each task compares two blocks or one with itself.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("own")
+        ids, labels, own, text = (table[c].to_numpy().copy() for c in ("set_id", "label", "own", "family"))
+        sets = list(shingle_sets([zstandard.decompress(p) for p in table["packed"].to_pylist()], words))
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        held = np.zeros(len(codes), dtype=np.uint8)
+        second = int(np.searchsorted(own, own[-1]))
+        found = []
+        for x in np.flatnonzero(labels != text):
+            # With two blocks, compare with the other one only.
+            a, b = (0, len(ids)) if second == 0 else (second, len(ids)) if x < second else (0, second)
+            if (labels[a:b] == labels[x]).all():
+                continue
+            begin = ends[a] - sizes[a]
+            mine = codes[ends[x] - sizes[x] : ends[x]]
+            held[mine] = 1
+            shared = np.add.reduceat(held[codes[begin : ends[b - 1]]], ends[a:b] - sizes[a:b] - begin, dtype=np.int64)
+            held[mine] = 0
+            near = a + np.flatnonzero(UNDER * shared >= OVER * (sizes[x] + sizes[a:b] - shared))
+            for y in near:
+                if labels[y] != labels[x]:
+                    found.append((ids[x], ids[y]))
+                    labels[labels == labels[y]] = labels[x]
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+    blocks = versions.groupBy("family").agg(
+        F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"),
+        F.min("label").alias("least"),
+        F.max("label").alias("most"),
+    )
+    dealt = versions.join(blocks.where("least < most"), "family").withColumn("own", F.expr("pmod(xxhash64(set_id), blocks)"))
+    met = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1L)")))
+    met = met.select("family", "set_id", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return met.join(texts, "set_id").groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -250,17 +310,28 @@ def link_groups(docs: DataFrame, words: int = 5) -> DataFrame:
 
     votes = lists.where("set_id != hub").groupBy("set_id", "hub").count()
     likely = votes.groupBy(F.col("set_id").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    first = verified(likely, texts, words).checkpoint()
+    seen = compared(likely, texts, words).where("2 * shared >= total").checkpoint()
+    versions = seen.select(
+        F.col("a").alias("set_id"), "size", F.col("b").alias("family"), F.expr(f"if({LINKED}, b, a)").alias("label")
+    )
+    first = seen.where(LINKED).select("a", "b").union(version_links(versions, texts, words)).checkpoint()
     groups = components(first)
 
-    labelled = lists.drop("hub").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    rest = labelled.join(mixed.where("least < most").select("key"), "key", "left_semi").checkpoint()
+    # Two sets of one family have been compared: with each other, or one is what the other was first compared with.
+    labelled = (
+        lists.drop("hub")
+        .join(groups, "set_id", "left")
+        .join(versions.select("set_id", "family"), "set_id", "left")
+        .withColumns({c: F.coalesce(c, "set_id") for c in ("component", "family")})
+    )
+    spread = [f(c).alias(f"{name}_{c}") for c in ("component", "family") for name, f in (("least", F.min), ("most", F.max))]
+    mixed = labelled.groupBy("key").agg(*spread).where("least_component < most_component and least_family < most_family")
+    rest = labelled.join(mixed.select("key"), "key", "left_semi").checkpoint()
     # With c entries in common, the overlap is at most c and what lies behind both beginnings.
     behind = lambda size: F.ceil(size * OVER / UNDER) - 1
     pairs = (
         rest.alias("x")
-        .join(rest.alias("y"), F.expr("x.key = y.key and x.set_id < y.set_id and x.component != y.component"))
+        .join(rest.alias("y"), F.expr("x.key = y.key and x.set_id < y.set_id and x.component != y.component and x.family != y.family"))
         .where(_can_link("x", "y"))
         .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .agg(F.count("*").alias("common"), F.first("x.size").alias("size_a"), F.first("y.size").alias("size_b"))
@@ -269,7 +340,7 @@ def link_groups(docs: DataFrame, words: int = 5) -> DataFrame:
             >= (F.col("size_a") + F.col("size_b")) * OVER
         )
     )
-    second = verified(pairs, texts, words).checkpoint()
+    second = compared(pairs, texts, words).where(LINKED).select("a", "b").checkpoint()
     return groups if second.isEmpty() else components(first.union(second))
 
 

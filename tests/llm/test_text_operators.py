@@ -50,8 +50,20 @@ def edited_texts(seed, n):
         yield i, " ".join(text + (rng.choice(originals)[:9] if rng.random() < 0.3 else []))
 
 
-def test_near_duplicate_groups_equal_all_pairs(spark):
-    rows = [*edited_texts(5, 250), *ODD]
+def versions_of_one_text(seed, n):
+    rng = random.Random(seed)
+    original = [f"v{i}" for i in range(80)]
+    for i in range(n):
+        text = list(original)
+        for place in rng.sample(range(80), rng.randrange(1, 5)):
+            text[place] = f"u{i}"
+        yield 1000 + i, " ".join(text)
+
+
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 1500])
+def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rows = [*edited_texts(5, 250), *versions_of_one_text(6, 120), *ODD]
     sets = {d: shingles(t) for d, t in rows if d is not None}
     group = {d: d for d in sets}
     for _ in range(8):
