@@ -3,7 +3,6 @@
 from seriesflow.functions.columns import (
     canonical_symbol,
     canonical_channel,
-    checked_broadcast,
     nan_to_null,
     is_missing,
     utc_date,
@@ -15,7 +14,6 @@ from seriesflow.functions.columns import (
 __all__ = [
     "canonical_symbol",
     "canonical_channel",
-    "checked_broadcast",
     "nan_to_null",
     "is_missing",
     "utc_date",

@@ -68,19 +68,3 @@ def safe_return(price: Column, previous: Column) -> Column:
     """
     r = F.try_divide(price, F.when(previous != 0, previous)) - F.lit(1.0)
     return F.coalesce(r, F.lit(0.0))
-
-
-# Largest look-up table (in rows) that jobs broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Mark a small look-up table for broadcast, but only after counting it.
-
-    The count is a cheap job over a reference table's key column.  Above
-    ``max_rows`` the table is returned unchanged and Spark plans a shuffle
-    join instead.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees for per-series models.
 
-Squared-error boosting with histogram splits: depth 6, learning rate 0.3,
-L2 penalty 1 on leaf weights, at most 256 bins per feature, no subsampling,
+Squared-error boosting with exact splits, between any two distinct values of a
+feature: depth 6, learning rate 0.3, L2 penalty 1 on leaf weights, no subsampling,
 a start value equal to the mean target, and a minimum hessian (row count)
 of 1 per child.  A split is taken when it lowers the regularised loss.
 
@@ -22,22 +22,14 @@ import numpy as np
 DEPTH = 6
 LEARNING_RATE = 0.3
 L2 = 1.0
-MAX_BINS = 256
 N_TREES = 100
 MIN_CHILD_WEIGHT = 1.0
 _NODES = 2 ** (DEPTH + 1) - 1
 
 
-def _cuts(x: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
+def _cuts(x: np.ndarray) -> np.ndarray:
     """Split thresholds for one feature: a row goes left when ``x < cut``."""
-    values = np.unique(x)
-    if len(values) <= 1:
-        return np.empty(0)
-    if len(values) <= max_bins:
-        return values[1:]
-    qs = np.quantile(x, np.linspace(0, 1, max_bins + 1)[1:-1], method="lower")
-    cuts = np.unique(qs)
-    return cuts[cuts > values[0]]
+    return np.unique(x)[1:]
 
 
 class Booster:
@@ -103,13 +95,13 @@ class Booster:
 
 
 def fit(X: np.ndarray, y: np.ndarray, n_trees: int = N_TREES, depth: int = DEPTH,
-        learning_rate: float = LEARNING_RATE, l2: float = L2, max_bins: int = MAX_BINS) -> Booster:
+        learning_rate: float = LEARNING_RATE, l2: float = L2) -> Booster:
     """Fit a squared-error booster on rows ``X`` (n, features) and targets ``y``."""
     X = np.asarray(X, dtype=float)
     y = np.asarray(y, dtype=float)
     n, m = X.shape
     base = float(np.mean(y)) if n else 0.0
-    cuts = [_cuts(X[:, j], max_bins) for j in range(m)]
+    cuts = [_cuts(X[:, j]) for j in range(m)]
     bins = np.column_stack([np.searchsorted(cuts[j], X[:, j], side="right") for j in range(m)]) \
         if m else np.empty((n, 0), dtype=np.int64)
     n_bins = [len(c) + 1 for c in cuts]

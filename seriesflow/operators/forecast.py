@@ -33,6 +33,7 @@ far end of the horizon and never narrows.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -92,12 +93,17 @@ def design(t: np.ndarray, days: np.ndarray, changepoints: np.ndarray, yearly_ord
     ])
 
 
+#: Rounds after which the solver gives up.
+MAX_ROUNDS = 2000
+
+
 def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int) -> tuple[np.ndarray, float]:
     """Posterior mode from the sufficient statistics X'X, X'y, y'y and n.
 
     Alternates a penalised linear solve with the closed-form sigma update
     under its half-normal prior; the Laplace prior on changepoint deltas is
-    handled by iteratively reweighted ridge (|d| ~ d^2 / |d_prev|).
+    handled by iteratively reweighted ridge (|d| ~ d^2 / |d_prev|).  Warns when
+    ``MAX_ROUNDS`` rounds leave the coefficients moving.
     """
     p = len(xty)
     gauss = np.full(p, 1.0 / SEASONAL_PRIOR_SD ** 2)
@@ -110,7 +116,7 @@ def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int) -> tu
     sigma2 = max(yty / n - mean * mean, SIGMA_FLOOR ** 2)
     beta = np.linalg.lstsq(xtx + np.eye(p) * 1e-6, xty, rcond=None)[0]
     v = SIGMA_PRIOR_SD ** 2
-    for _ in range(200):
+    for _ in range(MAX_ROUNDS):
         weights = gauss.copy()
         weights[is_delta] = lam / np.maximum(np.abs(beta[is_delta]), 1e-8)
         new_beta = np.linalg.solve(xtx / sigma2 + np.diag(weights), xty / sigma2)
@@ -122,6 +128,8 @@ def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int) -> tu
         beta, sigma2 = new_beta, new_sigma2
         if done:
             break
+    else:
+        warnings.warn(f"the fit of {n} points did not settle in {MAX_ROUNDS} rounds", RuntimeWarning, stacklevel=2)
     return beta, math.sqrt(sigma2)
 
 

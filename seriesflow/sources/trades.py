@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.functions import canonical_symbol, checked_broadcast, utc_date
+from seriesflow.functions import canonical_symbol, utc_date
 from seriesflow.sources.tables import read_table
 
 PRINT_COLUMNS = ("trade_id", "symbol", "venue_id", "ts", "price", "size", "condition", "received_at")
@@ -43,13 +43,12 @@ def classify_prints(prints: DataFrame, venues: DataFrame, instruments: DataFrame
     """Add ``reason``: the first failed validity check, NULL for a valid print.
 
     Venue and instrument look-ups are left joins against the reference
-    tables' distinct key columns.  They are broadcast when a count shows them
-    under the size bound, so a symbol holding a large share of all prints is
-    never gathered into one join task; above the bound they fall back to a
-    shuffle join, where adaptive execution splits skewed partitions.
+    tables' distinct key columns.  Spark broadcasts them while their bytes are
+    under its threshold; beyond it, adaptive execution splits the partitions of
+    symbols with a large share of all prints.
     """
-    venue_keys = checked_broadcast(venues.select(F.col("venue_id").alias("_venue")).distinct())
-    symbol_keys = checked_broadcast(instruments.select(canonical_symbol("symbol").alias("_symbol")).distinct())
+    venue_keys = venues.select(F.col("venue_id").alias("_venue")).distinct()
+    symbol_keys = instruments.select(canonical_symbol("symbol").alias("_symbol")).distinct()
     p = (prints
          .join(venue_keys, prints.venue_id == venue_keys._venue, "left")
          .join(symbol_keys, F.col("symbol") == symbol_keys._symbol, "left"))

@@ -6,9 +6,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.operators.backtest import backtest_equity, backtest_stats, stats_json
+from seriesflow.operators.backtest import align_and_backtest, backtest_equity, backtest_stats, stats_json
 from seriesflow.operators.calendar import future_days, future_month_ends
 from seriesflow.operators.cleaning import resolve_close
+from seriesflow.operators.quality import close_reconciliation
 from seriesflow.operators.strategies import bollinger_signals, moving_average_signals, rsi_signals
 
 CLOSES = [10, 11, 12, 11, 9, 9, 12]
@@ -154,3 +155,25 @@ def test_nan_closes_are_missing_prices(spark):
 
     assert df.count() == 2
     assert rsi_signals(df).filter(F.isnan("close")).count() == 0
+
+
+def test_signals_and_prices_meet_on_shared_days(spark):
+    days = [DAY0 + dt.timedelta(days=i) for i in range(5)]
+    signals = spark.createDataFrame([("A", days[i], s) for i, s in [(0, 1), (1, 1), (3, -1), (4, 0)]],
+                                    "symbol string, ts date, signal int")
+    prices = spark.createDataFrame([("A", days[i], c) for i, c in [(1, 100.0), (2, 110.0), (3, 121.0), (4, 60.5)]],
+                                   "symbol string, ts date, close double")
+    found = align_and_backtest(signals, prices)
+    # Each side looks back on its own rows: day 3 holds day 1's signal and earns on day 2's price.
+    assert column(found, "position") == [0, 1, None, 1, -1]
+    approx(column(found, "daily_return"), [None, 0.0, 0.1, 0.1, -0.5])
+    approx(column(found, "equity"), [None, 10000.0, None, 11000.0, 16500.0])
+
+
+def test_trade_closes_against_vendor_closes(spark):
+    schema = "symbol string, ts date, close double"
+    later = DAY0 + dt.timedelta(days=1)
+    trades = spark.createDataFrame([("A", DAY0, 99.0), ("A", later, 5.0), ("B", DAY0, 3.0), ("C", DAY0, 7.0)], schema)
+    vendor = spark.createDataFrame([("A", DAY0, 100.0), ("B", DAY0, 0.0), ("C", DAY0, None), ("D", DAY0, 1.0)], schema)
+    found = {r.symbol: (r["diff"], r.rel_diff) for r in close_reconciliation(trades, vendor).collect()}
+    assert found == {"A": (-1.0, 0.01), "B": (3.0, None), "C": (None, None)}

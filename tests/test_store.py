@@ -81,25 +81,6 @@ def test_reading_a_partitioned_table_as_of_an_older_version(spark):
     assert store.partitions(spark, path) == ["2024-01"]
 
 
-def test_lookup_tables_are_broadcast_only_under_the_bound(spark):
-    from seriesflow.functions import checked_broadcast
-
-    keys = spark.range(10).withColumnRenamed("id", "k")
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-
-    def plan(df):
-        return df._jdf.queryExecution().executedPlan().toString()
-
-    with_hint = facts.join(checked_broadcast(keys, max_rows=100), "k")
-    without = facts.join(checked_broadcast(keys, max_rows=5), "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(with_hint)
-        assert "BroadcastHashJoin" not in plan(without)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_compaction_keeps_rows_and_bounds_listing(spark):
     from seriesflow.sources.bars import bar_month
 
