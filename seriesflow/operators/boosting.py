@@ -7,7 +7,7 @@ of 1 per child.  A split is taken when it lowers the regularised loss.
 
 Execution: one model per series.  ``groupBy(key).applyInPandas`` hands each
 series' rows (daily bars, so bounded by the number of days) to a Python
-worker, which fits with vectorised NumPy (one ``bincount`` per feature and
+worker, which fits with vectorised NumPy (one running sum per feature and
 tree level).  Models are serialised into a compact binary column, so a model
 table can be stored and joined back to rows for scoring.
 """
@@ -23,7 +23,6 @@ DEPTH = 6
 LEARNING_RATE = 0.3
 L2 = 1.0
 N_TREES = 100
-MIN_CHILD_WEIGHT = 1.0
 _NODES = 2 ** (DEPTH + 1) - 1
 
 
@@ -104,7 +103,8 @@ def fit(X: np.ndarray, y: np.ndarray, n_trees: int = N_TREES, depth: int = DEPTH
     cuts = [_cuts(X[:, j]) for j in range(m)]
     bins = np.column_stack([np.searchsorted(cuts[j], X[:, j], side="right") for j in range(m)]) \
         if m else np.empty((n, 0), dtype=np.int64)
-    n_bins = [len(c) + 1 for c in cuts]
+    by_value = np.argsort(bins, axis=0, kind="stable").T    # (features, rows)
+    columns = np.arange(m)[:, None]
 
     nodes = 2 ** (depth + 1) - 1
     feature = np.full((n_trees, nodes), -1, dtype=np.int32)
@@ -112,57 +112,43 @@ def fit(X: np.ndarray, y: np.ndarray, n_trees: int = N_TREES, depth: int = DEPTH
     leaf = np.ones((n_trees, nodes), dtype=bool)
     value = np.zeros((n_trees, nodes))
     pred = np.full(n, base)
-    nb = max(n_bins) if m else 1
-    # valid[j, k]: splitting feature j after bin k leaves rows on both sides of some cut
-    valid = np.array([[k < n_bins[j] - 1 for k in range(nb - 1)] for j in range(m)]).reshape(m, nb - 1)
-    cut_table = np.zeros((m, max(nb - 1, 1)))
-    for j in range(m):
-        cut_table[j, :len(cuts[j])] = cuts[j]
-    feature_offset = (np.arange(m) * nb)[None, :]
 
     for t in range(n_trees):
         g = pred - y                      # gradient of 1/2 (pred - y)^2; hessian is 1
         node = np.zeros(n, dtype=np.int64)
         active = np.ones(n, dtype=bool)   # rows whose node may still split
         for level in range(depth):
-            if not active.any() or nb < 2:
+            if not active.any() or not m:
                 break
-            first, width = 2 ** level - 1, 2 ** level
-            local = node[active] - first
-            ga = g[active]
-            G = np.bincount(local, weights=ga, minlength=width)
-            H = np.bincount(local, minlength=width).astype(float)
-            # one histogram for all features: index (node, feature, bin)
-            idx = (local[:, None] * (m * nb) + feature_offset + bins[active]).ravel()
-            size = width * m * nb
-            gh = np.bincount(idx, weights=np.repeat(ga, m), minlength=size).reshape(width, m, nb)
-            hh = np.bincount(idx, minlength=size).reshape(width, m, nb).astype(float)
-            gl = np.cumsum(gh, axis=2)[:, :, :-1]
-            hl = np.cumsum(hh, axis=2)[:, :, :-1]
-            gr = G[:, None, None] - gl
-            hr = H[:, None, None] - hl
-            parent = (G * G / (H + l2))[:, None, None]
-            gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent
-            ok = (hl >= MIN_CHILD_WEIGHT) & (hr >= MIN_CHILD_WEIGHT) & valid[None, :, :]
-            gain = np.where(ok, gain, -np.inf).reshape(width, -1)
-            best = np.argmax(gain, axis=1)
-            best_gain = gain[np.arange(width), best]
-            split = best_gain > 1e-12
-            best_feat, best_bin = best // (nb - 1), best % (nb - 1)
-            ids = first + np.arange(width)
-            feature[t, ids[split]] = best_feat[split]
-            threshold[t, ids[split]] = cut_table[best_feat[split], best_bin[split]]
-            leaf[t, ids[split]] = False
-            # route rows of split nodes to their children
-            rows = np.nonzero(active)[0]
-            moving = split[local]
-            mv = rows[moving]
-            if len(mv):
-                f, b = best_feat[local[moving]], best_bin[local[moving]]
-                right = bins[mv, f] > b
-                node[mv] = 2 * node[mv] + 1 + right
+            first = 2 ** level - 1
+            # Per feature, the active rows by node and then by value; nodes begin at the same places for all.
+            rows = by_value[active[by_value]].reshape(m, -1)
+            rows = np.take_along_axis(rows, np.argsort(node[rows], axis=1, kind="stable"), axis=1)
+            local = node[rows[0]] - first
+            sizes = np.bincount(local)
+            ends = np.cumsum(sizes)
+            sums = np.cumsum(g[rows], axis=1)
+            starts = (ends - sizes)[local]
+            before = np.where(starts > 0, sums[:, starts - 1], 0.0)
+            total = sums[:, ends[local] - 1] - before
+            gl, hl = sums - before, np.arange(1, len(local) + 1) - starts
+            hr = sizes[local] - hl
+            gain = gl * gl / (hl + l2) + (total - gl) ** 2 / (hr + l2) - total * total / (sizes[local] + l2)
+            held = bins[rows, columns]
+            cut_here = np.zeros(gain.shape, dtype=bool)
+            cut_here[:, :-1] = held[:, 1:] != held[:, :-1]
+            gain = np.where(cut_here & (hr > 0), gain, -np.inf)
             active = np.zeros(n, dtype=bool)
-            active[mv] = True
+            for i in np.flatnonzero(sizes):
+                span = slice(ends[i] - sizes[i], ends[i])
+                f, place = divmod(int(np.argmax(gain[:, span])), int(sizes[i]))
+                if gain[f, span][place] <= 1e-12:
+                    continue
+                cut = held[f, span][place]
+                feature[t, first + i], threshold[t, first + i], leaf[t, first + i] = f, cuts[f][cut], False
+                own = rows[0, span]
+                node[own] = 2 * (first + i) + 1 + (bins[own, f] > cut)
+                active[own] = True
         # leaf values for every node that ended as a leaf
         G = np.bincount(node, weights=g, minlength=nodes)
         H = np.bincount(node, minlength=nodes).astype(float)

@@ -94,7 +94,7 @@ def design(t: np.ndarray, days: np.ndarray, changepoints: np.ndarray, yearly_ord
 
 
 #: Rounds after which the solver gives up.
-MAX_ROUNDS = 2000
+MAX_ROUNDS = 200
 
 
 def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int) -> tuple[np.ndarray, float]:

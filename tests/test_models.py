@@ -142,3 +142,26 @@ def test_per_symbol_prediction_repeats_exactly(spark):
     first = sorted((r.symbol, r.ts, r.prediction) for r in predict_holdout(labelled).collect())
     second = sorted((r.symbol, r.ts, r.prediction) for r in predict_holdout(labelled).collect())
     assert first == second and len(first) == 2 * 12
+
+
+def test_each_split_is_the_best_of_all_cuts():
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(400, 3))
+    y = X[:, 0] * 3 + np.sin(4 * X[:, 1]) + rng.normal(size=400)
+    model = boosting.fit(X, y, n_trees=1)
+    held = {0: np.arange(400)}
+    residual = y - y.mean()
+
+    def score(rows):
+        return residual[rows].sum() ** 2 / (len(rows) + boosting.L2)
+
+    for node in range(2 ** boosting.DEPTH - 1):
+        if node not in held or model.leaf[0, node]:
+            continue
+        rows = held[node]
+        best = max(score(rows[X[rows, f] < cut]) + score(rows[X[rows, f] >= cut])
+                   for f in range(3) for cut in np.unique(X[rows, f])[1:])
+        left = X[rows, model.feature[0, node]] < model.threshold[0, node]
+        assert score(rows[left]) + score(rows[~left]) == pytest.approx(best)
+        held[2 * node + 1], held[2 * node + 2] = rows[left], rows[~left]
+    assert len(held) > 40
