@@ -7,9 +7,10 @@ order puts shingles that many documents share last, where they rarely matter.
 
 Sets that are alike have nearly the same answers, so these are not computed
 twice.  Every set is first compared with one set that its index lists suggest,
-and takes over the group of that set if they link.  Sets that are at least half
-like the same set are versions of one text; they are compared in blocks, so a
-text with thousands of versions makes no rows of pairs.  Only lists that still
+and takes over the group of that set if they link.  If they are at least a third alike,
+they are versions of one text, and so are the versions of either; all versions
+of a text are compared in blocks, so a text with thousands of them makes no rows
+of pairs.  Only lists that still
 hold several groups and several texts are joined, and entries too far apart in
 position or size are skipped there.
 """
@@ -310,14 +311,21 @@ def link_groups(docs: DataFrame, words: int = 5) -> DataFrame:
 
     votes = lists.where("set_id != hub").groupBy("set_id", "hub").count()
     likely = votes.groupBy(F.col("set_id").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    seen = compared(likely, texts, words).where("2 * shared >= total").checkpoint()
-    versions = seen.select(
-        F.col("a").alias("set_id"), "size", F.col("b").alias("family"), F.expr(f"if({LINKED}, b, a)").alias("label")
+    seen = compared(likely, texts, words).where("3 * shared >= total").checkpoint()
+    linked = seen.where(LINKED).select("a", "b")
+    # The least set of a family has its own id as label, and so do all sets known to be connected with it.
+    versions = (
+        components(seen.select("a", "b"))
+        .withColumnRenamed("component", "family")
+        .join(components(linked).withColumnRenamed("component", "label"), "set_id", "left")
+        .withColumn("label", F.coalesce("label", "set_id"))
+        .join(lists.select("set_id", "size").distinct(), "set_id")
+        .checkpoint()
     )
-    first = seen.where(LINKED).select("a", "b").union(version_links(versions, texts, words)).checkpoint()
+    first = linked.union(version_links(versions, texts, words)).checkpoint()
     groups = components(first)
 
-    # Two sets of one family have been compared: with each other, or one is what the other was first compared with.
+    # Two sets of one family have been compared, or both are connected with its least set.
     labelled = (
         lists.drop("hub")
         .join(groups, "set_id", "left")
