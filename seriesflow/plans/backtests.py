@@ -30,7 +30,7 @@ from seriesflow.operators.strategies import (
 from seriesflow.operators.windows import last_n
 from seriesflow.plans.bars import EQUITY_FROM_SIGNALS_SQL, MOVING_AVERAGE_SIGNALS_SQL
 from seriesflow.sources.bars import (
-    CURRENT_BARS_SQL, PERIOD_MONTHS, current_bars, in_period, latest_ts,
+    CURRENT_BARS_SQL, PERIOD_MONTHS, in_period, latest_ts, read_current_bars,
 )
 from seriesflow.sources.signal_feed import LATEST_SIGNALS_SQL, current_signals
 from seriesflow.sources.store import write_table
@@ -89,10 +89,10 @@ def run_strategy_backtest_on(bars: DataFrame, strategy_name: str = "moving_avera
 
 
 def _write_backtest(curve: DataFrame, report: DataFrame, folder: str,
-                    strategy_name: str) -> DataFrame:
+                    strategy_name: str, capital: float) -> DataFrame:
     stored = write_table(curve, f"{folder}/equity_curve")
     label = strategy_name if isinstance(strategy_name, str) else getattr(strategy_name, "__name__", "custom")
-    stats = backtest_stats(stored).withColumn("strategy", F.lit(label))
+    stats = backtest_stats(stored, capital=capital).withColumn("strategy", F.lit(label))
     stats = write_table(stats, f"{folder}/statistics")
     _write_stats_json(stats, f"{folder}/statistics_json")
     write_table(report, f"{folder}/usable_series")
@@ -107,45 +107,51 @@ def _write_stats_json(stats: DataFrame, path: str) -> None:
     labelled.write.mode("errorifexists").json(path)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bars(read_table(spark, data_dir, "bars"))
-
-
-def _as_of(spark: SparkSession, data_dir: str, as_of: dt.date | None) -> dt.date:
+def _as_of(spark: SparkSession, data_dir: str, as_of: dt.date | None,
+           bar_table: str | None = None) -> dt.date:
+    if as_of is not None:
+        return as_of
     # The latest ts of the current bars equals that of the raw feed, which
     # reads a single column (often answered from Parquet statistics).
-    return as_of if as_of is not None else latest_ts(read_table(spark, data_dir, "bars"))
+    raw = bar_table is None
+    return latest_ts(read_table(spark, data_dir, "bars") if raw else read_current_bars(spark, data_dir, bar_table))
 
 
-def _cleaned(spark: SparkSession, data_dir: str, period: str, as_of: dt.date | None) -> DataFrame:
-    as_of = _as_of(spark, data_dir, as_of)
-    return clean_for_backtest(period_bars(_current(spark, data_dir), period, as_of))
+def _cleaned(spark: SparkSession, data_dir: str, period: str, as_of: dt.date | None,
+             bar_table: str | None = None) -> DataFrame:
+    as_of = _as_of(spark, data_dir, as_of, bar_table)
+    return clean_for_backtest(period_bars(read_current_bars(spark, data_dir, bar_table), period, as_of))
 
 
 # -- jobs --------------------------------------------------------------------
 
 def run_strategy_backtest(spark: SparkSession, data_dir: str, strategy_name: str = "moving_average",
                           period: str = "1y", as_of: dt.date | None = None,
-                          output_dir: str | None = None) -> DataFrame:
+                          output_dir: str | None = None, capital: float = CAPITAL,
+                          bar_table: str | None = None) -> DataFrame:
     """Load, clean, signal and backtest every symbol for one strategy and period.
 
-    Writes the equity curves, per-symbol statistics (also as JSON lines) and
-    the usable-series report (symbols emptied by cleaning have
-    ``usable = false``); returns the stored equity curves.
+    Writes the period's bars, the equity curves, per-symbol statistics (also as
+    JSON lines) and the usable-series report (symbols emptied by cleaning have
+    ``usable = false``); returns the stored equity curves.  Bars come from the
+    bar store at ``bar_table``, if given, else from the feed.
     """
     from seriesflow.session import run_folder
 
-    as_of = _as_of(spark, data_dir, as_of)
-    curve, report = run_strategy_backtest_on(_current(spark, data_dir), strategy_name, period, as_of)
+    as_of = _as_of(spark, data_dir, as_of, bar_table)
     folder = run_folder(spark, "run_strategy_backtest", output_dir)
-    return _write_backtest(curve, report, folder, strategy_name)
+    # Curve and report both read the merged bars, so these are written once.
+    bars = write_table(period_bars(read_current_bars(spark, data_dir, bar_table), period, as_of), f"{folder}/bars")
+    curve, report = run_strategy_backtest_on(bars, strategy_name, period, as_of, capital)
+    return _write_backtest(curve, report, folder, strategy_name, capital)
 
 
 def backtest_stats_job(spark: SparkSession, data_dir: str, strategy_name: str = "moving_average",
-                       period: str = "1y", as_of: dt.date | None = None) -> DataFrame:
-    """The six statistics per symbol for one strategy and trailing period."""
-    curve = strategy_curve(_cleaned(spark, data_dir, period, as_of), strategy_name)
-    return backtest_stats(curve).select(
+                       period: str = "1y", as_of: dt.date | None = None, capital: float = CAPITAL,
+                       bar_table: str | None = None) -> DataFrame:
+    """The six statistics per symbol for one strategy, trailing period and starting capital."""
+    curve = strategy_curve(_cleaned(spark, data_dir, period, as_of, bar_table), strategy_name, capital)
+    return backtest_stats(curve, capital=capital).select(
         "symbol", F.lit(strategy_name).alias("strategy"),
         "initial_capital", "final_equity", "net_profit", "return_pct", "max_equity", "min_equity")
 
@@ -157,9 +163,9 @@ def ma_history_stats(bars: DataFrame, short_window: int = 20, long_window: int =
     return backtest_stats(backtest_equity(signals))
 
 
-def ma_backtest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ma_backtest_stats(spark: SparkSession, data_dir: str, bar_table: str | None = None) -> DataFrame:
     """20/50 moving-average statistics per symbol on current vendor bars."""
-    return ma_history_stats(_current(spark, data_dir))
+    return ma_history_stats(read_current_bars(spark, data_dir, bar_table))
 
 
 def stats_json_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -197,7 +203,7 @@ def multi_period_backtest(spark: SparkSession, data_dir: str, strategy_name: str
     inside each period, and all four periods share one exchange and sort.
     """
     as_of = _as_of(spark, data_dir, as_of)
-    cur = _current(spark, data_dir)
+    cur = read_current_bars(spark, data_dir)
     tags = F.filter(F.array(*[F.when(in_period(as_of, p), F.lit(p)) for p in PERIOD_MONTHS]),
                     lambda x: x.isNotNull())
     horizon = period_bars(cur, max(PERIOD_MONTHS, key=PERIOD_MONTHS.get), as_of)
@@ -316,17 +322,18 @@ def cross_symbol_equity(spark: SparkSession, data_dir: str, strategy_name: str =
 
 def download_strategy_backtest(spark: SparkSession, data_dir: str,
                                strategy_name: str = "moving_average", period: str = "1y",
-                               as_of: dt.date | None = None, output_dir: str | None = None) -> DataFrame:
+                               as_of: dt.date | None = None, output_dir: str | None = None,
+                               capital: float = CAPITAL) -> DataFrame:
     """Flatten wide downloads, then run the strategy backtest on the long bars."""
     from seriesflow.session import run_folder
     from seriesflow.sources.wide import read_long_bars
 
-    bars = read_long_bars(spark, data_dir)
+    folder = run_folder(spark, "download_strategy_backtest", output_dir)
+    bars = write_table(read_long_bars(spark, data_dir), f"{folder}/bars")
     if as_of is None:
         as_of = latest_ts(bars)
-    curve, report = run_strategy_backtest_on(bars, strategy_name, period, as_of)
-    folder = run_folder(spark, "download_strategy_backtest", output_dir)
-    return _write_backtest(curve, report, folder, strategy_name)
+    curve, report = run_strategy_backtest_on(bars, strategy_name, period, as_of, capital)
+    return _write_backtest(curve, report, folder, strategy_name, capital)
 
 
 def external_signal_backtest(spark: SparkSession, data_dir: str, strategy_name: str | None = None,
@@ -339,7 +346,7 @@ def external_signal_backtest(spark: SparkSession, data_dir: str, strategy_name:
     if strategy_name is None:
         strategy_name = feed.agg(F.min("strategy")).first()[0]
     signals = current_signals(feed.filter(F.col("strategy") == strategy_name))
-    prices = drop_missing_price(_current(spark, data_dir)).select("symbol", "ts", "close")
+    prices = drop_missing_price(read_current_bars(spark, data_dir)).select("symbol", "ts", "close")
     return align_and_backtest(signals, prices, capital)
 
 

@@ -56,9 +56,14 @@ def current_bars(raw: DataFrame) -> DataFrame:
     return resolve_current(normalise_bars(raw))
 
 
-def read_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bars of the vendor feed stored in ``data_dir``."""
-    return current_bars(read_table(spark, data_dir, "bars"))
+def read_current_bars(spark: SparkSession, data_dir: str, bar_table: str | None = None) -> DataFrame:
+    """Current bars: those of the bar store at ``bar_table``, else merged from the feed in ``data_dir``."""
+    if bar_table is None:
+        return current_bars(read_table(spark, data_dir, "bars"))
+    stored = store.read_current(spark, bar_table)
+    if stored is None:
+        raise ValueError(f"{bar_table} holds no bars yet; merge a feed into it with vendor_bars_upsert")
+    return stored
 
 
 def bar_month(df: DataFrame) -> F.Column:
@@ -77,11 +82,16 @@ def merge_bars(spark: SparkSession, store_path: str, raw_rows: DataFrame,
                             resolve_current, version, partition_by=bar_month)
 
 
-def vendor_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the whole vendor feed into a bar store and return the current bars."""
+def vendor_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       bar_table: str | None = None) -> DataFrame:
+    """Merge the whole vendor feed into a bar store and return the current bars.
+
+    The store at ``bar_table`` keeps what earlier runs merged; without one, a
+    new store is started.
+    """
     from seriesflow.session import run_folder
 
-    path = run_folder(spark, "bar_store", output_dir)
+    path = bar_table or run_folder(spark, "bar_store", output_dir)
     return merge_bars(spark, path, read_table(spark, data_dir, "bars"))
 
 

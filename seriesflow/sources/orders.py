@@ -107,11 +107,16 @@ def merge_orders(spark: SparkSession, store_path: str, log_rows: DataFrame,
                             resolve_orders, version, partition_by=order_block)
 
 
-def sales_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the whole change log as upserts and return the current orders."""
+def sales_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       order_table: str | None = None) -> DataFrame:
+    """Apply the whole change log as upserts and return the current orders.
+
+    The table at ``order_table`` keeps what earlier runs applied; without one, a
+    new table is started.
+    """
     from seriesflow.session import run_folder
 
-    path = run_folder(spark, "current_orders", output_dir)
+    path = order_table or run_folder(spark, "current_orders", output_dir)
     merged = merge_orders(spark, path, read_table(spark, data_dir, "sales_orders"))
     return merged.select(*ORDER_COLUMNS, "versions")
 

@@ -56,11 +56,16 @@ def read_long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_bars(read_wide_bars(spark, data_dir))
 
 
-def wide_download_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten all downloads and merge them into a long-bars table keyed by (symbol, ts)."""
+def wide_download_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         long_table: str | None = None) -> DataFrame:
+    """Flatten all downloads and merge them into a long-bars table keyed by (symbol, ts).
+
+    The table at ``long_table`` keeps what earlier runs merged; without one, a
+    new table is started.
+    """
     from seriesflow.session import run_folder
 
-    path = run_folder(spark, "long_bars", output_dir)
+    path = long_table or run_folder(spark, "long_bars", output_dir)
     merged = store.merge_into(spark, path, unpivot_downloads(read_wide_bars(spark, data_dir)),
                               _resolve_long)
     return merged.select(*LONG_COLUMNS)
