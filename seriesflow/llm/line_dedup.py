@@ -4,6 +4,10 @@ Every line's spread, the number of distinct sites that it appears on, is
 estimated by a HyperLogLog sketch per line hash.  Sketches merge by
 aggregation, so a line on a third of all pages costs one small row per task.
 Lines whose estimate is too near the threshold to trust are counted exactly.
+
+A text that many sites copy makes all its lines widespread, but these are no
+boilerplate.  The widespread lines are therefore counted once more, over the
+documents that consist mostly of other text.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from seriesflow.session import checkpoint_dir
 #: within four of these of the threshold are replaced by exact counts.
 REGISTERS_LOG2, DOUBT = 10, 0.13
 
+#: Greatest share of widespread lines in a document that has a text of its own.
+#: A copy with a few edited lines has more.
+SHARED = 0.3
+
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -49,36 +57,60 @@ def drop_widespread_lines(
 ) -> DataFrame:
     """Every document without its boilerplate lines, and ``n_removed_lines``.
 
-    A line counts as boilerplate when it appears on at least ``min_sites``
-    distinct sites.  Lines are compared without surrounding blanks, and lines
-    under ``min_chars`` characters always stay.  All rows and columns are kept;
-    ``n_chars`` is brought up to date where there is one.  A null text stays
-    null, a text that is all boilerplate becomes empty, and rows without a site
-    are cleaned but do not count as a site.  Repeated rows are cleaned alike.
+    A line counts as boilerplate when at least ``min_sites`` distinct sites have
+    it in documents with a text of their own.  It is then removed from all
+    documents.  A text that many sites copy, with or without small edits, stays.
+    Lines are compared without surrounding blanks, and lines under ``min_chars``
+    characters always stay.  All rows and columns are kept; ``n_chars`` is
+    brought up to date where there is one.  A null text stays null, a text that
+    is all boilerplate becomes empty, and rows without a site are cleaned but do
+    not count as a site.  Repeated rows are cleaned alike.
     """
     checkpoint_dir(docs.sparkSession)
-    boilerplate = widespread_lines(docs, site, min_sites, min_chars).checkpoint()
+    widespread = widespread_lines(docs, site, min_sites, min_chars).checkpoint()
     # The id spreads copies of one text; the text's hash tells rows with one id apart.
-    row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"))
+    row = F.struct(F.col("doc_id"), F.col(site).alias("site"), F.xxhash64("text").alias("text"))
+    lines = F.split("text", "\n")
+    sized = F.transform(lines, lambda line: F.struct(_key(line).alias("line"), F.char_length(F.trim(line)).alias("chars")))
+    found = (
+        docs.select(row.alias("row"), F.char_length("text").alias("length"), F.posexplode(sized).alias("place", "at"))
+        .select("row", "length", "place", "at.*")
+        .where(F.col("chars") >= min_chars)
+        .join(widespread, "line", "left_semi")
+        .groupBy("row", "length")
+        .agg(F.collect_set(F.struct("line", "place", "chars")).alias("found"))
+        .checkpoint()
+    )
+    shared = F.aggregate("found.chars", F.lit(0), lambda total, chars: total + chars)
+    boilerplate = (
+        found.where((shared <= SHARED * F.col("length")) & F.col("row.site").isNotNull())
+        .select("row.site", F.explode("found.line").alias("line"))
+        .distinct()
+        .groupBy("line")
+        .count()
+        .where(F.col("count") >= min_sites)
+        .select("line")
+        .checkpoint()
+    )
     hits = (
-        docs.select(row.alias("row"), F.explode(F.array_distinct(F.transform(_kept_lines(F.col("text"), min_chars), _key))).alias("line"))
+        found.select("row", F.explode("found").alias("at"))
+        .select("row", "at.line", "at.place")
         .join(boilerplate, "line", "left_semi")
         .groupBy("row")
-        .agg(F.collect_set("line").alias("bad_lines"))
+        .agg(F.collect_set("place").alias("places"))
     )
-    lines = F.split("text", "\n")
-    stays = lambda line: (F.char_length(F.trim(line)) < min_chars) | ~F.array_contains(F.col("__hits.bad_lines"), _key(line))
     matched = docs.withColumn("__row", row).join(
-        hits.select(F.col("row").alias("__row"), F.struct("bad_lines").alias("__hits")), "__row", "left"
+        hits.select(F.col("row").alias("__row"), F.col("places").alias("__places")), "__row", "left"
     )
-    clean = F.when(F.col("__hits").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
+    stay = F.filter(lines, lambda _, place: ~F.array_contains("__places", place))
+    clean = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
     result = matched.withColumn("__clean", clean)
-    removed = F.when(F.col("__hits").isNull(), 0).otherwise(F.size(lines) - F.size(F.filter(lines, stays)))
+    removed = F.when(F.col("__places").isNull(), 0).otherwise(F.size("__places"))
     columns = {"text": F.col("__clean"), "n_chars": F.char_length("__clean").cast("long")}
     kept = [columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns if c != "n_removed_lines"]
     return result.select(*kept, removed.cast("long").alias("n_removed_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the lines that ten or more of their sources share."""
+    """The documents without the boilerplate lines that ten or more of their sources share."""
     return drop_widespread_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -132,7 +132,7 @@ def test_personal_data_spans(spark):
 def test_boilerplate_lines_by_exact_site_counts(spark):
     rng = random.Random(6)
     lines = [f"this line is number {i}" for i in range(30)]
-    rows = [(i, "\n".join(rng.choices(lines, range(1, 31), k=4)) + "\nshort", f"s{rng.randrange(14)}", 0) for i in range(150)]
+    rows = [(i, "\n".join(rng.choices(lines, range(1, 31), k=4)) + "\nshort\n" + f"own {i} " * 50, f"s{rng.randrange(14)}", 0) for i in range(150)]
     rows += [(d, t, None, None) for d, t in ODD]
     sites = defaultdict(set)
     for _, text, site, _ in rows:
@@ -146,6 +146,18 @@ def test_boilerplate_lines_by_exact_site_counts(spark):
     assert any(r.n_removed_lines for r in cleaned)
 
 
+def test_texts_copied_to_many_sites_stay_whole(spark):
+    footer = "all rights reserved by the owner"
+    article = [f"paragraph {i} of an article that many sites copy" for i in range(6)]
+    copies = [(i, "\n".join(article), f"s{i % 14}") for i in range(40)]
+    edited = [(100 + i, "\n".join([*article[:3], f"edited by the site with number {i}", *article[4:]]), f"s{i % 14}") for i in range(40)]
+    own = [(200 + i, f"own {i} " * 50, f"s{i}") for i in range(14)]
+    with_footer = [(d, f"{text}\n{footer}", site) for d, text, site in copies + edited + own]
+    docs = frame(spark, [*with_footer, (300, f"a stub\n{footer}", "s1")], "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_widespread_lines(docs).collect()}
+    assert cleaned == {d: text for d, text, _ in copies + edited + own} | {300: "a stub"}
+
+
 def test_contaminated_documents(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     rows = [(1, f"before {item} after"), (2, "alpha beta gamma delta epsilon zeta"), (3, item.upper()), *ODD]
