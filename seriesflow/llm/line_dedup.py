@@ -25,19 +25,23 @@ REGISTERS_LOG2, DOUBT = 10, 0.13
 #: A copy with a few edited lines has more.
 SHARED = 0.3
 
+#: Lines of these alone only set paragraphs apart.
+BLANKS = " \t\r\f\v\u00a0"
+
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _kept_lines(text: Column, min_chars: int) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.char_length(F.trim(line)) >= min_chars)
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(BLANKS)) == ""
 
 
-def widespread_lines(docs: DataFrame, site: str, min_sites: int, min_chars: int) -> DataFrame:
+def widespread_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     """Hashes of the lines that appear on at least ``min_sites`` sites."""
-    lines = docs.select(F.col(site).alias("site"), F.explode(_kept_lines(F.col("text"), min_chars)).alias("line"))
-    lines = lines.where("site is not null").select(F.xxhash64("site").alias("site"), _key(F.col("line")).alias("line"))
+    lines = docs.select(F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.where(F.col("site").isNotNull() & ~_is_blank(F.col("line")))
+    lines = lines.select(F.xxhash64("site").alias("site"), _key(F.col("line")).alias("line"))
     spread = (
         lines.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS_LOG2))).alias("sites"))
@@ -52,22 +56,20 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int, min_chars: int)
     return spread.where(sure).select("line").union(counted.select("line"))
 
 
-def drop_widespread_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, min_chars: int = 15
-) -> DataFrame:
+def drop_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """Every document without its boilerplate lines, and ``n_removed_lines``.
 
     A line counts as boilerplate when at least ``min_sites`` distinct sites have
     it in documents with a text of their own.  It is then removed from all
     documents.  A text that many sites copy, with or without small edits, stays.
-    Lines are compared without surrounding blanks, and lines under ``min_chars``
-    characters always stay.  All rows and columns are kept; ``n_chars`` is
-    brought up to date where there is one.  A null text stays null, a text that
-    is all boilerplate becomes empty, and rows without a site are cleaned but do
-    not count as a site.  Repeated rows are cleaned alike.
+    Lines of any length count, except blank ones, and are compared without
+    surrounding blanks.  All rows and columns are kept; ``n_chars`` is brought up
+    to date where there is one.  A null text stays null, a text that is all
+    boilerplate becomes empty, and rows without a site are cleaned but do not
+    count as a site.  Repeated rows are cleaned alike.
     """
     checkpoint_dir(docs.sparkSession)
-    widespread = widespread_lines(docs, site, min_sites, min_chars).checkpoint()
+    widespread = widespread_lines(docs, site, min_sites).checkpoint()
     # The id spreads copies of one text; the text's hash tells rows with one id apart.
     row = F.struct(F.col("doc_id"), F.col(site).alias("site"), F.xxhash64("text").alias("text"))
     lines = F.split("text", "\n")
@@ -75,7 +77,6 @@ def drop_widespread_lines(
     found = (
         docs.select(row.alias("row"), F.char_length("text").alias("length"), F.posexplode(sized).alias("place", "at"))
         .select("row", "length", "place", "at.*")
-        .where(F.col("chars") >= min_chars)
         .join(widespread, "line", "left_semi")
         .groupBy("row", "length")
         .agg(F.collect_set(F.struct("line", "place", "chars")).alias("found"))

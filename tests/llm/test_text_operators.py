@@ -132,7 +132,7 @@ def test_personal_data_spans(spark):
 def test_boilerplate_lines_by_exact_site_counts(spark):
     rng = random.Random(6)
     lines = [f"this line is number {i}" for i in range(30)]
-    rows = [(i, "\n".join(rng.choices(lines, range(1, 31), k=4)) + "\nshort\n" + f"own {i} " * 50, f"s{rng.randrange(14)}", 0) for i in range(150)]
+    rows = [(i, "\n".join(rng.choices(lines, range(1, 31), k=4)) + "\nshort\n \t\n\n" + f"own {i} " * 50, f"s{rng.randrange(14)}", 0) for i in range(150)]
     rows += [(d, t, None, None) for d, t in ODD]
     sites = defaultdict(set)
     for _, text, site, _ in rows:
@@ -140,7 +140,7 @@ def test_boilerplate_lines_by_exact_site_counts(spark):
             sites[line].add(site) if site else None
     docs = frame(spark, rows, "doc_id long, text string, source string, n_chars long")
     cleaned = line_dedup.drop_widespread_lines(docs, min_sites=10).collect()
-    stays = lambda line: len(line.strip(" ")) < 15 or len(sites[line]) < 10
+    stays = lambda line: not line.strip() or len(sites[line]) < 10
     expected = Counter((d, None if t is None else "\n".join(filter(stays, t.split("\n")))) for d, t, *_ in rows)
     assert Counter((r.doc_id, r.text) for r in cleaned) == expected
     assert any(r.n_removed_lines for r in cleaned)
