@@ -190,6 +190,22 @@ def test_pages_lose_furniture_and_host_boilerplate(spark):
     assert found == {1: "T & U\na b\nc", 2: "first story", 3: "second story", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<html class=has-search><body class='single no-sidebar'><nav>Menu</nav><article>a story</article></body></html>", "a story"),
+    ("<body class=no-sidebar><div>a story</div><footer>f</footer></body>", None),
+    ("<div>Site</div><div class='with-sidebar'><p>Menu</p><article><p>a long story<p class=ad>buy</article></div>", "a long story"),
+    ("<main class=widget><h1>Title</h1><div id=no-comments><article>a long story</article></div></main>", "Title\na long story"),
+    ("<article>a long story<div class=comments><article>nice</article><article>so nice</article></div></article>", "a long story"),
+    ("<article>a long story</article><div class=sidebar hidden><article>a much, much longer story</article></div>", "a long story"),
+])
+def test_page_and_wrapper_names_do_not_hide_the_article(page, expected):
+    blocks = main_text.page_blocks(page)
+    if expected is None:
+        assert blocks == [(main_text.FRAME, "a story"), (main_text.MARKED, "f")]
+    else:
+        assert "\n".join(text for zone, text in blocks if zone == main_text.ARTICLE) == expected
+
+
 def test_archives_keep_equal_payloads_once(spark, tmp_path):
     long_page = "é" * 600
     rows = [(1, "u1", long_page), (2, "u 2\n", long_page), (3, None, long_page), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", long_page)]
