@@ -225,12 +225,13 @@ def compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 LINKED = f"{UNDER} * shared >= {OVER} * total"
 
 
-def version_links(versions: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def version_links(versions: DataFrame, texts: DataFrame, words: int, alike: int = OVER) -> DataFrame:
     """Links (a, b) that connect all versions of a text that are connected.
 
     ``versions`` has set_id, size, the text it belongs to, and a label that sets
     share if they are known to be connected.  Versions are dealt into blocks of
-    bounded size, and each task compares two blocks or one with itself.
+    bounded size, and each task compares two blocks or one with itself.  Sets link
+    from a similarity of ``alike`` percent.
     """
 
     def link(table: pa.Table) -> pa.Table:
@@ -253,7 +254,7 @@ def version_links(versions: DataFrame, texts: DataFrame, words: int) -> DataFram
             held[mine] = 1
             shared = np.add.reduceat(held[codes[begin : ends[b - 1]]], ends[a:b] - sizes[a:b] - begin, dtype=np.int64)
             held[mine] = 0
-            near = a + np.flatnonzero(UNDER * shared >= OVER * (sizes[x] + sizes[a:b] - shared))
+            near = a + np.flatnonzero(UNDER * shared >= alike * (sizes[x] + sizes[a:b] - shared))
             for y in near:
                 if labels[y] != labels[x]:
                     found.append((ids[x], ids[y]))
