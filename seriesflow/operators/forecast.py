@@ -33,7 +33,6 @@ far end of the horizon and never narrows.
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -93,44 +92,68 @@ def design(t: np.ndarray, days: np.ndarray, changepoints: np.ndarray, yearly_ord
     ])
 
 
-#: Rounds after which the solver gives up.
-MAX_ROUNDS = 200
+def penalised_fit(xtx: np.ndarray, xty: np.ndarray, ridge: np.ndarray, l1: np.ndarray,
+                  start: np.ndarray) -> np.ndarray:
+    """The minimum of b'X'Xb / 2 - b'X'y + sum(ridge * b^2 / 2 + l1 * |b|).
+
+    Coefficients with an ``l1`` of 0 are always in the model.  The others enter
+    one at a time, the one that pulls hardest against its penalty first, and
+    leave when they reach zero.  Between two entries the target only falls, so
+    no choice of coefficients comes up twice and the search ends by itself, at
+    the exact minimum.
+    """
+    h, beta, signs = xtx + np.diag(ridge), start.copy(), np.sign(start)
+    active = (l1 == 0) | (beta != 0)
+    lowest = math.inf
+    while True:
+        target = np.zeros_like(beta)
+        target[active] = np.linalg.solve(h[np.ix_(active, active)], (xty - l1 * signs)[active])
+        turned = np.flatnonzero(active & (l1 > 0) & (target * signs <= 0))
+        if len(turned):
+            steps = beta[turned] / (beta[turned] - target[turned] + (beta[turned] == target[turned]))
+            beta += steps.min() * (target - beta)
+            gone = turned[steps == steps.min()]
+            beta[gone], signs[gone], active[gone] = 0.0, 0.0, False
+            continue
+        beta = target
+        pull = xty - h @ beta
+        value = l1 @ np.abs(beta) - beta @ (xty + pull) / 2
+        excess = np.where(active, -math.inf, np.abs(pull) - l1)
+        worst = int(np.argmax(excess))
+        if excess[worst] <= 1e-12 * l1[worst] or value >= lowest:
+            return beta
+        lowest = value
+        active[worst], signs[worst] = True, np.sign(pull[worst])
 
 
 def solve(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int) -> tuple[np.ndarray, float]:
     """Posterior mode from the sufficient statistics X'X, X'y, y'y and n.
 
-    Alternates a penalised linear solve with the closed-form sigma update
-    under its half-normal prior; the Laplace prior on changepoint deltas is
-    handled by iteratively reweighted ridge (|d| ~ d^2 / |d_prev|).  Warns when
-    ``MAX_ROUNDS`` rounds leave the coefficients moving.
+    For a given noise level the coefficients are an exact penalised fit.  Its
+    residuals imply a noise level in turn, which never falls when the given one
+    rises.  So the highest level that implies itself lies between any level and
+    the one it implies, and halving closes in on it from both sides.
     """
-    p = len(xty)
-    gauss = np.full(p, 1.0 / SEASONAL_PRIOR_SD ** 2)
-    gauss[:2] = 1.0 / TREND_PRIOR_SD ** 2
-    is_delta = np.zeros(p, dtype=bool)
-    is_delta[2:2 + n_cp] = True
-    gauss[is_delta] = 0.0
-    lam = 1.0 / CHANGEPOINT_PRIOR_SCALE
-    mean = xty[0] / n
-    sigma2 = max(yty / n - mean * mean, SIGMA_FLOOR ** 2)
-    beta = np.linalg.lstsq(xtx + np.eye(p) * 1e-6, xty, rcond=None)[0]
-    v = SIGMA_PRIOR_SD ** 2
-    for _ in range(MAX_ROUNDS):
-        weights = gauss.copy()
-        weights[is_delta] = lam / np.maximum(np.abs(beta[is_delta]), 1e-8)
-        new_beta = np.linalg.solve(xtx / sigma2 + np.diag(weights), xty / sigma2)
-        rss = max(yty - 2 * new_beta @ xty + new_beta @ xtx @ new_beta, 0.0)
-        # Stationary point of rss/(2 s^2) + n log s + s^2/(2 v) in u = s^2,
-        # written in a cancellation-free form.
-        new_sigma2 = max(2.0 * rss / (n + math.sqrt(n * n + 4.0 * rss / v)), SIGMA_FLOOR ** 2)
-        done = np.max(np.abs(new_beta - beta)) < 1e-10 and abs(new_sigma2 - sigma2) < 1e-14
-        beta, sigma2 = new_beta, new_sigma2
-        if done:
-            break
-    else:
-        warnings.warn(f"the fit of {n} points did not settle in {MAX_ROUNDS} rounds", RuntimeWarning, stacklevel=2)
-    return beta, math.sqrt(sigma2)
+    ridge = np.full(len(xty), 1.0 / SEASONAL_PRIOR_SD ** 2)
+    ridge[:2] = 1.0 / TREND_PRIOR_SD ** 2
+    ridge[2:2 + n_cp] = 0.0
+    l1 = np.zeros(len(xty))
+    l1[2:2 + n_cp] = 1.0 / CHANGEPOINT_PRIOR_SCALE
+    beta = np.zeros(len(xty))
+    low, high = SIGMA_FLOOR ** 2, max(yty / n, SIGMA_FLOOR ** 2)
+    level = high
+    while True:
+        beta = penalised_fit(xtx, xty, ridge * level, l1 * level, beta)
+        rss = max(yty - 2 * beta @ xty + beta @ xtx @ beta, 0.0)
+        # Stationary point of rss / (2 s^2) + n log s + s^2 / (2 v) in s^2, free of cancellation.
+        implied = 2.0 * rss / (n + math.sqrt(n * n + 4.0 * rss / SIGMA_PRIOR_SD ** 2))
+        if implied < level:
+            high = max(implied, low)
+        else:
+            low = min(implied, high)
+        if high - low <= 1e-12 * high:
+            return penalised_fit(xtx, xty, ridge * high, l1 * high, beta), math.sqrt(high)
+        level = math.sqrt(low * high)
 
 
 def parameters(beta: np.ndarray, sigma: float, changepoints, yearly_order: int,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.operators import boosting
+from seriesflow.operators import forecast as model
 from seriesflow.operators.forecast import design, fit_models, forecast, forecast_rows, parameters, solve
 
 DAY0 = dt.date(2020, 1, 1)
@@ -61,6 +62,39 @@ def test_batched_sums_equal_the_whole_series_fit(spark):
     assert np.allclose(m.params, params, rtol=1e-6, atol=1e-9)
 
 
+def noisy_series():
+    rng = np.random.default_rng(2)
+    walk = np.cumsum(rng.normal(0, 1, 900))
+    yield np.arange(900.0), 100 + walk
+    yield np.arange(250.0), 50 + walk[:250]
+    yield np.arange(40.0) * 31, 10 + np.abs(walk[:40])
+    yield np.arange(6.0), 5 + walk[:6]
+    yield np.arange(2.0), np.array([3.0, 4.0])
+    yield np.arange(200.0), np.minimum(np.arange(200.0), 300 - 2 * np.arange(200.0))
+
+
+@pytest.mark.parametrize("days, y", list(noisy_series()), ids=lambda v: str(len(v)))
+def test_no_coefficient_or_noise_level_can_improve_the_fit(days, y):
+    n, t, ys = len(y), days / days[-1], y / np.abs(y).max()
+    hist = int(n * 0.8)
+    cps = t[np.linspace(0, hist - 1, min(25, hist - 1) + 1).round().astype(int)[1:]] if hist > 1 else np.empty(0)
+    X = design(t, days, cps, 10 if days[-1] >= 730 else 0, 3 if days[-1] >= 14 and days[1] < 7 else 0)
+    beta, sigma = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, len(cps))
+    delta = np.zeros(len(beta), dtype=bool)
+    delta[2:2 + len(cps)] = True
+    prior_sd = np.where(np.arange(len(beta)) < 2, model.TREND_PRIOR_SD, model.SEASONAL_PRIOR_SD)
+    # Slopes of the negative log posterior, as multiples of the noise level squared.
+    slope = X.T @ (X @ beta - ys) + np.where(delta, 0, sigma ** 2 * beta / prior_sd ** 2)
+    bound = sigma ** 2 / model.CHANGEPOINT_PRIOR_SCALE
+    changed = delta & (beta != 0)
+    assert np.abs(slope[~delta]).max() < 1e-9
+    assert np.abs(slope[changed] + bound * np.sign(beta[changed])).max(initial=0) < 1e-9
+    assert np.abs(slope[delta & ~changed]).max(initial=0) <= bound + 1e-9
+    rss = ((ys - X @ beta) ** 2).sum()
+    if sigma > model.SIGMA_FLOOR * 1.01:
+        assert n == pytest.approx(rss / sigma ** 2 - sigma ** 2 / model.SIGMA_PRIOR_SD ** 2, rel=1e-6)
+
+
 def test_forecast_continues_changed_slope(spark):
     values = [i if i < 150 else 300 - i for i in range(300)]
     f = forecast(history(spark, values), ["symbol"], 30).filter("segment = 'future'").orderBy("ds").collect()
