@@ -24,7 +24,7 @@ def resolve_close(df: DataFrame) -> DataFrame:
         return df
     if "adj_close" in df.columns:
         return df.withColumnRenamed("adj_close", "close")
-    raise KeyError("No valid price column found: the input has neither 'close' nor 'adj_close'")
+    raise KeyError(f"close and adj_close are both missing from the columns {df.columns}")
 
 
 def drop_missing_price(df: DataFrame, price: str = "close") -> DataFrame:

@@ -273,6 +273,13 @@ def fit_models(history: DataFrame, keys: Sequence[str], ds: str = "ds", y: str =
     return partials.groupBy(*keys).applyInPandas(solve_series, model_schema)
 
 
+def history_hashes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``history_hash`` of each series: 128 bits that change with any date or value, whatever the row order."""
+    row = [F.col("ds"), F.col("y").cast("double")]
+    return history.groupBy(*keys).agg(
+        F.array(*[F.bit_xor(F.xxhash64(*row, F.lit(seed))) for seed in (1, 2)]).alias("history_hash"))
+
+
 def _p(i: F.Column | int) -> F.Column:
     """0-based element of the parameter array."""
     idx = i + 1 if isinstance(i, int) else i + F.lit(1)

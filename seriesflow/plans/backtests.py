@@ -83,7 +83,7 @@ def run_strategy_backtest_on(bars: DataFrame, strategy_name: str = "moving_avera
     in_p = period_bars(resolve_close(bars), period, as_of)
     cleaned = clean_for_backtest(in_p)
     if fail_if_empty and cleaned.isEmpty():
-        raise ValueError("no bars are left after cleaning; try another symbol set or period")
+        raise ValueError(f"no bars to trade: each one of the {period} up to {as_of or 'the last day'} has a gap")
     curve = strategy_curve(cleaned, strategy_name, capital)
     return curve.select(*CURVE_COLUMNS), usable_series(in_p)
 
@@ -256,24 +256,29 @@ def parameter_grid_backtest(spark: SparkSession, data_dir: str,
         "max_equity", "min_equity")
 
 
-def _all_strategy_signals(cleaned: DataFrame) -> DataFrame:
+def all_strategy_signals(cleaned: DataFrame, margin: float = MARGIN) -> DataFrame:
     """Default signals of the three strategies side by side on the same rows."""
     df = cleaned.select("symbol", "ts", "close")
     for name, prefix in zip(STRATEGY_ORDER, ("ma_", "bollinger_", "rsi_")):
-        df = apply_stages(df, SIGNAL_COLUMNS[name]("close", KEYS, "ts", prefix=prefix))
+        df = apply_stages(df, SIGNAL_COLUMNS[name]("close", KEYS, "ts", margin=margin, prefix=prefix))
     return df
 
 
+def strategy_outcomes(cleaned: DataFrame) -> DataFrame:
+    """Per symbol, each strategy's last signal and its return in percent, on the same rows."""
+    prefixes = ("ma_", "bollinger_", "rsi_")
+    df = apply_stages(all_strategy_signals(cleaned), return_columns("close", KEYS, "ts", "shared_return"))
+    for prefix in prefixes:
+        df = apply_stages(df, compounding_columns(f"{prefix}signal", "shared_return", KEYS, "ts", prefix=prefix))
+    return df.groupBy("symbol").agg(
+        *[F.max_by(f"{p}signal", "ts").alias(f"{p}signal") for p in prefixes],
+        *[round_money((F.max_by(f"{p}equity", "ts") - CAPITAL) / CAPITAL * 100).alias(f"{p}return") for p in prefixes])
+
+
 def strategy_comparison(spark: SparkSession, data_dir: str, period: str = "1y",
                         as_of: dt.date | None = None) -> DataFrame:
     """Per symbol, the return of each strategy on the same cleaned rows and the best one."""
-    df = _all_strategy_signals(_cleaned(spark, data_dir, period, as_of))
-    df = apply_stages(df, return_columns("close", KEYS, "ts", "shared_return"))
-    for prefix in ("ma_", "bollinger_", "rsi_"):
-        df = apply_stages(df, compounding_columns(f"{prefix}signal", "shared_return", KEYS, "ts", prefix=prefix))
-    stats = df.groupBy("symbol").agg(*[
-        round_money((F.max_by(f"{p}equity", "ts") - CAPITAL) / CAPITAL * 100).alias(f"{p}return")
-        for p in ("ma_", "bollinger_", "rsi_")])
+    stats = strategy_outcomes(_cleaned(spark, data_dir, period, as_of))
     best_value = F.greatest("ma_return", "bollinger_return", "rsi_return")
     best = (F.when(F.col("ma_return") == best_value, "moving_average")
             .when(F.col("bollinger_return") == best_value, "bollinger")
@@ -284,7 +289,7 @@ def strategy_comparison(spark: SparkSession, data_dir: str, period: str = "1y",
 def signal_agreement(spark: SparkSession, data_dir: str, period: str = "1y",
                      as_of: dt.date | None = None) -> DataFrame:
     """The three default signals side by side and how many of them agree."""
-    df = _all_strategy_signals(_cleaned(spark, data_dir, period, as_of))
+    df = all_strategy_signals(_cleaned(spark, data_dir, period, as_of))
     a, b, c = F.col("ma_signal"), F.col("bollinger_signal"), F.col("rsi_signal")
     agree = (F.when((a == b) & (b == c), 3)
              .when((a == b) | (b == c) | (a == c), 2)
@@ -446,7 +451,7 @@ def moving_average_sql(src: str, name: str, key: str = "symbol", short: int = 20
                avg(close) {_over(key, l_frame)} AS l FROM {src}) x)"""
 
 
-def _bollinger_sql(src: str, name: str, key: str = "symbol") -> str:
+def bollinger_sql(src: str, name: str, key: str = "symbol") -> str:
     frame = "ROWS BETWEEN 19 PRECEDING AND CURRENT ROW"
     return f"""{name} AS (
   SELECT {key}, ts, close, CASE WHEN close > u + 1e-9 THEN -1 WHEN close < lo - 1e-9 THEN 1 ELSE 0 END AS signal
@@ -456,7 +461,7 @@ def _bollinger_sql(src: str, name: str, key: str = "symbol") -> str:
         FROM {src}) x)"""
 
 
-def _rsi_sql(src: str, name: str, key: str = "symbol") -> str:
+def rsi_sql(src: str, name: str, key: str = "symbol") -> str:
     frame = "ROWS BETWEEN 13 PRECEDING AND CURRENT ROW"
     return f"""{name} AS (
   SELECT {key}, ts, close, CASE WHEN rsi > 70 + 1e-9 THEN -1 WHEN rsi < 30 - 1e-9 THEN 1 ELSE 0 END AS signal
@@ -467,7 +472,7 @@ def _rsi_sql(src: str, name: str, key: str = "symbol") -> str:
               FROM (SELECT {key}, ts, close, close - lag(close) {_over(key)} AS d FROM {src}) a) b) c)"""
 
 
-def _equity_sql(sig: str, name: str, key: str = "symbol") -> str:
+def equity_sql(sig: str, name: str, key: str = "symbol") -> str:
     return f"""{name} AS (
   SELECT {key}, ts, close, signal,
          10000 * product(1 + position * r) {_over(key, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")}
@@ -489,7 +494,7 @@ bounds AS (SELECT max(ts) AS as_of FROM bars)"""
 
 SIGNAL_AGREEMENT_SQL = f"""
 WITH {BARS_AND_BOUNDS_SQL}, {cleaned_sql("cleaned", 12)},
-{moving_average_sql("cleaned", "ma")}, {_bollinger_sql("cleaned", "bb")}, {_rsi_sql("cleaned", "rs")}
+{moving_average_sql("cleaned", "ma")}, {bollinger_sql("cleaned", "bb")}, {rsi_sql("cleaned", "rs")}
 SELECT m.symbol, m.ts, m.signal AS ma_signal, b.signal AS bollinger_signal, r.signal AS rsi_signal,
        CASE WHEN m.signal = b.signal AND b.signal = r.signal THEN 3
             WHEN m.signal = b.signal OR b.signal = r.signal OR m.signal = r.signal THEN 2
@@ -500,8 +505,8 @@ _RETURN_SQL = "round_even((arg_max(equity, ts) - 10000) / 10000 * 100, 2)"
 
 STRATEGY_COMPARISON_SQL = f"""
 WITH {BARS_AND_BOUNDS_SQL}, {cleaned_sql("cleaned", 12)},
-{moving_average_sql("cleaned", "ma")}, {_bollinger_sql("cleaned", "bb")}, {_rsi_sql("cleaned", "rs")},
-{_equity_sql("ma", "ma_eq")}, {_equity_sql("bb", "bb_eq")}, {_equity_sql("rs", "rs_eq")},
+{moving_average_sql("cleaned", "ma")}, {bollinger_sql("cleaned", "bb")}, {rsi_sql("cleaned", "rs")},
+{equity_sql("ma", "ma_eq")}, {equity_sql("bb", "bb_eq")}, {equity_sql("rs", "rs_eq")},
 ret AS (SELECT m.symbol, m.ma_return, b.bollinger_return, r.rsi_return
         FROM (SELECT symbol, {_RETURN_SQL} AS ma_return FROM ma_eq GROUP BY symbol) m
         JOIN (SELECT symbol, {_RETURN_SQL} AS bollinger_return FROM bb_eq GROUP BY symbol) b USING (symbol)
@@ -515,7 +520,7 @@ MULTI_PERIOD_BACKTEST_SQL = f"""
 WITH {BARS_AND_BOUNDS_SQL},
 {", ".join(cleaned_sql("c_" + p, m) for p, m in PERIOD_MONTHS.items())},
 tagged AS ({" UNION ALL ".join(f"SELECT symbol, '{p}' AS period, ts, close FROM c_{p}" for p in PERIOD_MONTHS)}),
-{moving_average_sql("tagged", "ma", "symbol, period")}, {_equity_sql("ma", "curve", "symbol, period")}
+{moving_average_sql("tagged", "ma", "symbol, period")}, {equity_sql("ma", "curve", "symbol, period")}
 SELECT symbol, period,
        round_even(arg_max(equity, ts), 2) AS final_equity,
        round_even(arg_max(equity, ts) - 10000, 2) AS net_profit,
@@ -526,7 +531,7 @@ FROM curve GROUP BY symbol, period"""
 
 PARAMETER_GRID_BACKTEST_SQL = f"""
 WITH {BARS_AND_BOUNDS_SQL}, {cleaned_sql("cleaned", 60)},
-{", ".join(moving_average_sql("cleaned", f"ma_{s}_{l}", short=s, long=l) + ", " + _equity_sql(f"ma_{s}_{l}", f"eq_{s}_{l}")
+{", ".join(moving_average_sql("cleaned", f"ma_{s}_{l}", short=s, long=l) + ", " + equity_sql(f"ma_{s}_{l}", f"eq_{s}_{l}")
            for s in (5, 10, 20) for l in (50, 100, 200))}
 {" UNION ALL ".join(
     f"SELECT symbol, {s} AS short_window, {l} AS long_window, arg_max(equity, ts) AS final_equity, "

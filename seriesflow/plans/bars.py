@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from seriesflow.sources.bars import (
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.trades import read_trade_bars
 
+log = logging.getLogger(__name__)
+
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_bars(spark, data_dir)
@@ -30,9 +34,21 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing_price(_bars(spark, data_dir))
 
 
-def resolve_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bars with the price column chosen by schema."""
-    return resolve_close(_bars(spark, data_dir)).select("symbol", "ts", "close")
+def closes_by_input(inputs: dict[str, DataFrame]) -> DataFrame:
+    """symbol, ts and close of several bar tables, with the name of each as ``input``.
+
+    Each table's price column is chosen once, by its columns.  A table without
+    any is refused: the error is logged, and the others go on.
+    """
+    closes = []
+    for name, bars in inputs.items():
+        try:
+            closes.append(resolve_close(bars).select(F.lit(name).alias("input"), "symbol", "ts", "close"))
+        except KeyError as error:
+            log.error("bars of input %s are refused: %s", name, error.args[0])
+    if not closes:
+        raise KeyError(f"close and adj_close are both missing from every input: {', '.join(inputs)}")
+    return reduce(DataFrame.union, closes)
 
 
 def drop_missing_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +152,6 @@ _W = "PARTITION BY symbol ORDER BY ts"
 _CB = f"WITH current_bars AS ({CURRENT_BARS_SQL})"
 _PRICED = f"{_CB}, priced AS (SELECT * FROM current_bars WHERE close IS NOT NULL)"
 
-RESOLVE_CLOSE_SQL = f"{_CB} SELECT symbol, ts, close FROM current_bars"
-
 DROP_MISSING_PRICE_SQL = f"""{_PRICED}
 SELECT symbol, ts, open, high, low, close, adj_close, volume FROM priced"""
 

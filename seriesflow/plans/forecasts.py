@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators.cleaning import drop_missing_price
-from seriesflow.operators.forecast import fit_models, forecast_rows, score
-from seriesflow.operators.sales import channel_daily_sales, monthly_sales, store_monthly_sales
+from seriesflow.operators.calendar import next_month_end
+from seriesflow.operators.forecast import fit_models, forecast_rows, history_hashes, score
+from seriesflow.operators.sales import channel_daily_sales, known_histories, monthly_sales, store_monthly_sales
 from seriesflow.plans.backtests import period_bars
 from seriesflow.sources.bars import current_bars, latest_ts
 from seriesflow.sources.orders import read_current_orders
@@ -25,9 +26,12 @@ def close_history(spark: SparkSession, data_dir: str, period: str = "1y",
     raw = read_table(spark, data_dir, "bars")
     if as_of is None:
         as_of = latest_ts(raw)
+    return reusable(_closes(raw, period, as_of))
+
+
+def _closes(raw: DataFrame, period: str, as_of: dt.date) -> DataFrame:
     bars = period_bars(current_bars(raw), period, as_of)
-    history = drop_missing_price(bars).select("symbol", F.col("ts").alias("ds"), F.col("close").alias("y"))
-    return reusable(history)
+    return drop_missing_price(bars).select("symbol", F.col("ts").alias("ds"), F.col("close").alias("y"))
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -74,6 +78,45 @@ def forecast_fit(spark: SparkSession, data_dir: str, period: str = "1y",
     return models
 
 
+def forecast_model_refresh(spark: SparkSession, data_dir: str, fitted_at: dt.datetime | None = None,
+                           period: str = "1y", model_table: str | None = None,
+                           output_dir: str | None = None) -> DataFrame:
+    """Refit the models of symbols whose close history changed, and keep all others as stored.
+
+    ``model_table`` is a table that an earlier run of this job wrote.  Without
+    one, the models are first fitted as of ``fitted_at``, from the bars loaded
+    before it; that is an hour before the last load by default.  The result is
+    written with a hash of every history, so the next run can start from it.
+    """
+    from seriesflow.session import run_folder
+
+    folder = run_folder(spark, "forecast_model_refresh", output_dir)
+    raw = read_table(spark, data_dir, "bars")
+    last = raw.agg(F.max("ts").alias("ts"), F.max(F.unix_micros("loaded_at")).alias("loaded")).first()
+    if model_table is None:
+        before = F.timestamp_micros(F.lit((last.loaded or 0) - 3_600_000_000)) if fitted_at is None else F.lit(fitted_at)
+        earlier = reusable(_closes(raw.where(F.col("loaded_at") < before), period, last.ts))
+        model_table = f"{folder}/earlier"
+        write_table(fit_models(earlier, ["symbol"]).join(history_hashes(earlier, ["symbol"]), "symbol"), model_table)
+    refreshed = refresh_models(spark.read.parquet(model_table), reusable(_closes(raw, period, last.ts)), ["symbol"])
+    return write_table(refreshed, f"{folder}/models").drop("history_hash")
+
+
+def refresh_models(stored: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored models of unchanged series beside new ones of all others, with ``refit``.
+
+    ``stored`` is a model table with the ``history_hash`` of each series.  Only
+    the histories of changed and new series are read into a fit.
+    """
+    hashes = history_hashes(history, keys)
+    stored = stored.drop("refit")
+    kept = stored.join(hashes, [*keys, "history_hash"], "left_semi").withColumn("refit", F.lit(False))
+    changed = history.join(kept.select(*keys), keys, "left_anti")
+    fitted = fit_models(changed, keys).join(hashes, keys).withColumn("refit", F.lit(True))
+    columns = [*keys, "refit", *[c for c in stored.columns if c not in keys]]
+    return kept.select(columns).union(fitted.select(columns))
+
+
 def forecast_from_models(spark: SparkSession, data_dir: str, horizon: int = 90, period: str = "1y",
                          as_of: dt.date | None = None, models: DataFrame | None = None,
                          output_dir: str | None = None) -> DataFrame:
@@ -161,3 +204,26 @@ def channel_daily_forecast(spark: SparkSession, data_dir: str, horizon: int = 90
     """Forecast daily sales per channel ``horizon`` days ahead."""
     history = channel_daily_sales(read_current_orders(spark, data_dir))
     return _sales_forecast(history, "channel", horizon, "D")
+
+
+def sales_forecast_horizon_error(spark: SparkSession, data_dir: str, periods: int = 12) -> DataFrame:
+    """How far the monthly sales forecast was off, by channel and months ahead.
+
+    The forecast is replayed at every past month end with at least two years of
+    history, on the sales known on that day: orders logged or changed later have
+    no part in its fit.  ``naive_mae`` is the error of repeating the last month.
+    """
+    log = read_table(spark, data_dir, "sales_orders")
+    series = ["channel", "origin"]
+    histories = reusable(known_histories(log, min_days=730))
+    ahead = histories.where("ds = origin").select(*series, F.col("y").alias("last_y"),
+                                                   F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("horizon"))
+    actual = monthly_sales(read_current_orders(spark, data_dir)).select("channel", "ds", F.col("y").cast("double").alias("y"))
+    due = ahead.withColumn("ds", next_month_end(F.col("origin"), F.col("horizon"))).join(actual, ["channel", "ds"])
+    scored = score(due, fit_models(histories, series), series)
+    inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return scored.groupBy("channel", "horizon").agg(
+        F.count("*").alias("points"),
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.abs(F.col("y") - F.col("last_y"))).alias("naive_mae"))

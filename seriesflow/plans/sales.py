@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.operators.calendar import future_month_ends
-from seriesflow.operators.sales import channel_daily_sales, monthly_sales, store_monthly_sales
+from seriesflow.operators.sales import channel_daily_sales, monthly_sales, sales_revisions, store_monthly_sales
 from seriesflow.sources.orders import SALES_ORDERS_MERGE_SQL as _ORDERS
 from seriesflow.sources.orders import read_current_orders
 from seriesflow.sources.tables import read_table
@@ -32,6 +32,15 @@ def future_month_ends_job(spark: SparkSession, data_dir: str, n: int = 12) -> Da
     return future_month_ends(monthly_sales_job(spark, data_dir), ["channel"], n)
 
 
+def monthly_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and month, sales as known when the month closed against sales as known now.
+
+    An order logged after its month had closed counts only now; one cancelled or
+    refunded after it counts only at the close.
+    """
+    return sales_revisions(read_table(spark, data_dir, "sales_orders"))
+
+
 # Reference SQL (DuckDB) over the current orders.
 _COUNTED = f"""WITH cur AS ({_ORDERS}),
 counted AS (SELECT *, CAST(timezone('UTC', order_ts) AS DATE) AS day FROM cur
@@ -56,3 +65,21 @@ UNION ALL
 SELECT channel, last_day(CAST(last_ds + INTERVAL 1 DAY + (i - 1) * INTERVAL 1 MONTH AS DATE)) AS ds,
        'future' AS segment
 FROM (SELECT channel, max(ds) AS last_ds FROM m GROUP BY channel) l, generate_series(1, 12) g(i)"""
+
+# At each close, the greatest version logged before it counts.
+MONTHLY_SALES_REVISIONS_SQL = f"""WITH now AS ({MONTHLY_SALES_SQL}),
+days AS (SELECT *, CAST(timezone('UTC', order_ts) AS DATE) AS day, CAST(timezone('UTC', updated_at) AS DATE) AS logged
+         FROM sales_orders),
+closes AS (SELECT DISTINCT last_day(day) AS ds FROM days),
+state AS (SELECT *, row_number() OVER (PARTITION BY order_id, closes.ds
+                      ORDER BY updated_at DESC, status DESC, amount DESC NULLS LAST, store_id DESC NULLS LAST,
+                               lower(trim(channel)) DESC NULLS LAST, order_ts DESC NULLS LAST) AS rn
+          FROM days JOIN closes ON logged <= closes.ds),
+at_close AS (SELECT lower(trim(channel)) AS channel, ds, sum(amount) AS y, count(*) AS orders
+             FROM state WHERE rn = 1 AND last_day(day) = ds AND status = 'completed' AND amount IS NOT NULL
+               AND channel IS NOT NULL
+             GROUP BY lower(trim(channel)), ds)
+SELECT coalesce(c.channel, n.channel) AS channel, coalesce(c.ds, n.ds) AS ds,
+       coalesce(c.y, 0) AS y_at_close, coalesce(c.orders, 0) AS orders_at_close,
+       coalesce(n.y, 0) AS y_now, coalesce(n.orders, 0) AS orders_now, coalesce(n.y, 0) - coalesce(c.y, 0) AS revision
+FROM at_close c FULL OUTER JOIN now n ON c.channel = n.channel AND c.ds = n.ds"""

@@ -12,10 +12,13 @@ from seriesflow.sources.tables import read_table
 ORDER_COLUMNS = ("order_id", "store_id", "channel", "order_ts", "amount", "status", "updated_at")
 
 
-def _version_struct() -> F.Column:
-    # Winner order: latest update, then status last alphabetically, then the
-    # largest amount (NULL lowest); the rest only makes the order total.
-    # Stored rows have canonical channels, so raw spellings must not decide.
+def version_order() -> F.Column:
+    """Sort key of an order's versions; the greatest is the current one.
+
+    The latest update wins, then the status last in the alphabet, then the
+    largest amount (NULL lowest); the rest only makes the order total.  Stored
+    rows have canonical channels, so raw spellings must not decide.
+    """
     return F.struct("updated_at", "status", "amount", "store_id",
                     canonical_channel("channel").alias("channel"), "order_ts")
 
@@ -34,7 +37,7 @@ def resolve_orders(versions: DataFrame) -> DataFrame:
     else:
         versions = versions.withColumn("version_rows", own)
     agg = versions.groupBy("order_id").agg(
-        F.max(_version_struct()).alias("w"),
+        F.max(version_order()).alias("w"),
         F.array_distinct(F.flatten(F.collect_list("version_rows"))).alias("version_rows"),
     )
     return agg.select(
@@ -61,7 +64,7 @@ def current_orders(log: DataFrame) -> DataFrame:
     repeats count once.
     """
     agg = log.groupBy("order_id").agg(
-        F.max(_version_struct()).alias("w"),
+        F.max(version_order()).alias("w"),
         F.count_distinct(_raw_struct()).alias("versions"),
     )
     return agg.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import nan_to_null
 from seriesflow.sources import store
+from seriesflow.sources.bars import bar_month
 from seriesflow.sources.tables import WIDE_FIELDS, read_wide_bars
 
 LONG_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "batch_id")
@@ -60,14 +61,14 @@ def wide_download_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
                          long_table: str | None = None) -> DataFrame:
     """Flatten all downloads and merge them into a long-bars table keyed by (symbol, ts).
 
-    The table at ``long_table`` keeps what earlier runs merged; without one, a
+    Only the months that the downloads cover are rewritten.  The table at ``long_table`` keeps what earlier runs merged; without one, a
     new table is started.
     """
     from seriesflow.session import run_folder
 
     path = long_table or run_folder(spark, "long_bars", output_dir)
     merged = store.merge_into(spark, path, unpivot_downloads(read_wide_bars(spark, data_dir)),
-                              _resolve_long)
+                              _resolve_long, partition_by=bar_month)
     return merged.select(*LONG_COLUMNS)
 
 

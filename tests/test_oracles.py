@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duckdb_frame, mismatches
-from seriesflow.plans import backtests, bars, predictions, sales
+from seriesflow.plans import backtests, bars, predictions, sales, strategy_reports
 from seriesflow.sources import bars as bar_sources
 from seriesflow.sources import orders, signal_feed, trades
 
@@ -14,7 +14,6 @@ CASES = {
     "vendor_bars_upsert": (bar_sources.vendor_bars_upsert, bar_sources.VENDOR_BARS_UPSERT_SQL, ["symbol", "ts"]),
     "bars_by_period": (bar_sources.bars_by_period_job, bar_sources.BARS_BY_PERIOD_SQL, ["symbol", "ts"]),
     "bars_since": (bar_sources.bars_since_job, bar_sources.BARS_SINCE_SQL, ["symbol", "ts"]),
-    "resolve_close": (bars.resolve_close_job, bars.RESOLVE_CLOSE_SQL, ["symbol", "ts"]),
     "drop_missing_price": (bars.drop_missing_price_job, bars.DROP_MISSING_PRICE_SQL, ["symbol", "ts"]),
     "drop_incomplete_rows": (bars.drop_incomplete_rows_job, bars.DROP_INCOMPLETE_ROWS_SQL, ["symbol", "ts"]),
     "rolling_mean": (bars.rolling_mean_job, bars.ROLLING_MEAN_SQL, ["symbol", "ts"]),
@@ -54,12 +53,21 @@ CASES = {
                               ["symbol", "period"]),
     "parameter_grid_backtest": (backtests.parameter_grid_backtest, backtests.PARAMETER_GRID_BACKTEST_SQL,
                                 ["symbol", "short_window", "long_window"]),
+    "monthly_sales_revisions": (sales.monthly_sales_revisions, sales.MONTHLY_SALES_REVISIONS_SQL, ["channel", "ds"]),
+    "strategy_drawdown": (strategy_reports.strategy_drawdown, strategy_reports.STRATEGY_DRAWDOWN_SQL,
+                          ["symbol", "strategy"]),
+    "strategy_trade_log": (strategy_reports.strategy_trade_log, strategy_reports.STRATEGY_TRADE_LOG_SQL,
+                           ["symbol", "strategy", "entry_ts"]),
+    "strategy_fill_costs": (strategy_reports.strategy_fill_costs, strategy_reports.STRATEGY_FILL_COSTS_SQL,
+                            ["symbol", "ts"]),
+    "walk_forward_backtest": (strategy_reports.walk_forward_backtest, strategy_reports.WALK_FORWARD_BACKTEST_SQL,
+                              ["symbol", "year"]),
     "next_close_features": (predictions.next_close_features, predictions.NEXT_CLOSE_FEATURES_SQL, ["symbol", "ts"]),
     "naive_next_close_rmse": (predictions.naive_next_close_rmse, predictions.NAIVE_NEXT_CLOSE_RMSE_SQL, ["symbol"]),
 }
 # Rounded money may differ by one cent on an exact half.
 CENT = {"ma_backtest_stats", "backtest_stats", "top_symbols_by_return", "trade_bars_ma_stats",
-        "strategy_comparison", "multi_period_backtest"}
+        "strategy_comparison", "multi_period_backtest", "strategy_drawdown"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
