@@ -51,7 +51,7 @@ def drawdown(curve: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
     ``trough_ts`` is the first date of that fall, and ``peak_ts`` the last date
     before it at which the curve stood at its peak.  A curve that never falls
-    has 0 and no dates.
+    has 0 and no dates.  ``final_equity`` comes along, as one pass gives both.
     """
     all_rows = whole(keys)
     top = F.col("top")
@@ -63,7 +63,7 @@ def drawdown(curve: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
             .withColumn("peak", F.max(F.when(F.col("ts") == F.col("trough"), top)).over(all_rows)))
     at_peak = (F.col("ts") < F.col("trough")) & (F.col("equity") >= F.col("peak") * (1 - SAME))
     return rows.groupBy(*keys).agg(
-        F.max("fall").alias("max_drawdown_pct"), F.max(F.when(at_peak, F.col("ts"))).alias("peak_ts"), F.max("trough").alias("trough_ts"))
+        F.max_by("equity", "ts").alias("final_equity"), F.max("fall").alias("max_drawdown_pct"), F.max(F.when(at_peak, F.col("ts"))).alias("peak_ts"), F.max("trough").alias("trough_ts"))
 
 
 def daily_average_prices(prints: DataFrame, day: F.Column) -> DataFrame:

@@ -45,10 +45,9 @@ def strategy_drawdown(spark: SparkSession, data_dir: str, capital: float = CAPIT
                       bar_table: str | None = None) -> DataFrame:
     """Return and deepest fall of each strategy's equity curve, to compare risk as well as return."""
     curve = backtest_equity(_signals_by_strategy(spark, data_dir, bar_table, margin), capital=capital, keys=STRATEGY_KEYS)
-    final = round_money((F.max_by("equity", "ts") - capital) / capital * 100)
-    returns = curve.groupBy(*STRATEGY_KEYS).agg(final.alias("return_pct"))
-    return returns.join(drawdown(curve, STRATEGY_KEYS), list(STRATEGY_KEYS)).select(
-        "symbol", "strategy", "return_pct", "max_drawdown_pct", "peak_ts", "trough_ts")
+    return_pct = round_money((F.col("final_equity") - capital) / capital * 100)
+    return drawdown(curve, STRATEGY_KEYS).select(
+        "symbol", "strategy", return_pct.alias("return_pct"), "max_drawdown_pct", "peak_ts", "trough_ts")
 
 
 def strategy_fill_costs(spark: SparkSession, data_dir: str, strategy_name: str = "moving_average",
