@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.llm.shingles import mix, powers
@@ -92,18 +92,18 @@ def _entries(keys: np.ndarray, spans: np.ndarray, row: int) -> np.ndarray:
     return entries
 
 
-def suffixes(text: bytes, row: int, _marks: None = None) -> Iterator[np.ndarray]:
+def suffixes(text: bytes | None, row: int, _marks: None = None) -> Iterator[np.ndarray]:
     """One entry per suffix that strings of this text choose."""
-    for _, found in pieces(text):
+    for _, found in pieces(text or b""):
         yield _entries(found.keys, found.spans, row)
         # A second span makes the group's strings be compared one by one.
         yield _entries(found.keys[found.periodic], ~found.spans[found.periodic], row)
 
 
-def single_strings(text: bytes, row: int, open_spans: list[int]) -> Iterator[np.ndarray]:
+def single_strings(packed: bytes, row: int, open_spans: list[int]) -> Iterator[np.ndarray]:
     """One entry per string in the groups that are still open."""
     spans = np.array(open_spans, dtype=np.int64).view(np.uint64)
-    for _, found in pieces(text):
+    for _, found in pieces(unpack(packed)):
         hashes = found.hashes(found.starts(np.flatnonzero(np.isin(found.spans, spans))), LENGTH)
         yield _entries(hashes, hashes, row)
 
@@ -201,7 +201,7 @@ def match_part(table: pa.Table) -> pa.Table:
 def find_matches(texts: DataFrame, source: Callable, parts: int) -> DataFrame:
     """Marks of the spans that are repeated, and of those whose strings must be compared.
 
-    ``texts`` has row, packed text and marks; ``source`` gives a text's entries.
+    ``texts`` has row, data and marks; ``source`` gives the entries of a text from its data.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,8 +229,8 @@ def find_matches(texts: DataFrame, source: Callable, parts: int) -> DataFrame:
 
         size = 0
         for batch in batches:
-            for row, packed, marks in zip(*(batch[c].to_pylist() for c in ("row", "packed", "marks")), strict=True):
-                for entries in source(unpack(packed), row, marks):
+            for row, data, marks in zip(*(batch[c] for c in ("row", "data", "marks")), strict=True):
+                for entries in source(data.as_py(), row.as_py(), marks.as_py()):
                     held.append(entries)
                     size += len(entries)
                 if size >= ARRAY_ENTRIES:
@@ -238,7 +238,7 @@ def find_matches(texts: DataFrame, source: Callable, parts: int) -> DataFrame:
                     size = 0
         yield from deal()
 
-    arrays = texts.select("row", "packed", "marks").mapInArrow(build, "part int, settled boolean, entries binary")
+    arrays = texts.select("row", "data", "marks").mapInArrow(build, "part int, settled boolean, entries binary")
     return arrays.groupBy("part").applyInArrow(match_part, MARKS)
 
 
@@ -246,6 +246,10 @@ def unpack(packed: bytes) -> bytes:
     return zstandard.decompress(packed) if packed else b""
 
 
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
 def packed_texts(docs: DataFrame) -> DataFrame:
     """Row key, id and compressed UTF-8 text of every document, to exchange less."""
 
@@ -255,7 +259,7 @@ def packed_texts(docs: DataFrame) -> DataFrame:
             packed = [packer.compress(t) if t else b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(packed, pa.binary())], ["row", "doc_id", "packed"])
 
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
+    keyed = docs.select(row_key(), F.col("doc_id").cast("long"), "text")
     return keyed.mapInArrow(pack, "row long, doc_id long, packed binary")
 
 
@@ -291,8 +295,10 @@ def remove_long_repeats(docs: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = packed_texts(docs)
+    # The first search reads texts as they are: packing them would start a second Python worker per task.
+    whole = docs.select(row_key(), F.col("text").cast("binary").alias("data"), F.lit(None).cast("array<long>").alias("marks"))
     marks = (
-        find_matches(texts.withColumn("marks", F.lit(None).cast("array<long>")), suffixes, parts)
+        find_matches(whole, suffixes, parts)
         .groupBy("row")
         .agg(
             F.collect_set(F.when(~F.col("open"), F.col("span"))).alias("repeated"),
@@ -302,7 +308,7 @@ def remove_long_repeats(docs: DataFrame) -> DataFrame:
     )
     undecided = texts.join(marks.where(F.size("marks") > 0).select("row", "marks"), "row")
     strings = (
-        find_matches(undecided, single_strings, parts)
+        find_matches(undecided.withColumnRenamed("packed", "data"), single_strings, parts)
         .where("not open")
         .groupBy("row")
         .agg(F.collect_set("span").alias("strings"))
