@@ -40,7 +40,8 @@ ODD = re.compile(
 
 NEVER = 1 << 60
 
-#: Words whose encodings a worker remembers before it starts afresh.
+#: Words whose encodings a worker remembers; beyond that it forgets those that it
+#: has met in a single piece of text.
 REMEMBERED = 250_000
 
 #: Characters of text encoded between two visits to the trie.
@@ -78,10 +79,15 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.endings = {t[i:] for t in self.ids for i in range(len(t))}
+        self.beginnings = {t[:i] for t in self.ids for i in range(len(t) + 1)}
+        self.states: list[bytes] = [b""]
+        self.numbers: dict[bytes, int] = {b"": 0}
+        self.ends: list[list[tuple[int, int]]] = [[]]
+        self.steps: dict[int, int] = {}
         self.edges: dict[int, tuple[list[tuple[int, int]], list[tuple[int, int]]]] = {}
         self.beside: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.again: set[str] = set()
 
     def rims(self, token: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
         """The token itself and its parts along its left and its right edge.
@@ -119,34 +125,53 @@ class ByteBpe:
             known = self.beside[left, right] = not self.crossed(left, right)
         return known
 
-    def last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """Last token of ``word[:end]``, given those of all shorter prefixes."""
-        found, start = [], end - 1
-        while start >= 0 and (tail := word[start:end]) in self.endings:
-            if tail in self.ids:
-                found.append((start, self.ids[tail]))
-            start -= 1
-        for start, token in reversed(found):
-            if start == 0 or self.stay_apart(last[start], token):
-                return token
-        raise ValueError(f"no encoding ends at byte {end}")
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte.
+
+        A state is the longest end of the text so far that begins a vocabulary
+        entry; ``ends`` has the entries that end there, the longest first.
+        """
+        tail = self.states[state] + bytes([byte])
+        while tail not in self.beginnings:
+            tail = tail[1:]
+        if tail not in self.numbers:
+            self.numbers[tail] = len(self.states)
+            self.states.append(tail)
+            self.ends.append([(len(tail) - i, self.ids[tail[i:]]) for i in range(len(tail)) if tail[i:] in self.ids])
+        self.steps[state << 8 | byte] = self.numbers[tail]
+        return self.numbers[tail]
 
     def learn(self, words: set[str]) -> None:
-        """Encode distinct words by one walk over their trie."""
-        before, last = b"", [0]
+        """Encode distinct words by one walk over their trie.
+
+        ``last`` holds the last token of every prefix of the word: the longest
+        entry ending there that stays apart from the last token before it.
+        """
+        before, last, states = b"", [0], [0]
+        steps, ends, beside, sizes = self.steps.get, self.ends, self.beside.get, self.bytes
         for word, text in sorted((w.encode(), w) for w in words):
             shared = 0
             for a, b in zip(before, word, strict=False):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], states[shared + 1 :]
+            state = states[shared]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_token(word, end, last))
+                byte = word[end - 1]
+                state = steps(state << 8 | byte) or self.step(state, byte)
+                states.append(state)
+                for length, token in ends[state]:
+                    left = last[end - length]
+                    if length == end or (beside((left, token)) or self.stay_apart(left, token)):
+                        last.append(token)
+                        break
+                else:
+                    raise ValueError(f"no encoding ends at byte {end}")
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
-                end -= len(self.bytes[last[end]])
+                end -= len(sizes[last[end]])
             self.known[text] = tuple(reversed(tokens))
             before = word
 
@@ -165,10 +190,13 @@ class ByteBpe:
             size += len(text or "")
             if size >= PIECE or i == len(texts) - 1:
                 if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                    self.beside.clear()
+                    self.known = {w: self.known[w] for w in self.again}
+                    self.again.clear()
                 self.known |= {t: (i,) for t, i in self.special.items()}
-                self.learn(set().union(*held) - self.known.keys())
+                found = set().union(*held)
+                new = found.difference(self.known)
+                self.again |= found - new
+                self.learn(new)
                 for words in held:
                     yield list(chain.from_iterable(map(self.known.__getitem__, words)))
                 held, size = [], 0
@@ -202,46 +230,50 @@ def token_lists(encoded: Iterator[list[int]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, dtype=np.int32)))
 
 
-def _replaced(df: DataFrame, source: str, target: str, kind: str, apply: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``df`` with column ``target`` computed from ``source`` in Arrow batches."""
-    kept = df.drop(target) if target != source else df
-    result = kept.withColumn(target, F.lit(None).cast(kind)) if target != source else kept
+def _with_columns(df: DataFrame, source: str, kinds: dict[str, str], apply: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``df`` with new columns, of the given types, computed from ``source`` in Arrow batches."""
+    kept = df.drop(*(name for name in kinds if name != source))
+    result = kept.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.get_field_index(source)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, apply(batch.column(place))], [*batch.schema.names, target]
-            )
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            columns |= dict(zip(kinds, apply(columns[source]), strict=True))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return kept.mapInArrow(run, result.schema)
 
 
-def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", tokens: str = "token_ids") -> DataFrame:
+def _decoded(bpe: ByteBpe, tokens: pa.ListArray) -> pa.Array:
+    return pa.array((bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in tokens), pa.string())
+
+
+def encode_texts(
+    df: DataFrame, tokenizer_file: str, text: str = "text", tokens: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """Add the token ids of every whole text as an array column.
 
     Null and empty texts get an empty array.  Special tokens written out in a
-    text are encoded as such.  An existing column of the target's name is
+    text are encoded as such.  With ``decoded``, a column of that name holds the
+    text that the tokens stand for.  Existing columns of the new names are
     replaced; all other columns are kept.
     """
     ship_package(df.sparkSession)
     held = df.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
-    return _replaced(
-        df, text, tokens, "array<int>", lambda column: token_lists(vocabulary(held.value).encode(column.to_pylist()))
-    )
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        bpe = vocabulary(held.value)
+        ids = token_lists(bpe.encode(texts.to_pylist()))
+        return [ids, _decoded(bpe, ids)] if decoded else [ids]
+
+    return _with_columns(df, text, {tokens: "array<int>"} | ({decoded: "string"} if decoded else {}), encode)
 
 
 def decode_tokens(df: DataFrame, tokenizer_file: str, tokens: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that token ids stand for; null ids decode to an empty text."""
     ship_package(df.sparkSession)
     held = df.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
-    return _replaced(
-        df, tokens, text, "string",
-        lambda column: pa.array(
-            (vocabulary(held.value).decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in column),
-            pa.string(),
-        ),
-    )
+    return _with_columns(df, tokens, {text: "string"}, lambda column: [_decoded(vocabulary(held.value), column)])
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -252,8 +284,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, tokenizer_file).drop("text")
-    return decode_tokens(encoded, tokenizer_file).select(
+    return encode_texts(docs, tokenizer_file, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
