@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm.bpe import decode_tokens, encode_texts
+from seriesflow.llm.bpe import encode_texts
 from seriesflow.llm.contamination import drop_contaminated
 from seriesflow.llm.line_dedup import drop_widespread_lines
 from seriesflow.llm.near_duplicates import drop_near_duplicates
@@ -46,7 +46,7 @@ def keep_benchmarks_out(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their token ids, and whether these decode to the same text."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = decode_tokens(encode_texts(docs, tokenizer_file), tokenizer_file)
+    encoded = encode_texts(docs, tokenizer_file, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select(*docs.columns, "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes_back"))
 
