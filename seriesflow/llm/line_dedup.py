@@ -7,7 +7,8 @@ Lines whose estimate is too near the threshold to trust are counted exactly.
 
 A text that many sites copy makes all its lines widespread, but these are no
 boilerplate.  The widespread lines are therefore counted once more, over the
-documents that consist mostly of other text.
+documents that have a text of their own beside them.  A copy with edits has none:
+its edited lines still begin or end like those of the other copies.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from seriesflow.session import checkpoint_dir
 #: within four of these of the threshold are replaced by exact counts.
 REGISTERS_LOG2, DOUBT = 10, 0.13
 
-#: Greatest share of widespread lines in a document that has a text of its own.
-#: A copy with a few edited lines has more.
-SHARED = 0.3
+#: A document with at most the first share of widespread lines has a text of its
+#: own.  Any other has one if at least the second share of it is in lines that
+#: neither begin nor end, for some words, like lines of many sites.
+SHARED, OWN, WORDS = 0.3, 1 / 3, 4
 
 #: Lines of these alone only set paragraphs apart.
 BLANKS = " \t\r\f\v\u00a0"
@@ -56,6 +58,27 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     return spread.where(sure).select("line").union(counted.select("line"))
 
 
+def _with_own_text(docs: DataFrame, row: Column, crowded: DataFrame, widespread: DataFrame, min_sites: int) -> DataFrame:
+    """Those ``crowded`` rows, full of widespread lines, that have a text of their own beside them."""
+    lines = (
+        docs.select(row.alias("row"), F.split("text", "\n").alias("lines"))
+        .join(crowded.select("row", "length"), "row")
+        .select("row", "length", F.explode("lines").alias("line"))
+        .select("row", "length", _key(F.col("line")).alias("line"), F.split(F.trim("line"), " +").alias("words"), F.char_length(F.trim("line")).alias("chars"))
+    )
+    ends = [F.when(F.size("words") >= WORDS, F.xxhash64(F.slice("words", at, WORDS), F.lit(at))) for at in (1, -WORDS)]
+    lines = lines.select("row", "length", "line", "chars", F.array_compact(F.array(*ends)).alias("ends")).distinct()
+    common = (
+        lines.select("row.site", F.explode("ends").alias("end")).distinct().groupBy("end").count()
+        .where(F.col("count") >= min_sites).select("end")
+    )
+    edited = (
+        lines.select("line", F.explode("ends").alias("end")).distinct().join(common, "end", "left_semi").select("line")
+    )
+    own = lines.join(edited.union(widespread).distinct(), "line", "left_anti")
+    return own.groupBy("row", "length").agg(F.sum("chars").alias("own")).where(F.col("own") >= OWN * F.col("length")).select("row")
+
+
 def drop_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """Every document without its boilerplate lines, and ``n_removed_lines``.
 
@@ -83,8 +106,10 @@ def drop_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int
         .checkpoint()
     )
     shared = F.aggregate("found.chars", F.lit(0), lambda total, chars: total + chars)
+    few = shared <= SHARED * F.col("length")
+    voters = found.where(few).union(found.join(_with_own_text(docs, row, found.where(~few), widespread, min_sites), "row", "left_semi").select(found.columns))
     boilerplate = (
-        found.where((shared <= SHARED * F.col("length")) & F.col("row.site").isNotNull())
+        voters.where(F.col("row.site").isNotNull())
         .select("row.site", F.explode("found.line").alias("line"))
         .distinct()
         .groupBy("line")

@@ -158,6 +158,21 @@ def test_texts_copied_to_many_sites_stay_whole(spark):
     assert cleaned == {d: text for d, text, _ in copies + edited + own} | {300: "a stub"}
 
 
+@pytest.mark.parametrize("own_lines", [8, 20])
+def test_a_menu_that_outweighs_the_text_is_removed(spark, own_lines):
+    rng = random.Random(own_lines)
+    sentence = lambda: " ".join(f"word{rng.randrange(5000)}" for _ in range(6))
+    menu = [f"{name} and all about {name} on this site" for name in ("news", "sport", "art", "food", "travel", "cars", "homes", "jobs", "games", "maps")]
+    pages = [(i, [sentence() for _ in range(own_lines)], f"s{i % 20}") for i in range(200)]
+    # Copies of one text with a word changed in every other line have few lines in common, but no text of their own.
+    story = [sentence() for _ in range(8)]
+    copies = [(1000 + i, [f"{line} changed{i}x{n}" if (n + i) % 2 else line for n, line in enumerate(story)], f"s{i % 20}") for i in range(60)]
+    rows = [(d, "\n".join(menu + text), site) for d, text, site in pages] + [(d, "\n".join(text), site) for d, text, site in copies]
+    cleaned = line_dedup.drop_widespread_lines(frame(spark, rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in cleaned} == {d: "\n".join(text) for d, text, _ in pages + copies}
+    assert sum(r.n_removed_lines for r in cleaned) == 2000
+
+
 def test_contaminated_documents(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     rows = [(1, f"before {item} after"), (2, "alpha beta gamma delta epsilon zeta"), (3, item.upper()), *ODD]
