@@ -208,6 +208,8 @@ def test_pages_lose_furniture_and_host_boilerplate(spark):
 @pytest.mark.parametrize("page, expected", [
     ("<html class=has-search><body class='single no-sidebar'><nav>Menu</nav><article>a story</article></body></html>", "a story"),
     ("<body class=no-sidebar><div>a story</div><footer>f</footer></body>", None),
+    ("<article><p class='share-price'>12 euros<div class=\"search-results big\">found<p id=notice-period>a month<p class='big notice'>x</article>",
+     "12 euros\nfound\na month"),
     ("<div>Site</div><div class='with-sidebar'><p>Menu</p><article><p>a long story<p class=ad>buy</article></div>", "a long story"),
     ("<main class=widget><h1>Title</h1><div id=no-comments><article>a long story</article></div></main>", "Title\na long story"),
     ("<article>a long story<div class=comments><article>nice</article><article>so nice</article></div></article>", "a long story"),
