@@ -91,6 +91,7 @@ MORE_KINDS = (
 )
 
 CONTEXT_CHARS, CONTEXT_WEIGHT, LEAST_SCORE = 40, 0.3, 0.5
+BLOCK_SPANS = 128
 
 
 def _steps(kind: Kind) -> str:
@@ -105,9 +106,15 @@ def _pieces(text: Column, kind: Kind) -> Column:
 
 
 def _spans(kind: Kind, order: int, steps: Column) -> Column:
-    """Spans with code point offsets, from the pieces of text that end in a match."""
+    """Spans with code point offsets, from the pieces of text that end in a match.
+
+    Every span copies those found before it, so the pieces are taken in blocks;
+    each block goes on from where the last one ended.
+    """
     step = "struct<start:int,kind_order:int,end:int,kind:string,score:double,confirmed:boolean>"
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{step}>").alias("spans"))
+
+    def begin(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<{step}>").alias("spans"))
 
     def advance(state: Column, piece: Column) -> Column:
         match = F.regexp_extract(piece, _steps(kind), 2)
@@ -124,7 +131,14 @@ def _spans(kind: Kind, order: int, steps: Column) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span.cast(step))).alias("spans"))
 
-    return F.filter(F.aggregate(steps, state, advance, lambda s: s["spans"]), lambda s: s["confirmed"])
+    def next_block(done: Column, first: Column) -> Column:
+        block = F.slice(steps, first, F.lit(BLOCK_SPANS))
+        return F.concat(done, F.array(F.aggregate(block, begin(F.element_at(done, -1)["at"]), advance)))
+
+    blocks = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK_SPANS)), F.array(begin(F.lit(0))), next_block
+    )
+    return F.filter(F.flatten(F.transform(blocks, lambda b: b["spans"])), lambda s: s["confirmed"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
