@@ -24,11 +24,14 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.session import run_folder, ship_package
+from seriesflow.session import checkpoint_dir, run_folder, ship_package
 
 #: Bytes of payload after which a task starts another archive.
 ARCHIVE_BYTES = 64 << 20
 
+#: Payloads looked up without a shuffle.  Any other is held by less than a thousandth of all pages.
+FREQUENT_PAYLOADS = 1000
+
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.jsonl"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -245,19 +248,40 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Only payloads of at least ``least_bytes`` bytes are shared.  Pages without
     an id are never referred to and never refer.
+
+    The most frequent payloads are few, whatever the number of pages, and are
+    looked up without a shuffle.  Their pages, and those that share nothing,
+    then join on a key of their own, so no task gets more than its part.
     """
-    digest = F.struct(F.sha1(F.col("html").cast("binary")).alias("sha1"), F.octet_length("html").alias("bytes"))
+    checkpoint_dir(pages.sparkSession)
+    digest = F.concat_ws(" ", F.sha1(F.col("html").cast("binary")), F.octet_length("html"))
     shareable = F.col("page_id").isNotNull() & (F.octet_length("html") >= least_bytes)
     pages = pages.select("page_id", "url", "html", F.when(shareable, digest).alias("digest"))
     shared = (
         pages.where("digest is not null")
         .groupBy("digest")
-        .agg(F.max("page_id").alias("latest"), F.min("page_id").alias("first"))
+        .agg(F.max("page_id").alias("latest"), F.min("page_id").alias("first"), F.count("*").alias("copies"))
         .where("latest > first")
-        .select("digest", "latest")
+        .select("digest", "latest", "copies")
+        .checkpoint()
+    )
+    frequent = shared.orderBy(F.desc("copies"), "digest").limit(FREQUENT_PAYLOADS)
+    found = pages.join(F.broadcast(frequent.select("digest", F.col("latest").alias("known"))), "digest", "left")
+    own_key = F.concat(F.lit("page "), F.xxhash64("page_id", "url").cast("string"))
+    keyed = found.withColumn("digest", F.when(F.col("known").isNull(), F.col("digest"))).withColumn(
+        "digest", F.coalesce("digest", own_key)
     )
-    refers = F.when(F.col("latest") != F.col("page_id"), F.col("latest"))
-    return pages.join(shared, "digest", "left").withColumn("refers_to", refers).drop("digest", "latest")
+    latest = F.coalesce("known", "latest")
+    return keyed.join(shared.drop("copies"), "digest", "left").select(
+        "page_id", "url", "html", F.when(latest != F.col("page_id"), latest).alias("refers_to")
+    )
+
+
+def shared_address(spark: SparkSession, folder: str) -> str:
+    """A folder's address with its store; a plain path lies in the cluster's default store."""
+    if "://" in folder:
+        return folder
+    return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/") + folder
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +289,6 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     folder = run_folder(spark, "web-archives")
     # Checkpointed, so that reading never writes the archives again.
-    archives = write_archives(with_revisits(pages), folder if "://" in folder else f"file://{folder}").checkpoint()
+    archives = write_archives(with_revisits(pages), shared_address(spark, folder)).checkpoint()
     spread = archives.repartition(max(1, archives.count()), "archive")
     return read_archives(spread, payloads=False).drop("payload")
