@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesflow.session import checkpoint_dir, ship_package
+from seriesflow.session import checkpoint_dir, ship_package, spread_groups
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1_024
@@ -116,22 +116,31 @@ def _packed(rows: DataFrame, shards: int, blob, name: str) -> DataFrame:
     return dealt.groupBy("part").applyInArrow(pack, f"part int, {name} binary")
 
 
-def _search(pairs: DataFrame, k: int) -> DataFrame:
-    """Best k per query and shard; ``pairs`` has a tree, a query block and its floors."""
+def _search(trees: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Best k per query and shard; ``blocks`` has query blocks, their floors and the shard to search.
+
+    A tree comes right before its query blocks, so it is sent and loaded once.
+    """
+    rows = blocks.select("part", "queries", "floors").unionByName(trees, allowMissingColumns=True)
+    rows = spread_groups(rows, ["part"]).sortWithinPartitions("part", F.col("tree").isNull())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
         for batch in batches:
-            for tree, block, floors in zip(*(batch[c] for c in ("tree", "queries", "floors")), strict=True):
+            for packed, block, floors in zip(*(batch[c] for c in ("tree", "queries", "floors")), strict=True):
+                if packed.is_valid:
+                    tree = pickle.loads(packed.as_py())
+                    continue
                 ids, queries = pickle.loads(block.as_py())
                 known = dict(floors.as_py() or [])
                 least = np.array([known.get(q, -math.inf) for q in ids.tolist()])
-                hits = list(pickle.loads(tree.as_py()).search(ids, queries, least, k))
+                hits = list(tree.search(ids, queries, least, k))
                 columns = zip(*hits, strict=True) if hits else [()] * 3
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"]
                 )
 
-    return pairs.select("tree", "queries", "floors").mapInArrow(run, HITS)
+    return rows.select("tree", "queries", "floors").mapInArrow(run, HITS)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
@@ -166,7 +175,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     home = F.pmod("block", F.lit(n_shards))
 
     first = blocks.withColumn("part", home).withColumn("floors", F.lit(None).cast("array<struct<q:long,s:long>>"))
-    near = _best(_search(first.join(trees, "part"), k), k).checkpoint()
+    near = _best(_search(trees, first, k), k).checkpoint()
     floors = (
         near.where(F.col("rank") == k)
         .groupBy(F.pmod(F.xxhash64("query_id", F.lit(7)), F.lit(n_blocks)).cast("int").alias("block"))
@@ -177,7 +186,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         .where(F.col("part") != home)
     )
-    far = _search(others.join(trees, "part"), k)
+    far = _search(trees, others, k)
     return _best(near.drop("rank").unionByName(far), k).select("query_id", "rank", "vec_id", "score")
 
 
