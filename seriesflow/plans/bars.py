@@ -16,7 +16,7 @@ from seriesflow.operators.cleaning import (
     drop_incomplete_rows, drop_missing_price, resolve_close, usable_series,
 )
 from seriesflow.operators.quality import bar_quality, close_reconciliation, invalid_bars, symbol_spellings
-from seriesflow.operators.strategies import bollinger_signals, moving_average_signals, rsi_signals
+from seriesflow.operators.strategies import MARGIN, bollinger_signals, moving_average_signals, rsi_signals
 from seriesflow.sources.bars import (
     BAR_COLUMNS, CURRENT_BARS_SQL, bars_by_period, normalise_bars, read_current_bars,
 )
@@ -92,22 +92,22 @@ def future_days_job(spark: SparkSession, data_dir: str, n: int = 90) -> DataFram
 
 
 def moving_average_signals_job(spark: SparkSession, data_dir: str, short_window: int = 20,
-                               long_window: int = 50) -> DataFrame:
+                               long_window: int = 50, margin: float = MARGIN) -> DataFrame:
     """Short and long moving averages of the close and the long/flat/short state on every priced bar."""
-    return moving_average_signals(_priced(spark, data_dir), short_window, long_window).select(
+    return moving_average_signals(_priced(spark, data_dir), short_window, long_window, margin=margin).select(
         "symbol", "ts", "close", "sma_short", "sma_long", "signal")
 
 
 def bollinger_signals_job(spark: SparkSession, data_dir: str, window: int = 20,
-                          num_std: float = 2) -> DataFrame:
+                          num_std: float = 2, margin: float = MARGIN) -> DataFrame:
     """Bollinger bands around the rolling mean of the close, buying below the lower band and selling above the upper."""
-    return bollinger_signals(_priced(spark, data_dir), window, num_std).select(
+    return bollinger_signals(_priced(spark, data_dir), window, num_std, margin=margin).select(
         "symbol", "ts", "close", "bollinger_upper", "bollinger_lower", "signal")
 
 
-def rsi_signals_job(spark: SparkSession, data_dir: str, window: int = 14) -> DataFrame:
+def rsi_signals_job(spark: SparkSession, data_dir: str, window: int = 14, margin: float = MARGIN) -> DataFrame:
     """Relative strength index from simple rolling means of gains and losses, buying below 30 and selling above 70."""
-    return rsi_signals(_priced(spark, data_dir), window).select("symbol", "ts", "close", "rsi", "signal")
+    return rsi_signals(_priced(spark, data_dir), window, margin=margin).select("symbol", "ts", "close", "rsi", "signal")
 
 
 def backtest_equity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from compare import duckdb_frame, mismatches
-from seriesflow.plans import backtests, bars, predictions, sales, strategy_reports
+from seriesflow.plans import backtests, bars, predictions, sales, strategy_reports, track_records
 from seriesflow.sources import bars as bar_sources
-from seriesflow.sources import orders, signal_feed, trades
+from seriesflow.sources import consolidated, orders, signal_feed, trades
 
 # name: (job, reference SQL, result key)
 CASES = {
@@ -62,12 +62,19 @@ CASES = {
                             ["symbol", "ts"]),
     "walk_forward_backtest": (strategy_reports.walk_forward_backtest, strategy_reports.WALK_FORWARD_BACKTEST_SQL,
                               ["symbol", "year"]),
+    "rolling_backtest_windows": (track_records.rolling_backtest_windows, track_records.ROLLING_BACKTEST_WINDOWS_SQL,
+                                 ["symbol", "window_end"]),
+    "portfolio_backtest": (track_records.portfolio_backtest, track_records.PORTFOLIO_BACKTEST_SQL, ["ts"]),
+    "external_signal_hindsight": (track_records.external_signal_hindsight, track_records.EXTERNAL_SIGNAL_HINDSIGHT_SQL,
+                                  ["strategy", "symbol"]),
+    "consolidated_daily_bars": (consolidated.consolidated_daily_bars, consolidated.CONSOLIDATED_DAILY_BARS_SQL,
+                                ["symbol", "ts"]),
     "next_close_features": (predictions.next_close_features, predictions.NEXT_CLOSE_FEATURES_SQL, ["symbol", "ts"]),
     "naive_next_close_rmse": (predictions.naive_next_close_rmse, predictions.NAIVE_NEXT_CLOSE_RMSE_SQL, ["symbol"]),
 }
 # Rounded money may differ by one cent on an exact half.
 CENT = {"ma_backtest_stats", "backtest_stats", "top_symbols_by_return", "trade_bars_ma_stats",
-        "strategy_comparison", "multi_period_backtest", "strategy_drawdown"}
+        "strategy_comparison", "multi_period_backtest", "strategy_drawdown", "rolling_backtest_windows"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
