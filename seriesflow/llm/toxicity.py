@@ -9,6 +9,7 @@ to a toxic span; a document's score follows from its words' probabilities.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -233,15 +234,24 @@ def is_held_out(doc_id: Column | str = "doc_id") -> Column:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Tagger:
     """Fit a tagger on the labelled documents that are not held out.
 
-    Rows with a null label, id or text are left out.
+    Rows with a null label, id or text are left out.  One task fits the bounded
+    sample, so no texts reach the driver and a lost executor only repeats it.
     """
+    ship_package(docs.sparkSession)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "toxic")), strict=True)]
+        rows.sort(key=lambda r: (r[0] * 2654435761 % 2**32, r[1]))
+        tagger = fit_tagger([text for _, text, _ in rows], [toxic == 1 for *_, toxic in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tagger)], pa.binary())], ["tagger"])
+
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out())
     sample = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(SAMPLE_DOCS)
     texts = docs.select("doc_id", "text").where(F.char_length("text") <= SAMPLE_CHARS)
-    # The limit above bounds the rows that are broadcast and those collected.
-    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").limit(2 * SAMPLE_DOCS).collect()
-    rows.sort(key=lambda r: (r.doc_id * 2654435761 % 2**32, r.text))
-    return fit_tagger([r.text for r in rows], [r.toxic == 1 for r in rows])
+    # The limit above bounds the rows that are broadcast and those of the task.
+    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").limit(2 * SAMPLE_DOCS)
+    fitted = rows.coalesce(1).mapInArrow(fit, "tagger binary").first()
+    return pickle.loads(fitted[0]) if fitted else fit_tagger([], [])
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -120,3 +120,11 @@ def test_directory_with_64_bit_fields():
         return b"\0" * min(n, missing) + tail[max(0, at - start) : max(0, at + n - start)]
 
     assert warc.zip_directory(read, start + len(tail)) == {"m": warc.Member(0, header, size, size)}
+
+
+def test_toxicity_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for table in (docs, docs.limit(0)):
+        scores = toxicity.score_toxicity(table, toxicity.learn_toxicity(table, labels)).collect()
+        assert len(scores) == table.count() and all(0 <= r.toxicity < 0.3 and r.toxic_spans == [] for r in scores)
