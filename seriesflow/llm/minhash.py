@@ -9,11 +9,11 @@ give 144 tables, for 72 minimum hashes instead of 864.
 Two sets with a Jaccard similarity of 0.85 miss each other in all tables with a
 probability of 1 in 45,000; with 0.9, of 1 in 3 million.
 
-Candidates are compared exactly.  In each bucket of a table, all sets are compared
-with one: the one that meets most others, which is the original if others were
-copied from it.  Sets at least a third alike are versions of one text, and all
-versions of a text are compared in blocks, without a row for every pair.  What
-is left are the few pairs that share a bucket by chance.
+Candidates are compared exactly.  Of all sets that it shares a bucket with, each set
+is first compared with one: the one that meets most others, which is the original
+if others were copied from it.  Sets at least a third alike are versions of one
+text, and all versions of a text are compared in blocks, without a row for every
+pair.  What is left are the few pairs of different texts that share a bucket.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm.near_duplicates import compared, components, set_ids, set_texts, version_links
+from seriesflow.llm.near_duplicates import alike_versions, compared, components, set_ids, set_texts, version_links
 from seriesflow.llm.shingles import mix, shingle_sets
 from seriesflow.session import checkpoint_dir, ship_package
 
@@ -95,19 +95,12 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     met = held.groupBy("set_id").agg(F.sum("n").alias("met"))
     hubs = held.join(met, "set_id").groupBy("bucket").agg(F.max(F.struct("met", "set_id")).alias("hub"))
-    likely = held.join(hubs, "bucket").select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).where("a != b")
-    seen = compared(likely.distinct(), texts, WORDS).where("3 * shared >= total").checkpoint()
+    suggested = held.join(hubs, "bucket").where("set_id != hub.set_id").groupBy(F.col("set_id").alias("a")).agg(F.max("hub").alias("hub"))
+    likely = suggested.select("a", F.col("hub.set_id").alias("b"))
+    seen = compared(likely, texts, WORDS).where("3 * shared >= total").checkpoint()
     direct = seen.where(linked).select("a", "b")
 
-    # The least set of a family has its own id as label, and so do all sets known to be connected with it.
-    versions = (
-        components(seen.select("a", "b"))
-        .withColumnRenamed("component", "family")
-        .join(components(direct).withColumnRenamed("component", "label"), "set_id", "left")
-        .withColumn("label", F.coalesce("label", "set_id"))
-        .join(held.select("set_id", "size").distinct(), "set_id")
-        .checkpoint()
-    )
+    versions = alike_versions(seen, linked).join(held.select("set_id", "size").distinct(), "set_id").checkpoint()
     within = direct.union(version_links(versions, texts, WORDS, ALIKE))
 
     placed = held.drop("n").join(versions.select("set_id", "family"), "set_id", "left").withColumn("family", F.coalesce("family", "set_id"))

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow.llm.shingles import mix, shingle_sets
@@ -272,30 +272,52 @@ def version_links(versions: DataFrame, texts: DataFrame, words: int, alike: int
     return met.join(texts, "set_id").groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, *graph: str) -> DataFrame:
     """(set_id, component) for every linked set; the component is its least member.
 
-    Every round, each set takes the least component among its neighbours' and
-    then that component's own, so the rounds grow with the logarithm of a chain.
+    Links (a, b) with different values of the ``graph`` columns belong to graphs of
+    their own, which are solved together.
+
+    Every round, each set hands the least set it knows first to its greater
+    neighbours and then to its lesser ones, until every set is linked with its
+    component alone.  The rounds grow with the logarithm of a chain, and a star
+    takes one.  No round has more links than the one before, and none needs a join.
     """
-    both = links.union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("set_id")).agg(F.least("set_id", F.min("b")).alias("component")).checkpoint()
+    edges = links.where("a != b").select(*graph, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        near = (
-            both.join(labels.withColumnRenamed("set_id", "b"), "b")
-            .groupBy(F.col("a").alias("set_id"))
-            .agg(F.min("component").alias("near"))
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        known = F.least("a", F.min("b").over(Window.partitionBy(*graph, "a")))
+        handed_up = (
+            edges.select(*graph, ends.alias("end"))
+            .select(*graph, "end.a", "end.b")
+            .withColumn("least", known)
+            .where("b > a")
+            .select(*graph, F.col("b").alias("a"), F.col("least").alias("b"), F.expr("least != a").alias("moved"))
         )
-        nearer = labels.join(near, "set_id").select(
-            "set_id", F.col("component").alias("before"), F.least("component", "near").alias("component")
+        edges = (
+            handed_up.withColumn("least", F.min("b").over(Window.partitionBy(*graph, "a")))
+            .select(*graph, F.expr("if(b = least, a, b)").alias("a"), F.col("least").alias("b"), F.expr("moved or b != least").alias("moved"))
+            .groupBy(*graph, "a", "b")
+            .agg(F.bool_or("moved").alias("moved"))
+            .checkpoint()
         )
-        jump = labels.select(F.col("set_id").alias("component"), F.col("component").alias("next"))
-        moved = nearer.join(jump, "component", "left").select(
-            "set_id", "before", F.least("component", "next").alias("component")
-        ).checkpoint()
-        labels = moved.select("set_id", "component")
-        if moved.where("component < before").isEmpty():
-            return labels
+        if edges.where("moved").isEmpty():
+            break
+    member = F.explode(F.array("a", "b")).alias("set_id")
+    return edges.select(*graph, member, F.col("b").alias("component")).distinct()
+
+
+def alike_versions(seen: DataFrame, linked: str) -> DataFrame:
+    """set_id, family and label of all sets in ``seen``, which holds pairs of versions of a text.
+
+    A family is connected by any pairs, and a label by those that link.  The least
+    set of a family has its own id as label, and so do all sets known to be
+    connected with it.
+    """
+    graphs = F.explode(F.expr(f"if({linked}, array('family', 'label'), array('family'))")).alias("graph")
+    found = components(seen.select(graphs, "a", "b"), "graph")
+    named = [F.min(F.when(F.col("graph") == name, F.col("component"))).alias(name) for name in ("family", "label")]
+    return found.groupBy("set_id").agg(*named).withColumn("label", F.coalesce("label", "set_id"))
 
 
 def _can_link(a: str, b: str) -> Column:
@@ -314,15 +336,7 @@ def link_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     likely = votes.groupBy(F.col("set_id").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
     seen = compared(likely, texts, words).where("3 * shared >= total").checkpoint()
     linked = seen.where(LINKED).select("a", "b")
-    # The least set of a family has its own id as label, and so do all sets known to be connected with it.
-    versions = (
-        components(seen.select("a", "b"))
-        .withColumnRenamed("component", "family")
-        .join(components(linked).withColumnRenamed("component", "label"), "set_id", "left")
-        .withColumn("label", F.coalesce("label", "set_id"))
-        .join(lists.select("set_id", "size").distinct(), "set_id")
-        .checkpoint()
-    )
+    versions = alike_versions(seen, LINKED).join(lists.select("set_id", "size").distinct(), "set_id").checkpoint()
     first = linked.union(version_links(versions, texts, words)).checkpoint()
     groups = components(first)
 

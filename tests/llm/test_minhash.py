@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from seriesflow.llm import minhash
+from seriesflow.llm import minhash, near_duplicates
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "A b"), (904, "a  B"), (None, "no id here at all"), (None, None), (905, "x" * 30_000)]
@@ -84,3 +84,35 @@ def test_long_sets_are_hashed_in_pieces(monkeypatch):
     whole = minhash.collections(shingles)
     monkeypatch.setattr(minhash, "PIECE", 700)
     assert np.array_equal(minhash.collections(shingles), whole)
+
+
+def test_each_set_is_first_compared_with_one_other(spark, rows, monkeypatch):
+    counts = []
+
+    def counted(pairs, texts, words):
+        counts.append(pairs.count())
+        return near_duplicates.compared(pairs, texts, words)
+
+    monkeypatch.setattr(minhash, "compared", counted)
+    copies = spark.createDataFrame([r for r in rows if r[0] is not None and r[0] < 200], "doc_id long, text string")
+    minhash.near_copies(copies).collect()
+    assert counts[0] < copies.select("text").distinct().count()
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_components_of_chains_stars_and_random_links(spark, seed):
+    rng = random.Random(seed)
+    ids = rng.sample(range(-10 ** 6, 10 ** 6), 700)
+    chain, star, others = ids[:200], ids[200:400], ids[400:]
+    links = [*zip(chain, chain[1:]), *((star[0], x) for x in star[1:]), *((rng.choice(others), rng.choice(others)) for _ in range(170))]
+    links = [(i % 7 == 0 and "x" or "y", a, b) for i, (a, b) in enumerate(links)]
+    expected = set()
+    for graph in "xy":
+        group = {n: n for g, a, b in links if g == graph and a != b for n in (a, b)}
+        for g, a, b in links:
+            if g == graph and a != b and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {n: low if c == high else c for n, c in group.items()}
+        expected |= {(graph, n, c) for n, c in group.items()}
+    got = near_duplicates.components(spark.createDataFrame(links, "graph string, a long, b long"), "graph").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
