@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions import canonical_channel, month_end, utc_date
+from seriesflow.session import checkpoint_dir
 from seriesflow.sources import store
 from seriesflow.sources.bars import bar_month, merge_bars
 from seriesflow.sources.orders import ORDER_COLUMNS, merge_orders, order_block
@@ -141,6 +142,7 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
     ``reference_dir`` holds the venues and instruments reference tables.
     """
     spark = stream.sparkSession
+    checkpoint_dir(spark)
     venues = read_table(spark, reference_dir, "venues")
     instruments = read_table(spark, reference_dir, "instruments")
     prints_path = f"{folder}/prints"
@@ -166,7 +168,9 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
         in_months = store.read_partitions(s, prints_path, months)
         touched = on_time.select("trade_id").distinct()
         current = classify_prints(in_months.join(touched, "trade_id", "left_semi"), venues, instruments)
-        flagged = current.select("trade_id", F.struct(*quarantine(current).columns).alias("q"), "reason")
+        # Both tables below need these prints, and each merge reads its rows twice.
+        current = current.select(*quarantine(current).columns).checkpoint()
+        flagged = current.select("trade_id", F.struct(*current.columns).alias("q"), "reason")
         merge_derived(s, quarantine_path, flagged, ["trade_id"], version, partition_by=_quarantine_month)
         keys = current.select("symbol", utc_date("ts").alias("ts")).distinct()
         day_keys = keys.select(F.col("symbol").alias("_symbol"), F.col("ts").alias("_day"))
@@ -177,7 +181,8 @@ def trade_bars_stream(stream: DataFrame, folder: str, reference_dir: str,
                  .drop("_d"))
         bars = daily_bars(valid)
         rows = (keys.join(bars, ["symbol", "ts"], "left")
-                .withColumn("trade_count", F.coalesce("trade_count", F.lit(0).cast("long"))))
+                .withColumn("trade_count", F.coalesce("trade_count", F.lit(0).cast("long")))
+                .checkpoint())
         merge_derived(s, bars_path, rows, ["symbol", "ts"], version, partition_by=bar_month)
 
     run_until_caught_up(stream, process, f"{folder}/_checkpoint")
