@@ -8,10 +8,11 @@ order puts shingles that many documents share last, where they rarely matter.
 Sets that are alike have nearly the same answers, so these are not computed
 twice.  Every set is first compared with one set that its index lists suggest,
 and takes over the group of that set if they link.  If they are at least a third alike,
-they are versions of one text, and so are the versions of either; all versions
-of a text are compared in blocks, so a text with thousands of them makes no rows
-of pairs.  Only lists that still
-hold several groups and several texts are joined, and entries too far apart in
+they are versions of one text, and so are the versions of either.  Versions may
+gather round several sets at first, so these families are compared with each other
+until no two that share a list are found alike.  All versions of a text are then
+compared in blocks, so a text with thousands of them makes no rows of pairs.  Only
+lists that still hold several texts are joined, and entries too far apart in
 position or size are skipped there.
 """
 
@@ -224,6 +225,9 @@ def compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 
 LINKED = f"{UNDER} * shared >= {OVER} * total"
 
+#: Sets this similar are versions of one text.
+ALIKE = "3 * shared >= total"
+
 
 def version_links(versions: DataFrame, texts: DataFrame, words: int, alike: int = OVER) -> DataFrame:
     """Links (a, b) that connect all versions of a text that are connected.
@@ -320,6 +324,39 @@ def alike_versions(seen: DataFrame, linked: str) -> DataFrame:
     return found.groupBy("set_id").agg(*named).withColumn("label", F.coalesce("label", "set_id"))
 
 
+def _mixed_lists(lists: DataFrame, families: DataFrame) -> DataFrame:
+    """Entries of the lists that hold several families, with their family and the list's first family and set."""
+    placed = lists.join(families.select("set_id", "family"), "set_id", "left").withColumn("family", F.coalesce("family", "set_id"))
+    spread = placed.groupBy("key").agg(F.min(F.struct("family", "set_id")).alias("first"), F.max("family").alias("most"))
+    return placed.join(spread.where("first.family < most").select("key", "first"), "key")
+
+
+def _between_families(lists: DataFrame, families: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that may show two families to be versions of one text.
+
+    Every set proposes the first set that it shares most lists with, and a
+    family compares one of its sets with each proposed one.  So there are never
+    more pairs than sets, however long the lists are.
+    """
+    votes = _mixed_lists(lists, families).where("family != first.family").groupBy("family", "set_id", "first.set_id").count()
+    votes = votes.toDF("family", "a", "b", "count")
+    likely = votes.groupBy("family", "a").agg(F.max(F.struct("count", "b")).alias("best"))
+    return likely.groupBy("family", "best.b").agg(F.max_by("a", F.struct("best.count", "a")).alias("a")).select("a", "b")
+
+
+def text_families(lists: DataFrame, texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compared pairs of versions, the families that they form, and the entries of lists that held several."""
+    votes = lists.where("set_id != hub").groupBy("set_id", "hub").count()
+    likely = votes.groupBy(F.col("set_id").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
+    seen = compared(likely, texts, words).where(ALIKE).checkpoint()
+    families = alike_versions(seen, LINKED)
+    rest = _mixed_lists(lists.drop("hub"), families).drop("family", "first").checkpoint()
+    while not (more := compared(_between_families(rest, families), texts, words).where(ALIKE).checkpoint()).isEmpty():
+        seen = seen.union(more)
+        families = alike_versions(seen, LINKED)
+    return seen, families, rest
+
+
 def _can_link(a: str, b: str) -> Column:
     """Bounds on the overlap of two sets that share one entry, from their sizes and its places."""
     size_a, size_b, place_a, place_b = (F.col(f"{t}.{c}") for c in ("size", "place") for t in (a, b))
@@ -332,24 +369,15 @@ def link_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     lists = index_lists(docs, words).checkpoint()
     texts = set_texts(docs, lists.select("set_id").distinct(), words).checkpoint()
 
-    votes = lists.where("set_id != hub").groupBy("set_id", "hub").count()
-    likely = votes.groupBy(F.col("set_id").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    seen = compared(likely, texts, words).where("3 * shared >= total").checkpoint()
+    seen, families, rest = text_families(lists, texts, words)
     linked = seen.where(LINKED).select("a", "b")
-    versions = alike_versions(seen, LINKED).join(lists.select("set_id", "size").distinct(), "set_id").checkpoint()
+    versions = families.join(lists.select("set_id", "size").distinct(), "set_id").checkpoint()
     first = linked.union(version_links(versions, texts, words)).checkpoint()
     groups = components(first)
 
     # Two sets of one family have been compared, or both are connected with its least set.
-    labelled = (
-        lists.drop("hub")
-        .join(groups, "set_id", "left")
-        .join(versions.select("set_id", "family"), "set_id", "left")
-        .withColumns({c: F.coalesce(c, "set_id") for c in ("component", "family")})
-    )
-    spread = [f(c).alias(f"{name}_{c}") for c in ("component", "family") for name, f in (("least", F.min), ("most", F.max))]
-    mixed = labelled.groupBy("key").agg(*spread).where("least_component < most_component and least_family < most_family")
-    rest = labelled.join(mixed.select("key"), "key", "left_semi").checkpoint()
+    rest = _mixed_lists(rest, versions).drop("first").join(groups, "set_id", "left")
+    rest = rest.withColumn("component", F.coalesce("component", "set_id")).checkpoint()
     # With c entries in common, the overlap is at most c and what lies behind both beginnings.
     behind = lambda size: F.ceil(size * OVER / UNDER) - 1
     pairs = (

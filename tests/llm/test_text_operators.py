@@ -79,6 +79,25 @@ def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, block):
     assert all(r.component_id is None for r in found if r.doc_id is None)
 
 
+def test_versions_of_a_text_form_one_family_and_leave_no_mixed_lists(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        text = [f"v{j}" for j in range(150)]
+        for place in rng.sample(range(150), 8):
+            text[place] = f"u{i}"
+        rows.append((i, " ".join(text)))
+    docs = frame(spark, rows)
+    near_duplicates.checkpoint_dir(spark)
+    lists = near_duplicates.index_lists(docs, 5).checkpoint()
+    texts = near_duplicates.set_texts(docs, lists.select("set_id").distinct(), 5)
+    _, families, rest = near_duplicates.text_families(lists, texts, 5)
+    # At first they gather round several sets.
+    assert rest.count() > 0
+    assert families.select("family").distinct().count() == 1
+    assert near_duplicates._mixed_lists(rest, families).isEmpty()
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "one two three four five six"), (1, "one two three four five six"), (1, "one two three four five six"), *ODD]
     kept = near_duplicates.drop_near_duplicates(frame(spark, rows)).collect()
