@@ -1,8 +1,8 @@
 """Main text of web pages, from their markup and from what a host repeats.
 
 Markup settles most text: an article's blocks are kept, and text inside menus,
-footers, adverts, forms and the like is dropped.  Text outside any article and
-without such marks is judged by repetition.  The word streams of a host's pages
+footers, adverts, forms and the like is dropped.  Text outside articles and
+without such marks is judged by repetition, on pages with and without an article.  The word streams of a host's pages
 are concatenated and sorted into a suffix array, where runs of words that occur
 on distinct pages stand side by side; those runs are boilerplate, and what is
 left of a block is its unique text.
@@ -56,9 +56,6 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
-#: Pages without this have no article, so their text is judged by repetition.
-HAS_ARTICLE = r"(?i)<(article|main)[\s>]"
-
 #: WRAPPER is furniture by its class, id or role only.  Each article in one has a zone of its own, above WRAPPER.
 ARTICLE, FRAME, MARKED, WRAPPER = range(4)
 
@@ -171,6 +168,12 @@ def _word_ids(words: list[str]) -> np.ndarray:
     return mix((total[ends] - before) * powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64), len(data))[starts])
 
 
+def _undecided_words(block: str) -> np.ndarray:
+    """Word ids of a block, filled up so that a short one is a run of its own."""
+    words = _word_ids(block.split())
+    return np.append(words, np.zeros(max(0, LEAST_RUN - len(words)), dtype=np.uint64))
+
+
 def _runs(words: np.ndarray) -> np.ndarray:
     """A 64-bit id of the run of ``LEAST_RUN`` words that starts at each word."""
     n = len(words) - LEAST_RUN + 1
@@ -193,30 +196,32 @@ def repeated_in_stream(streams: list[np.ndarray], pages: list[int]) -> Iterator[
         yield from zip(ids.tolist(), least.tolist(), most.tolist(), strict=True)
 
 
-PARSED = "page_id long, url string, page long, host string, article string, frame array<string>, marked array<string>"
+PARSED = (
+    "page_id long, url string, page long, host string, blocks array<string>, undecided array<boolean>,"
+    " frame array<string>, marked array<string>"
+)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Article text, undecided blocks and furniture of each page.
+    """Blocks of each page that are not furniture, which of them are undecided, those alone, and the furniture.
 
-    Text outside an article is only undecided on pages without one.
+    Blocks in an article are settled; repetition decides on those outside.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            zones: list[list] = [[], [], []]
+            held: list[list] = [[], [], [], []]
             for source in batch["html"].to_pylist():
                 blocks = page_blocks(source or "")
-                article, frame, marked = ([t for z, t in blocks if z == zone] for zone in (ARTICLE, FRAME, MARKED))
-                if article:
-                    frame, marked = [], frame + marked
-                for held, found in zip(zones, ("\n".join(article), frame, marked), strict=True):
-                    held.append(found)
+                own = [(text, zone == FRAME) for zone, text in blocks if zone != MARKED]
+                frame, marked = ([t for z, t in blocks if z == zone] for zone in (FRAME, MARKED))
+                for column, found in zip(held, ([t for t, _ in own], [o for _, o in own], frame, marked), strict=True):
+                    column.append(found)
             texts = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("page_id", "url", "page", "host")),
-                 pa.array(zones[0], pa.string()), pa.array(zones[1], texts), pa.array(zones[2], texts)],
-                ["page_id", "url", "page", "host", "article", "frame", "marked"],
+                 *(pa.array(c, t) for c, t in zip(held, (texts, pa.list_(pa.bool_()), texts, texts), strict=True))],
+                ["page_id", "url", "page", "host", "blocks", "undecided", "frame", "marked"],
             )
 
     keyed = pages.select(
@@ -250,8 +255,7 @@ def host_boilerplate(parsed: DataFrame) -> DataFrame:
 
         for batch in batches:
             for host, page, *blocks in zip(*(batch[c].to_pylist() for c in ("host", "page", "frame", "marked")), strict=True):
-                for block in blocks[0] + blocks[1]:
-                    words = _word_ids(block.split())
+                for words in [*map(_undecided_words, blocks[0]), *(_word_ids(b.split()) for b in blocks[1])]:
                     if len(words) >= LEAST_RUN:
                         streams, pages = held.setdefault(host, ([], []))
                         streams.append(words)
@@ -267,12 +271,15 @@ def host_boilerplate(parsed: DataFrame) -> DataFrame:
     return merged.where("least < most").select("host", "run")
 
 
-def _unique_text(frame: list[str], repeated: set[int]) -> str:
-    """The blocks without the words that repeated runs cover."""
+def _unique_text(blocks: list[str], undecided: list[bool], repeated: set[int]) -> str:
+    """The blocks, the undecided ones without the words that repeated runs cover."""
     kept = []
-    for block in frame:
+    for block, judged in zip(blocks, undecided, strict=True):
+        if not judged or not repeated:
+            kept.append(block)
+            continue
         words = block.split()
-        runs = _runs(_word_ids(words)).view(np.int64).tolist()
+        runs = _runs(_undecided_words(block)).view(np.int64).tolist()
         covered = {i + j for i, run in enumerate(runs) if run in repeated for j in range(LEAST_RUN)}
         if text := " ".join(w for i, w in enumerate(words) if i not in covered):
             kept.append(text)
@@ -283,7 +290,7 @@ def _frame_runs(parsed: DataFrame) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                sorted({r for block in frame for r in _runs(_word_ids(block.split())).view(np.int64).tolist()})
+                sorted({r for block in frame for r in _runs(_undecided_words(block)).view(np.int64).tolist()})
                 for frame in batch["frame"].to_pylist()
             ]
             yield pa.RecordBatch.from_arrays(
@@ -299,15 +306,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one blank, and blocks are joined by line
     breaks.  A null or empty page, or one without main text, has an empty text.
-    Pages without a url count as one host.  Equal rows are one page, so they do
+    Text beside an article stays if it is neither furniture nor repeated on the
+    host.  Pages without a url count as one host.  Equal rows are one page, so they do
     not make each other's text boilerplate; every row is returned.
     """
     ship_package(pages.sparkSession)
-    with_article = F.coalesce(F.col("html").rlike(HAS_ARTICLE), F.lit(False))
-    undecided = parse_pages(pages.where(~with_article))
+    parsed = parse_pages(pages)
     repeated = (
-        _frame_runs(undecided)
-        .join(host_boilerplate(parse_pages(pages)), ["host", "run"], "left_semi")
+        _frame_runs(parsed)
+        .join(host_boilerplate(parsed), ["host", "run"], "left_semi")
         .groupBy("page")
         .agg(F.collect_list("run").alias("repeated"))
     )
@@ -315,17 +322,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                _unique_text(frame, set(runs or ()))
-                for frame, runs in zip(*(batch[c].to_pylist() for c in ("frame", "repeated")), strict=True)
+                _unique_text(blocks, undecided, set(runs or ()))
+                for blocks, undecided, runs in zip(*(batch[c].to_pylist() for c in ("blocks", "undecided", "repeated")), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    columns = ["page_id", "url", "frame", "repeated"]
-    judged = undecided.join(repeated, "page", "left").select(columns).mapInArrow(unique, "page_id long, url string, text string")
-    # An article element without text leaves the page's other unmarked text.
-    text = F.when(F.col("article") != "", F.col("article")).otherwise(F.array_join("frame", "\n"))
-    settled = parse_pages(pages.where(with_article)).select("page_id", "url", text.alias("text"))
-    return settled.union(judged).withColumn("n_chars", F.char_length("text").cast("long"))
+    judged = parsed.join(repeated, "page", "left").select("page_id", "url", "blocks", "undecided", "repeated")
+    texts = judged.mapInArrow(unique, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

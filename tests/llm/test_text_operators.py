@@ -224,6 +224,18 @@ def test_pages_lose_furniture_and_host_boilerplate(spark):
     assert found == {1: "T & U\na b\nc", 2: "first story", 3: "second story", 4: "", 5: ""}
 
 
+def test_repetition_decides_on_text_beside_an_article(spark):
+    page = (
+        "<div>Daily News</div><div>{0} opens this story</div><article><p>{0} goes on<p>All of this text is free to copy</article>"
+        "<div>We wish all of our readers a good week</div>"
+    )
+    rows = [(i, f"http://a/{i}", page.format(name)) for i, name in enumerate(["Ann", "Bob", "Cy"])]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(frame(spark, rows, "page_id long, url string, html string")).collect()}
+    assert found == {
+        i: f"{name} opens this story\n{name} goes on\nAll of this text is free to copy" for i, name in enumerate(["Ann", "Bob", "Cy"])
+    }
+
+
 @pytest.mark.parametrize("page, expected", [
     ("<html class=has-search><body class='single no-sidebar'><nav>Menu</nav><article>a story</article></body></html>", "a story"),
     ("<body class=no-sidebar><div>a story</div><footer>f</footer></body>", None),
