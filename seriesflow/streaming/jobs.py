@@ -61,13 +61,20 @@ def order_state_stream(stream: DataFrame, folder: str) -> DataFrame:
     return store.read_current(spark, path).select(*ORDER_COLUMNS, "versions")
 
 
-def _counted(orders: DataFrame, sign: int) -> DataFrame:
-    """Signed contributions of counted orders to (channel, month) sales."""
-    counted = orders.filter((F.col("status") == "completed") & F.col("amount").isNotNull()
-                            & F.col("channel").isNotNull())
-    amount = F.col("amount") if sign > 0 else F.negate("amount")
-    return counted.select("channel", month_end(utc_date("order_ts")).alias("ds"),
-                          amount.alias("amount"), F.lit(sign).cast("long").alias("n"))
+def _contributions(orders: DataFrame, sign: int) -> DataFrame:
+    """Signed contributions of orders to (channel, month) sales.
+
+    Superseded versions contribute nothing, but name the months they fell in.
+    """
+    fields = ("channel", "order_ts", "amount", "status")
+    current = F.struct(*fields, F.lit(sign).alias("n"))
+    past = F.transform("version_rows", lambda v: F.struct(*[v[f].alias(f) for f in fields], F.lit(0).alias("n")))
+    counted = (orders.select(F.explode(F.concat(F.array(current), past)).alias("v")).select("v.*")
+               .filter((F.col("status") == "completed") & F.col("amount").isNotNull()
+                       & F.col("channel").isNotNull()))
+    return counted.select(canonical_channel("channel").alias("channel"), month_end(utc_date("order_ts")).alias("ds"),
+                          (F.col("amount") * F.col("n")).cast("decimal(12,2)").alias("amount"),
+                          F.col("n").cast("long").alias("n"))
 
 
 def sales_monthly_stream(stream: DataFrame, folder: str, checkpoint: str | None = None) -> DataFrame:
@@ -98,19 +105,16 @@ def sales_monthly_stream(stream: DataFrame, folder: str, checkpoint: str | None
         version = store.current_version(s, orders_path)
         touched = batch.select("order_id").distinct()
         after = store.read_partitions(s, orders_path, blocks).join(touched, "order_id", "left_semi")
-        contributions = _counted(after, 1)
+        contributions = _contributions(after, 1)
         if reflected is not None:
             before = store.read_partitions(s, orders_path, blocks, upto=reflected)
             if before is not None:
                 contributions = contributions.unionByName(
-                    _counted(before.join(touched, "order_id", "left_semi"), -1))
-        deltas = contributions.groupBy(*keys).agg(F.sum("amount").alias("dy"), F.sum("n").alias("dn"))
-        ever = (after.select(F.explode("version_rows").alias("v"))
-                .filter((F.col("v.status") == "completed") & F.col("v.amount").isNotNull())
-                .select(canonical_channel("v.channel").alias("channel"),
-                        month_end(utc_date("v.order_ts")).alias("ds"))
-                .filter(F.col("channel").isNotNull()))
-        rows = ever.unionByName(deltas.select(*keys)).distinct().join(deltas, keys, "left")
+                    _contributions(before.join(touched, "order_id", "left_semi"), -1))
+        # An order without a date belongs to no month, so its sales are not counted.
+        dated = F.col("ds").isNotNull()
+        rows = contributions.groupBy(*keys).agg(F.sum(F.when(dated, F.col("amount"))).alias("dy"),
+                                                F.sum(F.when(dated, F.col("n"))).alias("dn"))
         zero = F.lit(0).cast("decimal(22,2)")
         if monthly is not None:
             rows = rows.join(monthly.select(*keys, F.col("y").alias("y0"), F.col("orders").alias("n0")),
