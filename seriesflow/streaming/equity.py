@@ -117,7 +117,7 @@ def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        touched = normalise_bars(batch).groupBy("symbol").agg(F.min("ts").alias("t0"))
+        touched = normalise_bars(batch).groupBy("symbol").agg(F.min("ts").alias("t0")).checkpoint()
         earliest = touched.agg(F.min("t0")).first()[0]
         if earliest is None:
             return
@@ -133,13 +133,16 @@ def equity_stream(stream: DataFrame, folder: str) -> DataFrame:
 
         starts = _starts(bars, touched, stats, curve, slice_start).checkpoint()
         redone = starts.filter("full").select("symbol")
-        whole = store.read_current(s, bars_path).join(redone, "symbol", "left_semi")
-        bars = bars.select(whole.columns).join(redone, "symbol", "left_anti").union(whole)
+        any_redone = not redone.isEmpty()
+        if any_redone:
+            whole = store.read_current(s, bars_path).join(redone, "symbol", "left_semi")
+            bars = bars.select(whole.columns).join(redone, "symbol", "left_anti").union(whole)
         rows = _curve_rows(bars, starts.drop("full")).checkpoint()
         merge_derived(s, curve_path, rows, ["symbol", "ts"], version, partition_by=bar_month)
-        current = store.read_partitions(s, curve_path, months)
-        current = current.select(rows.columns).join(redone, "symbol", "left_anti").union(
-            rows.join(redone, "symbol", "left_semi").select(rows.columns))
+        current = store.read_partitions(s, curve_path, months).select(rows.columns)
+        if any_redone:
+            current = current.join(redone, "symbol", "left_anti").union(
+                rows.join(redone, "symbol", "left_semi").select(rows.columns))
         merge_derived(s, stats_path, _statistics(current, touched.select("symbol"), stats), ["symbol"], version)
 
     run_until_caught_up(stream, process, f"{folder}/_checkpoint")
