@@ -4,6 +4,9 @@ Two documents link when the Jaccard similarity of their shingle sets is at
 least ``THRESHOLD``.  Linked sets share a shingle among the first quarter of
 both in any common order, so an index of only these finds every link.  The
 order puts shingles that many documents share last, where they rarely matter.
+Most sets still share a few with others, more of them the larger the corpus is.  So
+the index goes a little further at first: linked sets share many of these entries,
+and sets with fewer leave the index before any texts are compared.
 
 Sets that are alike have nearly the same answers, so these are not computed
 twice.  Every set is first compared with one set that its index lists suggest,
@@ -39,7 +42,10 @@ BLOCK = 200_000
 #: whatever the corpus.
 COUNTERS_LOG2 = 22
 
-LIST_ENTRY = "key long, set_id long, hub long, size int, place int"
+#: One in so many shingles of a set is indexed beyond the first quarter.
+FURTHER = 8
+
+LIST_ENTRY = "key long, set_id long, size int, place int"
 
 
 def set_ids(sets: list[np.ndarray]) -> list[int | None]:
@@ -111,7 +117,7 @@ def _unpacked(blob: bytes) -> list[np.ndarray]:
 
 
 def _join_lists(table: pa.Table) -> pa.Table:
-    """Index lists of one part that hold two sets or more, each with its hub, the least id."""
+    """Index lists of one part that hold two sets or more."""
     keys, ids, sizes, places = (np.concatenate(c) for c in zip(*map(_unpacked, table["entries"].to_pylist()), strict=True))
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
@@ -123,14 +129,31 @@ def _join_lists(table: pa.Table) -> pa.Table:
     return pa.table({
         "key": keys[shared].view(np.int64),
         "set_id": ids[shared],
-        "hub": np.repeat(ids[heads], lengths)[shared],
         "size": sizes[order][shared],
         "place": places[order][shared],
     })
 
 
+def _of_likely_sets(shared: DataFrame) -> DataFrame:
+    """Entries among the first quarter of sets that may link, with the hubs of their lists.
+
+    Of two linked sets, each has at least ``overlap`` shingles in common with the other,
+    which is also the least size of the other.  Every entry beyond the first quarter of
+    both is one more that they must share.
+    """
+    overlap = f"(({OVER}L * size + {UNDER - 1}) div {UNDER})"
+    met = shared.groupBy("set_id", "size").agg(F.count("*").alias("met"))
+    likely = shared.join(met.where(f"met > {overlap} div {FURTHER}").select("set_id"), "set_id", "left_semi")
+    first = likely.where(f"place <= size - {overlap}")
+    hubs = first.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("most")).where("hub < most")
+    return first.join(hubs.select("key", "hub"), "key")
+
+
 def index_lists(docs: DataFrame, words: int) -> DataFrame:
-    """Entries of all index lists with two sets or more: key, set, hub, size and place in the set."""
+    """Entries of all index lists with two sets or more: key, set, hub, size and place in the set.
+
+    The hub of a list is its least set.  Sets that cannot link with any other are in no list.
+    """
     spark = docs.sparkSession
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = spark.sparkContext.broadcast(shingle_counts(docs, words))
@@ -162,7 +185,7 @@ def index_lists(docs: DataFrame, words: int) -> DataFrame:
                     continue
                 known.add(set_id)
                 n = len(own)
-                first = n - -(-OVER * n // UNDER) + 1
+                first = n - -(-OVER * n // UNDER) + 1 + n // FURTHER
                 # Sets are sorted by hash already, so a stable sort by count gives one order for all.
                 chosen = np.argsort(common[_slots(own)], kind="stable")[:first]
                 held.append((own[chosen], np.full(first, set_id), np.full(first, n, np.int32), np.arange(first, dtype=np.int32)))
@@ -174,7 +197,7 @@ def index_lists(docs: DataFrame, words: int) -> DataFrame:
         yield from deal()
 
     entries = docs.select("text").mapInArrow(run, "part int, entries binary")
-    return entries.groupBy("part").applyInArrow(_join_lists, LIST_ENTRY)
+    return _of_likely_sets(entries.groupBy("part").applyInArrow(_join_lists, LIST_ENTRY).checkpoint())
 
 
 def set_texts(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:

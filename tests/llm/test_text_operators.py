@@ -98,6 +98,36 @@ def test_versions_of_a_text_form_one_family_and_leave_no_mixed_lists(spark):
     assert near_duplicates._mixed_lists(rest, families).isEmpty()
 
 
+def alike_counters(monkeypatch):
+    """In a large corpus, so many shingles fall on every counter that these tell nothing."""
+    counts = np.zeros(1 << near_duplicates.COUNTERS_LOG2, dtype=np.uint16)
+    monkeypatch.setattr(near_duplicates, "shingle_counts", lambda docs, words: counts)
+
+
+def test_texts_that_only_share_phrases_leave_the_index(spark, monkeypatch):
+    alike_counters(monkeypatch)
+    phrases = [" ".join(f"p{i}-{j}" for j in range(12)) for i in range(12)]
+    rng, rows = random.Random(9), []
+    for i in range(60):
+        own = [" ".join(f"u{i}-{j}" for j in range(at, at + 90)) for at in (0, 90, 180)]
+        rows.append((i, " ".join(f"{part} {phrase}" for part, phrase in zip(own, rng.sample(phrases, 3), strict=True))))
+    rows.append((60, rows[0][1] + " and a few more words"))
+    near_duplicates.checkpoint_dir(spark)
+    lists = near_duplicates.index_lists(frame(spark, rows), 5)
+    assert lists.select("set_id").distinct().count() == 2
+
+
+def test_sets_at_the_least_similarity_link_at_any_size(spark, monkeypatch):
+    alike_counters(monkeypatch)
+    rows = []
+    for n in [*range(1, 60), 400, 1001]:
+        words = [f"w{n}-{i}" for i in range(n + 4)]
+        # All shingles of the shorter text are in the longer one: three quarters of these, rounded up.
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[: -(-3 * n // 4) + 4]))]
+    found = near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "one two three four five six"), (1, "one two three four five six"), (1, "one two three four five six"), *ODD]
     kept = near_duplicates.drop_near_duplicates(frame(spark, rows)).collect()
