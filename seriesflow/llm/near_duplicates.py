@@ -152,7 +152,7 @@ def _of_likely_sets(shared: DataFrame) -> DataFrame:
 def index_lists(docs: DataFrame, words: int) -> DataFrame:
     """Entries of all index lists with two sets or more: key, set, hub, size and place in the set.
 
-    The hub of a list is its least set.  Sets that cannot link with any other are in no list.
+    The hub of a list is its least set.  Sets that share too little to link with any other are left out.
     """
     spark = docs.sparkSession
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
